@@ -440,3 +440,57 @@ def migrate_orders(spark, base_dir, n=-1) -> DataFrame:
     out = migration.migrate_orders(t.legacy_orders, t.legacy_addresses)
     return migration.first_n(out, n, "entity_id")
 
+
+
+# ------------------------------------------------------------- streaming
+
+
+def _landing_stream(spark, base_dir, table):
+    from storeledger.streaming import streams
+
+    return streams.landed_stream(spark, base_dir, glob=f"{table}.parquet")
+
+
+def stream_order_state(spark, base_dir) -> DataFrame:
+    """Run the order-state stream over the landed orders; return the state table."""
+    from storeledger.streaming import streams
+
+    work = streams.shared_work_dir(spark, "order-state")
+    stream = _landing_stream(spark, base_dir, "store_orders")
+    streams.run_order_state(stream, f"{work}/table", f"{work}/checkpoint")
+    return streams.order_state(spark, f"{work}/table").select(*orders.ORDER_HEADER_COLUMNS)
+
+
+def stream_payout_ledger(spark, base_dir) -> DataFrame:
+    """Run the ledger stream over the landed ledger; return the deduplicated table."""
+    from storeledger.streaming import streams
+
+    work = streams.shared_work_dir(spark, "payout-ledger")
+    stream = _landing_stream(spark, base_dir, "balance_txns")
+    streams.run_payout_ledger(stream, f"{work}/table", f"{work}/checkpoint")
+    return streams.payout_ledger(spark, f"{work}/table").select(
+        "id", "transaction_date", "type", "order_name", "payout_id", "amount", "fee", "net"
+    )
+
+
+def stream_stock_sync(spark, base_dir) -> DataFrame:
+    """Run the stock stream over the landed feed lines; return current settings."""
+    from storeledger.streaming import streams
+
+    t = _t(spark, base_dir)
+    work = streams.shared_work_dir(spark, "stock-sync")
+    stream = _landing_stream(spark, base_dir, "stock_feed")
+    streams.run_stock_sync(stream, _catalog(t), t.control_lists, f"{work}/out", f"{work}/checkpoint")
+    return streams.stock_settings(spark, f"{work}/out")
+
+
+def stream_invoice_export(spark, base_dir, days=6) -> DataFrame:
+    """Run the incremental invoicing export; return the tag change set it wrote."""
+    from storeledger.streaming import streams
+
+    t = _t(spark, base_dir)
+    work = streams.shared_work_dir(spark, "invoice-export")
+    stream = _landing_stream(spark, base_dir, "store_orders")
+    holidays = ctl.holiday_dates(t.control_lists)
+    streams.run_invoice_export(stream, holidays, f"{work}/out", f"{work}/checkpoint", days)
+    return streams.invoice_tags(spark, f"{work}/out")
