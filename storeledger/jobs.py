@@ -494,3 +494,12 @@ def stream_invoice_export(spark, base_dir, days=6) -> DataFrame:
     holidays = ctl.holiday_dates(t.control_lists)
     streams.run_invoice_export(stream, holidays, f"{work}/out", f"{work}/checkpoint", days)
     return streams.invoice_tags(spark, f"{work}/out")
+
+
+def refund_propensity(spark, base_dir, as_of=None, holdout_months=2) -> DataFrame:
+    """Refund chance of the newest orders' lines, learned from older orders."""
+    from storeledger.plans import propensity
+
+    t = _t(spark, base_dir)
+    cur = orders.current_orders_full(t.store_orders, _store_state_as_of(t, as_of))
+    return propensity.refund_propensity(cur, t.refund_docs, holdout_months)

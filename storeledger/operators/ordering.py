@@ -43,3 +43,17 @@ def latest_version(df: DataFrame, key: str, version_col: str, as_of=None) -> Dat
 def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
     """Collapse repeated copies sharing ``key`` (they are identical)."""
     return df.dropDuplicates([key])
+
+
+def attach_single_row(df: DataFrame, single: DataFrame) -> DataFrame:
+    """Add the columns of a table that holds at most one row (a global aggregate).
+
+    Written as an equi join on a constant key so the one-row side is
+    broadcast; rows of ``df`` are kept when ``single`` is empty.
+    """
+    one = single.withColumn("_single_key", F.lit(1))
+    return (
+        df.withColumn("_single_key", F.lit(1))
+        .join(F.broadcast(one), "_single_key", "left")
+        .drop("_single_key")
+    )
