@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.functions.columns import instant
-from storeledger.operators.ordering import last_per_key
+from storeledger.operators.ordering import first_per_key, last_per_key
 from storeledger.plans import inventory, orders
 from storeledger.sinks.changelog import current_table, read_log, write_batch
 from storeledger.sources.stock_feed import accepted_lines, rejected_lines
@@ -68,12 +68,12 @@ def raw_feed_stream(
     wins" keeps the file's own order; consumed files are moved to
     ``archive_dir`` when one is given.
     """
-    stream = spark.readStream.option("wholetext", "true")
+    stream = spark.readStream
     if max_files:
         stream = stream.option("maxFilesPerTrigger", max_files)
     if archive_dir:
         stream = stream.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    files = stream.text(drop_dir).select(
+    files = stream.text(drop_dir, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("file_time"),
         "value",
@@ -81,7 +81,7 @@ def raw_feed_stream(
     lines = files.select(
         "file_name",
         "file_time",
-        F.posexplode(F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n", -1)).alias("pos", "line"),
+        F.posexplode(F.split(F.regexp_replace("value", "\r?\n\\z", ""), "\r?\n", -1)).alias("pos", "line"),
     )
     return lines.select("file_name", "file_time", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
@@ -184,10 +184,11 @@ def run_invoice_export(
     checkpoint: str,
     days: int = 6,
 ) -> None:
-    """Export each order once, in the first batch where it qualifies.
+    """Export each order once, at its first qualifying landing.
 
     An order qualifies on a landing made within ``days`` of its creation
-    (the look-back bounds lateness).  The tag change table is the lasting
+    (the look-back bounds lateness); within a batch the earliest qualifying
+    landing of an order is exported.  The tag change table is the lasting
     record: orders already in it are skipped, and a batch's tags are written
     only after its export files commit.
     """
@@ -195,11 +196,11 @@ def run_invoice_export(
     export_dir = os.path.join(out_dir, "export")
 
     def export(batch: DataFrame, batch_id: int) -> None:
-        latest = last_per_key(batch, ["id"], ["landed_at"])
-        fresh = latest.filter(
+        fresh = batch.filter(
             instant("created_at") > F.col("landed_at") - F.make_dt_interval(F.lit(days))
         )
-        picked = orders.not_yet_tagged(orders.invoiceable(orders.exclude_tag_prefixes(fresh)))
+        qualifying = orders.not_yet_tagged(orders.invoiceable(orders.exclude_tag_prefixes(fresh)))
+        picked = first_per_key(qualifying, ["id"], ["landed_at"])
         if holidays is not None:
             picked = picked.join(
                 holidays.select(F.col("day").alias("_day")),
