@@ -503,3 +503,19 @@ def refund_propensity(spark, base_dir, as_of=None, holdout_months=2) -> DataFram
     t = _t(spark, base_dir)
     cur = orders.current_orders_full(t.store_orders, _store_state_as_of(t, as_of))
     return propensity.refund_propensity(cur, t.refund_docs, holdout_months)
+
+
+def payout_reconciliation_report(spark, base_dir, start=None, end=None, out_path=None) -> DataFrame:
+    """Build the whole payout report; write it when ``out_path`` is given.
+
+    Returns the per-sheet, per-payout summary of the run.
+    """
+    from storeledger.plans import report
+
+    t = _t(spark, base_dir)
+    sheets = report.payout_reconciliation_report(
+        t.payouts, t.balance_txns, t.refund_docs, t.erp_receivables, start, end
+    )
+    if out_path is not None:
+        report.write_payout_report(sheets, out_path)
+    return report.report_summary(sheets)

@@ -48,12 +48,8 @@ def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
 def attach_single_row(df: DataFrame, single: DataFrame) -> DataFrame:
     """Add the columns of a table that holds at most one row (a global aggregate).
 
-    Written as an equi join on a constant key so the one-row side is
-    broadcast; rows of ``df`` are kept when ``single`` is empty.
+    Each column becomes an uncorrelated scalar subquery, computed once and
+    used as a constant: no join, no broadcast of ``df``.  Values are null
+    when ``single`` is empty.
     """
-    one = single.withColumn("_single_key", F.lit(1))
-    return (
-        df.withColumn("_single_key", F.lit(1))
-        .join(F.broadcast(one), "_single_key", "left")
-        .drop("_single_key")
-    )
+    return df.withColumns({c: single.select(c).scalar() for c in single.columns})

@@ -169,15 +169,12 @@ def invoiceable(orders: DataFrame) -> DataFrame:
 def skip_holidays(orders: DataFrame, holidays: DataFrame, run_date) -> DataFrame:
     """Nothing is exported when ``run_date`` is a holiday.
 
-    Written as an equi anti join of the run date against the holiday list,
-    so the planner can broadcast the small list without a cartesian product.
+    The holiday test is an uncorrelated scalar subquery (the number of
+    holiday rows on the run date), evaluated once; orders are only filtered.
     """
     run_day = F.lit(str(run_date)).cast("date")
-    return (
-        orders.withColumn("_run_day", run_day)
-        .join(holidays.select(F.col("day").alias("_run_day")), "_run_day", "left_anti")
-        .drop("_run_day")
-    )
+    hits = holidays.filter(F.col("day") == run_day).select(F.count(F.lit(1))).scalar()
+    return orders.filter(hits == 0)
 
 
 def invoice_eligible(
