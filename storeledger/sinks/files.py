@@ -96,3 +96,37 @@ def write_keyed_table(df: DataFrame, path: str, key: str, mode: str = "overwrite
 def write_quarantine(df: DataFrame, path: str) -> None:
     """Rejected rows with their reason, for people to fix at the source."""
     df.write.mode("overwrite").parquet(path)
+
+
+def conform_layout(df: DataFrame, layout, filler: str = "0.00") -> DataFrame:
+    """Text columns in layout order; absent columns hold ``filler``, nulls are blank.
+
+    Used when an export must keep its full column set even for sources that
+    lack some columns (or when there are no rows at all).
+    """
+    cols = []
+    for name, label in layout:
+        if name in df.columns:
+            cols.append(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(label))
+        else:
+            cols.append(F.lit(filler).alias(label))
+    return df.select(*cols)
+
+
+def append_new_rows(new: DataFrame, path: str, key_cols, spark=None) -> DataFrame:
+    """Append rows of ``new`` whose key is not yet in the table at ``path``.
+
+    Returns the whole table after the append.  The table is written with ``mode=append`` so
+    earlier files stay untouched; a rerun appends nothing.
+    """
+    session = spark or new.sparkSession
+    try:
+        existing = session.read.parquet(path).select(*key_cols)
+        fresh = new.join(existing, list(key_cols), "left_anti")
+    except Exception as missing_table:
+        if "PATH_NOT_FOUND" not in str(missing_table):
+            raise
+        fresh = new
+    fresh = fresh.dropDuplicates(list(key_cols))
+    fresh.write.mode("append").parquet(path)
+    return session.read.parquet(path)
