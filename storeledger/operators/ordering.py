@@ -53,3 +53,20 @@ def attach_single_row(df: DataFrame, single: DataFrame) -> DataFrame:
     when ``single`` is empty.
     """
     return df.withColumns({c: single.select(c).scalar() for c in single.columns})
+
+
+def left_join_nullable_key(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Left join that routes rows with a null key around the shuffle.
+
+    Null keys never match, but a plain left join still sends every such row
+    to the one reducer that owns the null hash; when a large share of rows has
+    no key that reducer becomes the bottleneck.  Null-key rows are instead
+    unioned back with null right-side columns.
+    """
+    keyed = left.filter(F.col(left_key).isNotNull()).join(
+        right, F.col(left_key) == right[right_key], "left"
+    )
+    missing = left.filter(F.col(left_key).isNull())
+    for field in right.schema.fields:
+        missing = missing.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return keyed.unionByName(missing)

@@ -89,7 +89,12 @@ def skip_processed(rows: DataFrame, done: DataFrame) -> DataFrame:
 
 
 def match_costs(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Pairs of sheet row and matching variant (equi join on SKU prefixes)."""
+    """Pairs of (key, dim) and matching variant (equi join on SKU prefixes).
+
+    The match depends only on a row's key and dimension, so callers reduce
+    sheet rows to distinct (key, dim) pairs (or to the winning row of each)
+    before joining; repeated sheet rows never multiply the join.
+    """
     skus = catalog.select("variant_id", "inventory_item_id", "sku").filter(
         F.col("sku").isNotNull() & (F.size(F.split("sku", "-", -1)) >= 3)
     )
@@ -102,11 +107,24 @@ def match_costs(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     return rows.join(prefixed, "key").filter(F.col("_last").endswith(F.col("dim"))).drop("_last")
 
 
+def matched_key_dims(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Distinct (key, dim) pairs of ``rows`` that match at least one variant."""
+    pairs = rows.select("key", "dim").distinct()
+    return match_costs(pairs, catalog).select("key", "dim").distinct()
+
+
 def cost_import(cost_sheet: DataFrame, catalog: DataFrame, control_lists: DataFrame) -> DataFrame:
-    """Unit cost per inventory item; the last row by sheet, row_no wins."""
+    """Unit cost per inventory item; the last row by sheet, row_no wins.
+
+    Rows sharing (key, dim) reach the same items, so only the last of them can
+    win any item: rows are first reduced to that winner per (key, dim).
+    """
     rows = skip_processed(valid_cost_rows(cost_sheet), finished_keys(control_lists))
-    matched = match_costs(rows, catalog)
     order = F.struct("sheet", "row_no")
+    winners = rows.groupBy("key", "dim").agg(
+        F.max_by(F.struct("cost", "sheet", "row_no"), order).alias("w")
+    ).select("key", "dim", "w.cost", "w.sheet", "w.row_no")
+    matched = match_costs(winners, catalog)
     return (
         matched.groupBy("inventory_item_id")
         .agg(F.max_by(F.struct("cost", "key", "sheet", "row_no"), order).alias("w"))
@@ -117,8 +135,7 @@ def cost_import(cost_sheet: DataFrame, catalog: DataFrame, control_lists: DataFr
 def cost_not_found(cost_sheet: DataFrame, catalog: DataFrame, control_lists: DataFrame) -> DataFrame:
     """Valid, unfinished rows that match no variant, in the sheet layout."""
     rows = skip_processed(valid_cost_rows(cost_sheet), finished_keys(control_lists))
-    hits = match_costs(rows, catalog).select("sheet", "row_no").distinct()
-    missing = rows.join(hits, ["sheet", "row_no"], "left_anti")
+    missing = rows.join(matched_key_dims(rows, catalog), ["key", "dim"], "left_anti")
     blank = F.lit("")
     return missing.select(
         blank.alias("CUSTNO"),
@@ -137,6 +154,6 @@ def cost_progress_next(cost_sheet: DataFrame, catalog: DataFrame, control_lists:
     """Finished style-colours so far plus the ones this run matched."""
     done = finished_keys(control_lists)
     rows = skip_processed(valid_cost_rows(cost_sheet), done)
-    touched = match_costs(rows, catalog).select("key")
+    touched = matched_key_dims(rows, catalog).select("key")
     keys = done.unionByName(touched).distinct()
     return keys.select(key_style("key").alias("style"), key_colour("key").alias("colour")).distinct()

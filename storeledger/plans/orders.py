@@ -458,11 +458,19 @@ def accounting_export(store_orders: DataFrame, as_of, days: int = 1) -> DataFram
 
 
 def select_orders(orders: DataFrame, keys: DataFrame) -> DataFrame:
-    """Orders whose name or id is listed in ``keys`` (column ``key``)."""
-    k = keys.select(F.col("key").alias("_key")).distinct()
-    by_name = orders.join(k, orders["name"] == k["_key"], "left_semi")
-    by_id = orders.join(k, orders["id"] == k["_key"], "left_semi")
-    return by_name.unionByName(by_id).dropDuplicates(["id"])
+    """Orders whose name or id is listed in ``keys`` (column ``key``).
+
+    Two semi joins on the small key list: by name, then by id for orders not
+    already picked by name, so the union holds each order once without an
+    aggregate over the wide order rows.
+    """
+    by_key = keys.select(F.col("key").alias("_key")).distinct()
+    by_name = orders.join(by_key, F.col("name") == F.col("_key"), "left_semi")
+    other_key = keys.select(F.col("key").alias("_other_key")).distinct()
+    by_id = orders.join(by_key, F.col("id") == F.col("_key"), "left_semi").join(
+        other_key, F.col("name") == F.col("_other_key"), "left_anti"
+    )
+    return by_name.unionByName(by_id)
 
 
 # --------------------------------------------------------------------------

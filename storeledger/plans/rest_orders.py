@@ -20,7 +20,7 @@ from storeledger.functions.columns import (
     written_date,
 )
 from storeledger.functions.params import as_of_col, lookback_start
-from storeledger.operators.ordering import latest_version
+from storeledger.operators.ordering import latest_version, left_join_nullable_key
 from storeledger.plans.catalog import CATALOG_ORDER
 
 ORDER_GID_PREFIX = "gid://store/Order/"
@@ -79,7 +79,7 @@ def catalog_barcodes_by_bare_id(catalog: DataFrame) -> DataFrame:
 def attach_barcode(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Left lookup of a line's barcode: no variant gives ``Unavailable``, a null barcode ''."""
     found = catalog_barcodes_by_bare_id(catalog)
-    j = lines.join(found, lines["variant_id"] == found["_vid"], "left")
+    j = left_join_nullable_key(lines, found, "variant_id", "_vid")
     sku = F.when(F.col("_v").isNull(), F.lit(UNAVAILABLE)).otherwise(
         F.coalesce(F.col("_v.barcode"), F.lit(""))
     )
@@ -153,7 +153,7 @@ def paid_order_dump(orders: DataFrame, catalog: DataFrame, as_of, days: int = 7)
         F.col("li.unit_price").alias("unit_price"),
     )
     found = catalog_barcodes_by_bare_id(catalog)
-    lines = lines.join(found, lines["variant_id"] == found["_vid"], "left").select(
+    lines = left_join_nullable_key(lines, found, "variant_id", "_vid").select(
         "order_id",
         F.lit(None).cast("string").alias("name"),
         F.lit("line").alias("row_kind"),
