@@ -143,90 +143,119 @@ def refund_transactions(balance_txns: DataFrame) -> DataFrame:
     return ledger(balance_txns).filter(F.col("type") == "REFUND")
 
 
-def _line_rows(
-    df: DataFrame, refund: str, date: Column, fee: Column, extra: list[str]
-) -> DataFrame:
-    """One row per line of the chosen refund; refund totals on the first line."""
-    r = F.col(refund)
-    staged = df.select(
-        *extra,
-        "order_name",
-        "payout_id",
-        "id",
-        "A",
-        date.alias("refund_date"),
-        fee.cast(MONEY).alias("_fee"),
-        sum_money_array(r["shipping"], lambda s: s["subtotal"]).alias("_ship"),
-        sum_money_array(r["shipping"], lambda s: s["tax"]).alias("_ship_tax"),
-        F.posexplode(r["lines"]).alias("_pos", "_line"),
-    )
-    first = F.col("_pos") == 0
-    line = F.col("_line")
-    return staged.select(
-        *extra,
-        strip_hash("order_name").alias("order_number"),
-        last_chars("payout_id", 10).alias("payout_id"),
-        "refund_date",
-        F.when(first, neg_abs("A")).otherwise(zero_money()).alias("refund_amount_t"),
-        F.coalesce(line["variant"]["barcode"], F.lit(NOT_AVAILABLE)).alias("upc"),
-        line["sku"].alias("sku"),
-        line["quantity"].alias("qty"),
-        neg_abs(line["subtotal"]).alias("subtotal"),
-        neg_abs(line["tax"]).alias("tax"),
-        F.when(first, neg_abs("_ship")).otherwise(zero_money()).alias("shipping_t"),
-        F.when(first, neg_abs("_ship_tax")).otherwise(zero_money()).alias("shipping_tax_t"),
-        F.when(first, F.col("_fee")).otherwise(zero_money()).alias("return_shipping_fee_t"),
-        after_last_slash("id").alias("transaction_id"),
-    )
+ROW_FIELDS = [
+    "refund_date",
+    "refund_amount_t",
+    "upc",
+    "sku",
+    "qty",
+    "subtotal",
+    "tax",
+    "shipping_t",
+    "shipping_tax_t",
+    "return_shipping_fee_t",
+]
 
 
-def _single_rows(df: DataFrame, upc: str, date: Column, extra: list[str]) -> DataFrame:
-    """Manual refund or authorization release: one row with amount = subtotal = -A."""
-    return df.select(
-        *extra,
-        strip_hash("order_name").alias("order_number"),
-        last_chars("payout_id", 10).alias("payout_id"),
+def _line_structs(refund: Column, date: Column, fee: Column) -> Column:
+    """One row struct per line of ``refund``; refund totals on the first line."""
+    a = F.col("A")
+    ship = sum_money_array(refund["shipping"], lambda s: s["subtotal"])
+    ship_tax = sum_money_array(refund["shipping"], lambda s: s["tax"])
+
+    def row(line, i):
+        first = i == 0
+        return F.struct(
+            date.alias("refund_date"),
+            F.when(first, neg_abs(a)).otherwise(zero_money()).alias("refund_amount_t"),
+            F.coalesce(line["variant"]["barcode"], F.lit(NOT_AVAILABLE)).alias("upc"),
+            line["sku"].alias("sku"),
+            line["quantity"].alias("qty"),
+            neg_abs(line["subtotal"]).alias("subtotal"),
+            neg_abs(line["tax"]).alias("tax"),
+            F.when(first, neg_abs(ship)).otherwise(zero_money()).alias("shipping_t"),
+            F.when(first, neg_abs(ship_tax)).otherwise(zero_money()).alias("shipping_tax_t"),
+            F.when(first, fee.cast(MONEY)).otherwise(zero_money()).alias("return_shipping_fee_t"),
+        )
+
+    return F.transform(F.coalesce(refund["lines"], F.array()), row)
+
+
+def _single_struct(upc: str, date: Column) -> Column:
+    """Manual refund or authorization release: amount = subtotal = -A."""
+    a = F.col("A")
+    return F.struct(
         date.alias("refund_date"),
-        neg_abs("A").alias("refund_amount_t"),
+        neg_abs(a).alias("refund_amount_t"),
         F.lit(upc).alias("upc"),
         F.lit(NOT_AVAILABLE).alias("sku"),
         F.lit(0).alias("qty"),
-        neg_abs("A").alias("subtotal"),
+        neg_abs(a).alias("subtotal"),
         zero_money().alias("tax"),
         zero_money().alias("shipping_t"),
         zero_money().alias("shipping_tax_t"),
         zero_money().alias("return_shipping_fee_t"),
+    )
+
+
+def _return_structs() -> Column:
+    fee = F.coalesce(F.get(F.col("return_hit.fees"), 0), zero_money())
+    return _line_structs(F.col("return_hit.refund"), written_date("transaction_date"), fee)
+
+
+def _direct_structs() -> Column:
+    manual = F.transform(
+        F.col("manual_hits"), lambda m: _single_struct(MANUAL_REFUND, written_date(m["created_at"]))
+    )
+    real = _line_structs(
+        F.col("direct_real"), written_date(F.col("direct_real.created_at")), zero_money()
+    )
+    return F.concat(manual, F.coalesce(real, F.array()))
+
+
+def _auth_structs() -> Column:
+    return F.array(_single_struct(AUTH_RELEASE, written_date("transaction_date")))
+
+
+def _explode_rows(explained: DataFrame, rows: Column, extra) -> DataFrame:
+    """Explode each transaction's row structs once into the report columns."""
+    staged = explained.select(
+        *extra,
+        strip_hash("order_name").alias("order_number"),
+        last_chars("payout_id", 10).alias("payout_id"),
         after_last_slash("id").alias("transaction_id"),
+        F.inline(rows),
     )
+    return staged.select(*extra, *REFUND_COLUMNS)
 
 
 def return_match_rows(explained: DataFrame, extra: list[str] = ()) -> DataFrame:
     """Tier 1 rows: the lines of the first matching return refund."""
     hits = explained.filter(F.col("tier") == "return")
-    fee = F.coalesce(F.get(F.col("return_hit.fees"), 0), zero_money())
-    return _line_rows(
-        hits, "return_hit.refund", written_date("transaction_date"), fee, list(extra)
-    )
+    return _explode_rows(hits, _return_structs(), list(extra))
 
 
 def direct_match_rows(explained: DataFrame, extra: list[str] = ()) -> DataFrame:
     """Tier 2 rows: manual refunds met first, then the lines of the first real one."""
     hits = explained.filter(F.col("tier") == "direct")
-    manual = hits.select("*", F.explode("manual_hits").alias("_manual"))
-    manual_rows = _single_rows(
-        manual, MANUAL_REFUND, written_date(F.col("_manual.created_at")), list(extra)
-    )
-    real = hits.filter(F.col("direct_real").isNotNull())
-    real_rows = _line_rows(
-        real, "direct_real", written_date(F.col("direct_real.created_at")), zero_money(), list(extra)
-    )
-    return manual_rows.unionByName(real_rows)
+    return _explode_rows(hits, _direct_structs(), list(extra))
 
 
 def auth_release_rows(explained: DataFrame, extra: list[str] = ()) -> DataFrame:
     """Tier 3 rows: one authorization release row per explained transaction."""
     hits = explained.filter(F.col("tier") == "auth")
-    return _single_rows(hits, AUTH_RELEASE, written_date("transaction_date"), list(extra))
+    return _explode_rows(hits, _auth_structs(), list(extra))
+
+
+def tier_rows(explained: DataFrame, extra: list[str] = ()) -> DataFrame:
+    """Rows of all three tiers in one pass over the explained transactions."""
+    tier = F.col("tier")
+    rows = (
+        F.when(tier == "return", _return_structs())
+        .when(tier == "direct", _direct_structs())
+        .when(tier == "auth", _auth_structs())
+    )
+    return _explode_rows(explained.filter(tier.isNotNull()), rows, list(extra))
 
 
 def refund_candidates(
@@ -250,12 +279,7 @@ def refund_details(
 ) -> DataFrame:
     """All explanation rows of the three tiers for the given payouts."""
     explained = refund_candidates(payouts, balance_txns, refund_docs)
-    extra = ORDER_KEYS if keep_order_keys else []
-    return (
-        return_match_rows(explained, extra)
-        .unionByName(direct_match_rows(explained, extra))
-        .unionByName(auth_release_rows(explained, extra))
-    )
+    return tier_rows(explained, ORDER_KEYS if keep_order_keys else [])
 
 
 def unmatched_refunds(balance_txns: DataFrame, refund_docs: DataFrame) -> DataFrame:
