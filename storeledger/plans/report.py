@@ -46,12 +46,18 @@ SHEET_LABELS = {
     "comparison": pay.COMPARISON_LABELS,
 }
 PER_PAYOUT = {"breakdown", "detail"}
+# Dates in report sheets are written month first.
+REPORT_DATE_FORMAT = "MM/dd/yyyy"
 
 
 def write_payout_report(sheets: dict[str, DataFrame], path: str) -> None:
     for name, df in sheets.items():
         write_sheet(
-            df, SHEET_LABELS[name], os.path.join(path, name), per="payout_id" if name in PER_PAYOUT else None
+            df,
+            SHEET_LABELS[name],
+            os.path.join(path, name),
+            per="payout_id" if name in PER_PAYOUT else None,
+            date_format=REPORT_DATE_FORMAT,
         )
 
 

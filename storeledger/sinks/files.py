@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, DateType, MapType, StructType
 
 
 def _as_text(df: DataFrame, layout) -> DataFrame:
@@ -77,15 +77,26 @@ def write_raw_dump(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(os.path.join(path, "json"))
 
 
-def write_sheet(df: DataFrame, labels, path: str, per: str | None = None) -> None:
-    """One report sheet as CSV with header labels; ``per`` splits it into folders."""
+def write_sheet(
+    df: DataFrame, labels, path: str, per: str | None = None, date_format: str | None = None
+) -> None:
+    """One report sheet as CSV with header labels; ``per`` splits it into folders.
+
+    ``date_format`` renders date columns (for example ``MM/dd/yyyy``).
+    """
+    staged = df
+    if date_format is not None:
+        for field in df.schema.fields:
+            if isinstance(field.dataType, DateType):
+                staged = staged.withColumn(field.name, F.date_format(field.name, date_format))
+    writer_opts = {"header": "true", "nullValue": "", "emptyValue": ""}
     if per is not None:
-        staged = df.withColumn("_part", F.col(per))
+        staged = staged.withColumn("_part", F.col(per))
         layout = list(labels) + [("_part", "_part")]
         text = _as_text(staged, layout).withColumnRenamed("_part", per)
-        text.write.mode("overwrite").partitionBy(per).option("header", "true").csv(path)
+        text.write.mode("overwrite").partitionBy(per).options(**writer_opts).csv(path)
     else:
-        _as_text(df, labels).write.mode("overwrite").option("header", "true").csv(path)
+        _as_text(staged, labels).write.mode("overwrite").options(**writer_opts).csv(path)
 
 
 def write_keyed_table(df: DataFrame, path: str, key: str, mode: str = "overwrite") -> None:

@@ -83,3 +83,11 @@ def test_payout_report_sheets(spark, sf001, scratch_dir):
     assert len(detail_dirs) == t["payouts"].count()
     head = spark.read.option("header", "true").csv(os.path.join(scratch_dir, "comparison"))
     assert head.columns == [label for _, label in report.SHEET_LABELS["comparison"]]
+
+
+def test_report_dates_are_month_first(spark, sf001, scratch_dir):
+    t = {n: read_table(spark, sf001, n) for n in ("payouts", "balance_txns", "refund_docs", "erp_receivables")}
+    sheets = report.payout_reconciliation_report(t["payouts"], t["balance_txns"], t["refund_docs"], t["erp_receivables"])
+    report.write_payout_report({"overview": sheets["overview"]}, scratch_dir)
+    dates = [r[0] for r in spark.read.option("header", "true").csv(os.path.join(scratch_dir, "overview")).select("Payout Date").collect()]
+    assert dates and all(len(d) == 10 and d[2] == "/" and d[5] == "/" for d in dates)
