@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.plans import catalog as catalog_plans
 from storeledger.plans import costing, inventory, orders
 from storeledger.sinks.files import (
     append_new_rows,
@@ -22,6 +23,7 @@ from storeledger.sinks.files import (
     write_sheet,
 )
 from storeledger.sources.stock_feed import rejected_lines
+from storeledger.sources.tables import read_parquet_if_present
 
 
 def invoice_run(
@@ -45,11 +47,22 @@ def invoice_run(
 
 
 def stock_sync_run(
-    drop: DataFrame, catalog: DataFrame, control_lists: DataFrame, out_path: str
+    drop: DataFrame,
+    catalog: DataFrame,
+    control_lists: DataFrame,
+    out_path: str,
+    through_index: bool = False,
 ) -> dict[str, DataFrame]:
-    """Quarantine rejects, write settings, missing barcodes and summary, archive the drop."""
+    """Quarantine rejects, write settings, missing barcodes and summary, archive the drop.
+
+    ``through_index`` resolves each barcode to the single item the barcode
+    index holds instead of every item carrying it.
+    """
     write_quarantine(rejected_lines(drop), os.path.join(out_path, "rejects"))
-    changes = inventory.stock_changes(drop, catalog, control_lists)
+    if through_index:
+        changes = inventory.cached_stock_changes(drop, catalog, control_lists)
+    else:
+        changes = inventory.stock_changes(drop, catalog, control_lists)
     changes.write.mode("overwrite").parquet(os.path.join(out_path, "changes"))
     missing = inventory.missing_barcodes(drop, catalog)
     write_sheet(
@@ -98,18 +111,18 @@ def cost_import_run(
     Keys finished in earlier runs (the hand-kept list plus the progress table
     at ``progress_path``) are skipped, so a rerun after a stop resumes.
     """
-    session = cost_sheet.sparkSession
-    try:
-        stored = session.read.parquet(progress_path).select(
-            F.lit(costing.COST_PROGRESS).alias("list_name"),
-            F.lit(0).alias("line_no"),
-            F.concat_ws(",", "style", "colour").alias("line"),
+    stored = read_parquet_if_present(cost_sheet.sparkSession, progress_path)
+    lists = control_lists
+    if stored is not None:
+        lists = control_lists.unionByName(
+            stored.select(
+                F.lit(costing.COST_PROGRESS).alias("list_name"),
+                F.lit(0).alias("line_no"),
+                F.concat_ws(",", "style", "colour").alias("line"),
+            )
         )
-        lists = control_lists.unionByName(stored)
-    except Exception as missing_table:
-        if "PATH_NOT_FOUND" not in str(missing_table):
-            raise
-        lists = control_lists
+    parsed = costing.parse_cost_sheet(cost_sheet)
+    write_quarantine(parsed.filter(~F.col("valid")), os.path.join(out_path, "quarantine"))
     changes = costing.cost_import(cost_sheet, catalog, lists)
     changes.write.mode("overwrite").parquet(os.path.join(out_path, "changes"))
     not_found = costing.cost_not_found(cost_sheet, catalog, lists)
@@ -117,3 +130,25 @@ def cost_import_run(
     done = costing.cost_progress_next(cost_sheet, catalog, lists)
     progress = append_new_rows(done, progress_path, ["style", "colour"])
     return {"changes": changes, "not_found": not_found, "progress": progress}
+
+
+def barcode_index_run(catalog: DataFrame, index_path: str) -> DataFrame:
+    """Merge the catalog into the persistent barcode index.
+
+    The index is kept as numbered versions (``index_path/version=<n>``); a
+    run reads the newest version, upserts the catalog and writes the next
+    version with a ``change`` flag per entry (inserted, changed, unchanged).
+    Entries are never deleted, and older versions stay readable.
+    """
+    session = catalog.sparkSession
+    versions = read_parquet_if_present(session, index_path)
+    newest = None if versions is None else versions.agg(F.max("version").alias("v")).first()["v"]
+    if newest is None:
+        merged = catalog_plans.upsert_barcode_index(None, catalog)
+        version = 1
+    else:
+        current = versions.filter(F.col("version") == newest).drop("version", "change")
+        merged = catalog_plans.upsert_barcode_index(current, catalog)
+        version = int(newest) + 1
+    merged.write.mode("overwrite").parquet(os.path.join(index_path, f"version={version}"))
+    return session.read.parquet(os.path.join(index_path, f"version={version}"))

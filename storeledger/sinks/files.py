@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, MapType, StructType
 
+from storeledger.sources.tables import read_parquet_if_present
+
 
 def _as_text(df: DataFrame, layout) -> DataFrame:
     """Layout columns in order, renamed to their labels; nested values as JSON."""
@@ -131,13 +133,8 @@ def append_new_rows(new: DataFrame, path: str, key_cols, spark=None) -> DataFram
     earlier files stay untouched; a rerun appends nothing.
     """
     session = spark or new.sparkSession
-    try:
-        existing = session.read.parquet(path).select(*key_cols)
-        fresh = new.join(existing, list(key_cols), "left_anti")
-    except Exception as missing_table:
-        if "PATH_NOT_FOUND" not in str(missing_table):
-            raise
-        fresh = new
+    existing = read_parquet_if_present(session, path)
+    fresh = new if existing is None else new.join(existing.select(*key_cols), list(key_cols), "left_anti")
     fresh = fresh.dropDuplicates(list(key_cols))
     fresh.write.mode("append").parquet(path)
     return session.read.parquet(path)

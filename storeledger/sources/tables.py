@@ -47,3 +47,14 @@ class LandedTables:
         if name.startswith("_"):
             raise AttributeError(name)
         return self.read(name)
+
+
+def read_parquet_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table that may not have been written yet; None when absent or empty."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as error:
+        text = str(error)
+        if "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text:
+            return None
+        raise

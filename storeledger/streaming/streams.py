@@ -27,6 +27,7 @@ from storeledger.operators.ordering import first_per_key, last_per_key
 from storeledger.plans import inventory, orders
 from storeledger.sinks.changelog import current_table, read_log, write_batch
 from storeledger.sources.stock_feed import accepted_lines, rejected_lines
+from storeledger.sources.tables import read_parquet_if_present
 
 
 def shared_work_dir(spark: SparkSession, name: str) -> str:
@@ -207,13 +208,9 @@ def run_invoice_export(
                 F.to_date(F.col("landed_at")) == F.col("_day"),
                 "left_anti",
             )
-        spark = batch.sparkSession
-        try:
-            done = read_log(spark, tags_dir).select(F.col("order_id").alias("id"))
-            picked = picked.join(done, "id", "left_anti")
-        except Exception as missing_log:
-            if "PATH_NOT_FOUND" not in str(missing_log) and "does not exist" not in str(missing_log):
-                raise
+        done = read_parquet_if_present(batch.sparkSession, tags_dir)
+        if done is not None:
+            picked = picked.join(done.select(F.col("order_id").alias("id")), "id", "left_anti")
         picked = picked.cache()
         lines = orders.export_lines(picked, orders.INVOICE)
         write_batch(lines, export_dir, batch_id)

@@ -89,3 +89,31 @@ def test_legacy_csv_skips_long_lines_keeps_short(spark, scratch_dir):
         f.write('entity_id,increment_id,grand_total\n1,100000001,10.5000\n2,100000002\n3,100000003,1.0,extra\n4,"1000,4",2.0\n')
     rows = sorted(tuple(r) for r in read_legacy_csv(spark, scratch_dir).collect())
     assert rows == [("1", "100000001", "10.5000"), ("2", "100000002", None), ("4", "1000,4", "2.0")]
+
+
+def test_barcode_index_run_versions(spark, sf001, scratch_dir):
+    cat = catalog.variant_dimension(read_table(spark, sf001, "variants"))
+    first = runs.barcode_index_run(cat, scratch_dir)
+    assert first.filter("change = 'inserted'").count() == first.count() > 0
+    second = runs.barcode_index_run(cat, scratch_dir)
+    assert second.filter("change != 'unchanged'").count() == 0
+    # A barcode moves to another item in a later catalog: the entry changes.
+    row = cat.filter("barcode is not null and trim(barcode) != ''").orderBy("variant_id").first()
+    moved = cat.withColumn(
+        "inventory_item_id",
+        F.when(F.col("variant_id") == row["variant_id"], F.lit("gid://store/InventoryItem/1")).otherwise(F.col("inventory_item_id")),
+    )
+    third = runs.barcode_index_run(moved, scratch_dir)
+    assert third.filter("change = 'changed'").count() >= 1
+    assert third.count() == first.count()
+
+
+def test_cached_stock_sync_run(spark, sf001, scratch_dir):
+    feed = read_table(spark, sf001, "stock_feed")
+    drop = drop_lines(feed, newest_drop_time(feed))
+    cat = catalog.variant_dimension(read_table(spark, sf001, "variants"))
+    cl = read_table(spark, sf001, "control_lists")
+    runs.stock_sync_run(drop, cat, cl, scratch_dir, through_index=True)
+    got = spark.read.parquet(os.path.join(scratch_dir, "changes"))
+    assert got.count() == jobs.stock_sync_cached(spark, sf001).count()
+    assert got.count() == got.select("barcode").distinct().count()
