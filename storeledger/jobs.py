@@ -69,11 +69,13 @@ def _drop(t: LandedTables, drop):
 
 
 def current_orders(spark, base_dir, as_of=None) -> DataFrame:
+    """Current state of every storefront order: the latest landing per id at ``as_of``."""
     t = _t(spark, base_dir)
     return orders.current_orders(t.store_orders, _store_state_as_of(t, as_of))
 
 
 def order_line_facts(spark, base_dir, as_of=None) -> DataFrame:
+    """One row per line item of each current order, with its tax, discount and duty sums."""
     t = _t(spark, base_dir)
     cur = orders.current_orders_full(t.store_orders, _store_state_as_of(t, as_of))
     return orders.order_line_facts(cur)
@@ -99,12 +101,14 @@ def invoice_export(spark, base_dir, as_of=None, run_date=None, days=None) -> Dat
 
 
 def invoice_export_line_tax(spark, base_dir, as_of=None) -> DataFrame:
+    """Invoicing export whose Total Tax leaves out shipping tax (one-day look-back)."""
     t = _t(spark, base_dir)
     a = _store_as_of(t, as_of)
     return orders.invoice_export(t.store_orders, None, a, None, orders.INVOICE_LINE_TAX)
 
 
 def invoice_export_header_totals(spark, base_dir, as_of=None) -> DataFrame:
+    """Invoicing export copying header totals, all lines with original quantities."""
     t = _t(spark, base_dir)
     a = _store_as_of(t, as_of)
     return orders.invoice_export(t.store_orders, None, a, None, orders.INVOICE_HEADER_TOTALS)
@@ -118,11 +122,13 @@ def invoice_export_named(spark, base_dir, as_of=None) -> DataFrame:
 
 
 def accounting_export(spark, base_dir, as_of=None, days=1) -> DataFrame:
+    """Accounting export of every status since local midnight ``days`` back."""
     t = _t(spark, base_dir)
     return orders.accounting_export(t.store_orders, _store_as_of(t, as_of), days)
 
 
 def invoice_tag_changes(spark, base_dir, as_of=None, run_date=None, days=6) -> DataFrame:
+    """Tag change set for the orders the invoicing export picks."""
     t = _t(spark, base_dir)
     a = _store_as_of(t, as_of)
     return orders.invoice_tag_changes(
@@ -131,12 +137,14 @@ def invoice_tag_changes(spark, base_dir, as_of=None, run_date=None, days=6) -> D
 
 
 def order_total_mismatches(spark, base_dir, as_of=None) -> DataFrame:
+    """Current orders whose header subtotal or tax disagree with their lines."""
     t = _t(spark, base_dir)
     cur = orders.current_orders_full(t.store_orders, _store_state_as_of(t, as_of))
     return orders.order_total_mismatches(cur)
 
 
 def missed_invoice_orders(spark, base_dir, as_of=None, days=6) -> DataFrame:
+    """Paid, unfulfilled, untagged orders already older than the look-back."""
     t = _t(spark, base_dir)
     a = _store_as_of(t, as_of)
     cur = orders.current_orders_full(t.store_orders, a)
@@ -144,18 +152,21 @@ def missed_invoice_orders(spark, base_dir, as_of=None, days=6) -> DataFrame:
 
 
 def unresolved_line_barcodes(spark, base_dir, as_of=None) -> DataFrame:
+    """Per order date, active lines without a usable barcode, by cause."""
     t = _t(spark, base_dir)
     cur = orders.current_orders_full(t.store_orders, _store_state_as_of(t, as_of))
     return orders.unresolved_line_barcodes(cur)
 
 
 def top_selling_barcodes(spark, base_dir, as_of=None, k=20) -> DataFrame:
+    """The ``k`` barcodes with most units on active lines of current orders."""
     t = _t(spark, base_dir)
     cur = orders.current_orders_full(t.store_orders, _store_state_as_of(t, as_of))
     return orders.top_selling_barcodes(cur, k)
 
 
 def order_value_quantiles(spark, base_dir, as_of=None) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order value per currency."""
     t = _t(spark, base_dir)
     cur = orders.current_orders_full(t.store_orders, _store_state_as_of(t, as_of))
     return orders.order_value_quantiles(cur)
@@ -169,6 +180,7 @@ def order_record_flatten(spark, base_dir, as_of=None) -> DataFrame:
 
 
 def order_name_requests(spark, base_dir) -> DataFrame:
+    """Validate order-name requests typed into the export form."""
     return reqs.order_name_requests(_t(spark, base_dir).control_lists)
 
 
@@ -176,12 +188,14 @@ def order_name_requests(spark, base_dir) -> DataFrame:
 
 
 def normalize_rest_orders(spark, base_dir, as_of=None) -> DataFrame:
+    """REST orders in the common order header form, one current row each."""
     t = _t(spark, base_dir)
     a = newest_landing_micros(t.rest_orders) if as_of is None else as_of
     return rest_orders.normalize_rest_orders(rest_orders.current_rest_orders(t.rest_orders, a))
 
 
 def picking_export(spark, base_dir, as_of=None, days=2) -> DataFrame:
+    """Warehouse picking list of recent paid, unfulfilled REST orders not yet picked."""
     t = _t(spark, base_dir)
     a = _rest_as_of(t, as_of)
     cur = rest_orders.current_rest_orders(t.rest_orders, a)
@@ -189,6 +203,7 @@ def picking_export(spark, base_dir, as_of=None, days=2) -> DataFrame:
 
 
 def paid_order_dump(spark, base_dir, as_of=None, days=7) -> DataFrame:
+    """Raw dump of last week's paid, not-downloaded REST orders: line rows and header rows."""
     t = _t(spark, base_dir)
     a = _rest_as_of(t, as_of)
     cur = rest_orders.current_rest_orders(t.rest_orders, a)
@@ -196,6 +211,7 @@ def paid_order_dump(spark, base_dir, as_of=None, days=7) -> DataFrame:
 
 
 def accounting_export_rest(spark, base_dir, as_of=None, days=3) -> DataFrame:
+    """REST accounting export with VAT amount and rate."""
     t = _t(spark, base_dir)
     a = _rest_as_of(t, as_of)
     cur = rest_orders.current_rest_orders(t.rest_orders, a)
@@ -206,24 +222,29 @@ def accounting_export_rest(spark, base_dir, as_of=None, days=3) -> DataFrame:
 
 
 def variant_dimension(spark, base_dir) -> DataFrame:
+    """Clean variant dimension: one row per catalog variant."""
     return _catalog(_t(spark, base_dir))
 
 
 def barcode_census(spark, base_dir) -> DataFrame:
+    """Distinct catalog barcodes and how many variants carry each."""
     return cat.barcode_census(_catalog(_t(spark, base_dir)))
 
 
 def barcode_index_upsert(spark, base_dir) -> DataFrame:
+    """Barcode index built from the catalog: last variant in catalog order per barcode."""
     return cat.upsert_barcode_index(None, _catalog(_t(spark, base_dir))).drop("change")
 
 
 def find_by_barcode(spark, base_dir, drop=None) -> DataFrame:
+    """First catalog product and variant for each barcode of an on-hand drop."""
     t = _t(spark, base_dir)
     lines = feed.drop_lines(t.stock_feed, _drop(t, drop))
     return cat.find_by_barcode(_catalog(t), feed.feed_barcodes(lines))
 
 
 def product_variants(spark, base_dir, product_id=None) -> DataFrame:
+    """Variant ids and barcodes of one product."""
     t = _t(spark, base_dir)
     c = _catalog(t)
     if product_id is None:
@@ -232,14 +253,17 @@ def product_variants(spark, base_dir, product_id=None) -> DataFrame:
 
 
 def shared_barcodes(spark, base_dir) -> DataFrame:
+    """Barcodes carried by more than one variant (stock updates fan out)."""
     return cat.shared_barcodes(_catalog(_t(spark, base_dir)))
 
 
 def shared_barcode_groups(spark, base_dir) -> DataFrame:
+    """Variants linked through shared barcodes or SKUs, as duplicate-entry groups."""
     return cat.shared_barcode_groups(_catalog(_t(spark, base_dir)))
 
 
 def sku_shape_exceptions(spark, base_dir) -> DataFrame:
+    """Variants whose SKU cannot take part in style-colour cost matching."""
     return cat.sku_shape_exceptions(_catalog(_t(spark, base_dir)))
 
 
@@ -247,32 +271,38 @@ def sku_shape_exceptions(spark, base_dir) -> DataFrame:
 
 
 def parse_stock_feed(spark, base_dir) -> DataFrame:
+    """Feed lines parsed into barcode and quantity, rejects with a reason."""
     return feed.parse_stock_feed(_t(spark, base_dir).stock_feed)
 
 
 def latest_stock_snapshot(spark, base_dir) -> DataFrame:
+    """Lines of the newest on-hand drop; an empty feed is an error."""
     return feed.latest_snapshot(_t(spark, base_dir).stock_feed)
 
 
 def stock_sync(spark, base_dir, drop=None) -> DataFrame:
+    """Absolute stock settings for every item carrying each fed barcode of a drop."""
     t = _t(spark, base_dir)
     lines = feed.drop_lines(t.stock_feed, _drop(t, drop))
     return inventory.stock_changes(lines, _catalog(t), t.control_lists)
 
 
 def stock_missing_barcodes(spark, base_dir, drop=None) -> DataFrame:
+    """Accepted feed lines of a drop whose barcode no variant carries."""
     t = _t(spark, base_dir)
     lines = feed.drop_lines(t.stock_feed, _drop(t, drop))
     return inventory.missing_barcodes(lines, _catalog(t))
 
 
 def stock_run_summary(spark, base_dir, drop=None) -> DataFrame:
+    """Per drop: file names, missing count and rejected count."""
     t = _t(spark, base_dir)
     lines = feed.drop_lines(t.stock_feed, _drop(t, drop))
     return inventory.stock_run_summary(lines, _catalog(t))
 
 
 def stock_sync_cached(spark, base_dir, drop=None) -> DataFrame:
+    """Stock settings resolved through the barcode index (one item per barcode)."""
     t = _t(spark, base_dir)
     lines = feed.drop_lines(t.stock_feed, _drop(t, drop))
     return inventory.cached_stock_changes(lines, _catalog(t), t.control_lists)
@@ -286,11 +316,13 @@ def _nonempty_drop(t: LandedTables, drop):
 
 
 def stock_audit(spark, base_dir, drop=None) -> DataFrame:
+    """Sellable variants absent from a drop, flagged when whitelisted."""
     t = _t(spark, base_dir)
     return inventory.stale_stock(_nonempty_drop(t, drop), _catalog(t), t.control_lists)
 
 
 def stock_audit_summary(spark, base_dir, drop=None) -> DataFrame:
+    """Files, zeroed and whitelisted counts and priority of a stale-stock audit."""
     t = _t(spark, base_dir)
     lines = _nonempty_drop(t, drop)
     audit = inventory.stale_stock(lines, _catalog(t), t.control_lists)
@@ -298,30 +330,36 @@ def stock_audit_summary(spark, base_dir, drop=None) -> DataFrame:
 
 
 def stock_zero_out_changes(spark, base_dir, drop=None) -> DataFrame:
+    """Zero-stock settings for stale, non-whitelisted barcodes."""
     t = _t(spark, base_dir)
     return inventory.zero_out_changes(_nonempty_drop(t, drop), _catalog(t), t.control_lists)
 
 
 def feed_quantity_changes(spark, base_dir) -> DataFrame:
+    """Each barcode's fed quantity against the preceding drop."""
     return inventory.feed_quantity_changes(_t(spark, base_dir).stock_feed)
 
 
 def persistent_unknown_barcodes(spark, base_dir) -> DataFrame:
+    """Fed barcodes no catalog variant carries, with how long they persist."""
     t = _t(spark, base_dir)
     return inventory.persistent_unknown_barcodes(t.stock_feed, _catalog(t))
 
 
 def approx_feed_barcode_count(spark, base_dir) -> DataFrame:
+    """Accepted lines and approximate distinct barcodes per drop."""
     return inventory.approx_feed_barcode_count(_t(spark, base_dir).stock_feed)
 
 
 def stock_demand_forecast(spark, base_dir, as_of=None) -> DataFrame:
+    """Next month's units per barcode and the replenishment they imply."""
     t = _t(spark, base_dir)
     cur = orders.current_orders_full(t.store_orders, _store_state_as_of(t, as_of))
     return inventory.stock_demand_forecast(cur, t.stock_feed, _catalog(t))
 
 
 def load_control_list(spark, base_dir) -> DataFrame:
+    """Clean distinct values of the hand-kept lists."""
     return ctl.load_control_list(_t(spark, base_dir).control_lists)
 
 
@@ -329,24 +367,29 @@ def load_control_list(spark, base_dir) -> DataFrame:
 
 
 def parse_cost_sheet(spark, base_dir) -> DataFrame:
+    """Cost sheet rows normalised and validated."""
     return costing.parse_cost_sheet(_t(spark, base_dir).cost_sheet)
 
 
 def cost_style_keys(spark, base_dir) -> DataFrame:
+    """Catalog style-colour key and dimension of each cost sheet row."""
     return costing.cost_style_keys(_t(spark, base_dir).cost_sheet)
 
 
 def cost_import(spark, base_dir) -> DataFrame:
+    """Unit-cost change set for catalog items, skipping finished style-colours."""
     t = _t(spark, base_dir)
     return costing.cost_import(t.cost_sheet, _catalog(t), t.control_lists)
 
 
 def cost_not_found(spark, base_dir) -> DataFrame:
+    """Valid, unfinished cost rows matching no variant, in the sheet layout."""
     t = _t(spark, base_dir)
     return costing.cost_not_found(t.cost_sheet, _catalog(t), t.control_lists)
 
 
 def cost_progress_next(spark, base_dir) -> DataFrame:
+    """Finished style-colours after a cost import run."""
     t = _t(spark, base_dir)
     return costing.cost_progress_next(t.cost_sheet, _catalog(t), t.control_lists)
 
@@ -359,36 +402,44 @@ def _payouts(t: LandedTables, start, end) -> DataFrame:
 
 
 def payout_overview(spark, base_dir, start=None, end=None) -> DataFrame:
+    """One row per payout with its summary amounts."""
     return payouts.payout_overview(_payouts(_t(spark, base_dir), start, end))
 
 
 def payout_breakdown(spark, base_dir, start=None, end=None) -> DataFrame:
+    """Charges, Refunds and Adjustments rows per payout."""
     return payouts.payout_breakdown(_payouts(_t(spark, base_dir), start, end))
 
 
 def payout_detail(spark, base_dir, start=None, end=None) -> DataFrame:
+    """Ledger transactions paid out in each payout, transfers excluded."""
     t = _t(spark, base_dir)
     return payouts.payout_detail(_payouts(t, start, end), t.balance_txns)
 
 
 def payout_cashflow_monthly(spark, base_dir) -> DataFrame:
+    """Payout cash per issue month and currency, paid and not yet paid."""
     return payouts.payout_cashflow_monthly(_t(spark, base_dir).payouts)
 
 
 def payout_ledger_check(spark, base_dir) -> DataFrame:
+    """Each payout's stated net and charges against its ledger rows."""
     t = _t(spark, base_dir)
     return payouts.payout_ledger_check(t.payouts, t.balance_txns)
 
 
 def web_receivables(spark, base_dir, customer=payouts.WEB_CUSTOMER) -> DataFrame:
+    """ERP receivables of the web-store customer, references trimmed."""
     return payouts.web_receivables(_t(spark, base_dir).erp_receivables, customer)
 
 
 def duplicate_erp_invoices(spark, base_dir) -> DataFrame:
+    """Web-store order references with more than one ERP invoice row."""
     return payouts.duplicate_erp_invoices(_t(spark, base_dir).erp_receivables)
 
 
 def erp_invoice_gaps(spark, base_dir) -> DataFrame:
+    """Charged orders missing from the ERP and ERP invoices never charged."""
     t = _t(spark, base_dir)
     return payouts.erp_invoice_gaps(t.balance_txns, t.erp_receivables)
 
@@ -398,34 +449,41 @@ def _explained(t: LandedTables, start, end) -> DataFrame:
 
 
 def refund_return_matches(spark, base_dir, start=None, end=None) -> DataFrame:
+    """Refund transactions explained by a return refund of the same amount."""
     return refunds.return_match_rows(_explained(_t(spark, base_dir), start, end))
 
 
 def refund_direct_matches(spark, base_dir, start=None, end=None) -> DataFrame:
+    """Refund transactions explained by direct refunds, manual ones included."""
     return refunds.direct_match_rows(_explained(_t(spark, base_dir), start, end))
 
 
 def refund_auth_releases(spark, base_dir, start=None, end=None) -> DataFrame:
+    """Refund transactions explained as a released part of an authorization."""
     return refunds.auth_release_rows(_explained(_t(spark, base_dir), start, end))
 
 
 def refund_details(spark, base_dir, start=None, end=None) -> DataFrame:
+    """All refund explanation rows of the three tiers."""
     t = _t(spark, base_dir)
     return refunds.refund_details(_payouts(t, start, end), t.balance_txns, t.refund_docs)
 
 
 def unmatched_refunds(spark, base_dir) -> DataFrame:
+    """Refund transactions no tier explains, with the reason."""
     t = _t(spark, base_dir)
     return refunds.unmatched_refunds(t.balance_txns, t.refund_docs)
 
 
 def refund_rate_by_barcode(spark, base_dir, as_of=None) -> DataFrame:
+    """Units sold and refunded per barcode and the refund rate."""
     t = _t(spark, base_dir)
     cur = orders.current_orders_full(t.store_orders, _store_state_as_of(t, as_of))
     return refunds.refund_rate_by_barcode(cur, t.refund_docs)
 
 
 def invoice_comparison(spark, base_dir, start=None, end=None) -> DataFrame:
+    """What each charged order was finally paid against its ERP invoice."""
     t = _t(spark, base_dir)
     p = _payouts(t, start, end)
     rows = refunds.refund_details(p, t.balance_txns, t.refund_docs, keep_order_keys=True)
@@ -436,6 +494,7 @@ def invoice_comparison(spark, base_dir, start=None, end=None) -> DataFrame:
 
 
 def migrate_orders(spark, base_dir, n=-1) -> DataFrame:
+    """Legacy shop orders joined to addresses, in the storefront import layout."""
     t = _t(spark, base_dir)
     out = migration.migrate_orders(t.legacy_orders, t.legacy_addresses)
     return migration.first_n(out, n, "entity_id")
