@@ -505,9 +505,16 @@ def migrate_orders(spark, base_dir, n=-1) -> DataFrame:
 
 
 def _landing_stream(spark, base_dir, table):
+    """Stream the landed files of a table: its folder, or the single file itself."""
+    from storeledger.sources.tables import table_path
     from storeledger.streaming import streams
 
-    return streams.landed_stream(spark, base_dir, glob=f"{table}.parquet")
+    path = table_path(base_dir, table)
+    files = spark.read.parquet(path).inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet")
+    if single_file:
+        return streams.landed_stream(spark, base_dir, glob=f"{table}.parquet")
+    return streams.landed_stream(spark, path)
 
 
 def stream_order_state(spark, base_dir) -> DataFrame:
