@@ -281,3 +281,83 @@ def read_ledger_pages(spark: SparkSession, path: str, multi_line: bool = False)
         _m(n["fee"]["amount"]).alias("fee"),
         _m(n["net"]["amount"]).alias("net"),
     )
+
+
+_REFUND_LINE_NODE = f"""STRUCT<node: STRUCT<
+  lineItem: STRUCT<variant: STRUCT<barcode: STRING>, sku: STRING>, quantity: INT,
+  subtotal: STRING, totalTax: STRING, subtotalSet: {_SHOP_MONEY}, totalTaxSet: {_SHOP_MONEY}>>"""
+_REFUND_SHIPPING_NODE = f"""STRUCT<node: STRUCT<subtotalAmountSet: {_SHOP_MONEY}, taxAmountSet: {_SHOP_MONEY}>>"""
+_REFUND_NODE = f"""STRUCT<
+  id: STRING, createdAt: STRING, totalRefunded: {_AMOUNT}, totalRefundedSet: {_SHOP_MONEY},
+  refundLineItems: STRUCT<edges: ARRAY<{_REFUND_LINE_NODE}>>,
+  refundShippingLines: STRUCT<edges: ARRAY<{_REFUND_SHIPPING_NODE}>>>"""
+
+REFUND_DOC_PAGE = f"""data STRUCT<order: STRUCT<
+  id: STRING, name: STRING,
+  returns: STRUCT<edges: ARRAY<STRUCT<node: STRUCT<
+    id: STRING,
+    returnShippingFees: ARRAY<STRUCT<amountSet: {_SHOP_MONEY}>>,
+    refunds: STRUCT<edges: ARRAY<STRUCT<node: {_REFUND_NODE}>>>>>>>,
+  refunds: ARRAY<{_REFUND_NODE}>,
+  transactions: ARRAY<STRUCT<kind: STRING, status: STRING, amount: STRING>>>>,
+  errors STRING"""
+
+
+def _refund(r: Column) -> Column:
+    """A refund node of either shape (under a return or direct) as a refund struct."""
+    lines = F.transform(
+        F.coalesce(r["refundLineItems"]["edges"], F.array()),
+        lambda e: F.struct(
+            F.when(
+                e["node"]["lineItem"]["variant"].isNotNull(),
+                F.struct(e["node"]["lineItem"]["variant"]["barcode"].alias("barcode")),
+            ).alias("variant"),
+            e["node"]["lineItem"]["sku"].alias("sku"),
+            e["node"]["quantity"].alias("quantity"),
+            _m(F.coalesce(e["node"]["subtotal"], e["node"]["subtotalSet"]["shopMoney"]["amount"])).alias("subtotal"),
+            _m(F.coalesce(e["node"]["totalTax"], e["node"]["totalTaxSet"]["shopMoney"]["amount"])).alias("tax"),
+        ),
+    )
+    shipping = F.transform(
+        F.coalesce(r["refundShippingLines"]["edges"], F.array()),
+        lambda e: F.struct(
+            _m(e["node"]["subtotalAmountSet"]["shopMoney"]["amount"]).alias("subtotal"),
+            _m(e["node"]["taxAmountSet"]["shopMoney"]["amount"]).alias("tax"),
+        ),
+    )
+    total = F.coalesce(r["totalRefunded"]["amount"], r["totalRefundedSet"]["shopMoney"]["amount"])
+    return F.struct(
+        r["id"].alias("id"),
+        r["createdAt"].alias("created_at"),
+        _m(total).alias("total"),
+        lines.alias("lines"),
+        shipping.alias("shipping"),
+    )
+
+
+def read_refund_doc_pages(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Per-order refund responses to ``refund_docs`` rows, list order kept."""
+    pages = _require_data(_read_pages(spark, path, REFUND_DOC_PAGE, multi_line))
+    o = F.col("data.order")
+    returns = F.transform(
+        F.coalesce(o["returns"]["edges"], F.array()),
+        lambda e: F.struct(
+            e["node"]["id"].alias("id"),
+            _amounts(e["node"]["returnShippingFees"], lambda f: f["amountSet"]["shopMoney"]["amount"]).alias(
+                "shipping_fees"
+            ),
+            F.transform(F.coalesce(e["node"]["refunds"]["edges"], F.array()), lambda x: _refund(x["node"])).alias(
+                "refunds"
+            ),
+        ),
+    )
+    return pages.filter(o.isNotNull()).select(
+        o["id"].alias("order_id"),
+        o["name"].alias("order_name"),
+        returns.alias("returns"),
+        F.transform(F.coalesce(o["refunds"], F.array()), _refund).alias("refunds"),
+        F.transform(
+            F.coalesce(o["transactions"], F.array()),
+            lambda t: F.struct(t["kind"].alias("kind"), t["status"].alias("status"), _m(t["amount"]).alias("amount")),
+        ).alias("transactions"),
+    )

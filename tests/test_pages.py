@@ -115,3 +115,56 @@ def test_ledger_and_payout_pages(spark, sf0001, scratch_dir):
     bt.select(F.to_json(F.struct(page.alias("data")))).write.text(os.path.join(scratch_dir, "ledger"))
     back = pages.read_ledger_pages(spark, os.path.join(scratch_dir, "ledger"))
     assert sorted(map(repr, back.collect())) == sorted(map(repr, bt.collect()))
+
+
+def _refund_node(r, under_return):
+    def line(item):
+        return F.struct(
+            F.struct(
+                F.when(item["variant"].isNotNull(), F.struct(item["variant"]["barcode"].alias("barcode"))).alias("variant"),
+                item["sku"].alias("sku"),
+            ).alias("lineItem"),
+            item["quantity"].alias("quantity"),
+            (item["subtotal"].cast("string") if under_return else F.lit(None).cast("string")).alias("subtotal"),
+            (item["tax"].cast("string") if under_return else F.lit(None).cast("string")).alias("totalTax"),
+            _shop(F.lit(None) if under_return else item["subtotal"]).alias("subtotalSet"),
+            _shop(F.lit(None) if under_return else item["tax"]).alias("totalTaxSet"),
+        )
+    return F.struct(
+        r["id"].alias("id"),
+        r["created_at"].alias("createdAt"),
+        _amount(r["total"] if under_return else F.lit(None)).alias("totalRefunded"),
+        _shop(F.lit(None) if under_return else r["total"]).alias("totalRefundedSet"),
+        F.struct(F.transform(r["lines"], lambda item: F.struct(line(item).alias("node"))).alias("edges")).alias("refundLineItems"),
+        F.struct(
+            F.transform(
+                r["shipping"],
+                lambda s: F.struct(F.struct(_shop(s["subtotal"]).alias("subtotalAmountSet"), _shop(s["tax"]).alias("taxAmountSet")).alias("node")),
+            ).alias("edges")
+        ).alias("refundShippingLines"),
+    )
+
+
+def test_refund_doc_pages_round_trip(spark, sf0001, scratch_dir):
+    docs = read_table(spark, sf0001, "refund_docs")
+    returns = F.transform(
+        "returns",
+        lambda r: F.struct(
+            F.struct(
+                r["id"].alias("id"),
+                F.transform(r["shipping_fees"], lambda f: F.struct(_shop(f).alias("amountSet"))).alias("returnShippingFees"),
+                F.struct(F.transform(r["refunds"], lambda x: F.struct(_refund_node(x, True).alias("node"))).alias("edges")).alias("refunds"),
+            ).alias("node")
+        ),
+    )
+    order = F.struct(
+        F.col("order_id").alias("id"),
+        F.col("order_name").alias("name"),
+        F.struct(returns.alias("edges")).alias("returns"),
+        F.transform("refunds", lambda x: _refund_node(x, False)).alias("refunds"),
+        F.transform("transactions", lambda t: F.struct(t["kind"].alias("kind"), t["status"].alias("status"), t["amount"].cast("string").alias("amount"))).alias("transactions"),
+    )
+    docs.select(F.to_json(F.struct(F.struct(order.alias("order")).alias("data")))).write.text(os.path.join(scratch_dir, "docs"))
+    back = pages.read_refund_doc_pages(spark, os.path.join(scratch_dir, "docs"))
+    assert back.schema.simpleString() == docs.schema.simpleString()
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, docs.collect()))
