@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, DateType, MapType, StructType
 from storeledger.sources.tables import read_parquet_if_present
 
 
-def _as_text(df: DataFrame, layout) -> DataFrame:
+def as_text(df: DataFrame, layout) -> DataFrame:
     """Layout columns in order, renamed to their labels; nested values as JSON."""
     cols = []
     for name, label in layout:
@@ -54,7 +54,7 @@ def write_export_csv(
     if order_key and order_key in df.columns:
         sort_cols = [order_key] + ([line_key] if line_key and line_key in df.columns else [])
         staged = df.repartition(order_key).sortWithinPartitions(*sort_cols)
-    text = _as_text(staged, layout)
+    text = as_text(staged, layout)
     opts = {"header": str(header).lower(), "emptyValue": "", "nullValue": "", "lineSep": "\n", "encoding": "UTF-8"}
     text.write.mode("overwrite").options(**opts).csv(os.path.join(path, "current"))
     if run_ts is not None:
@@ -73,7 +73,7 @@ def run_stamp(now: dt.datetime | None = None) -> str:
 def write_raw_dump(df: DataFrame, path: str) -> None:
     """The same records as flat CSV (nested values as JSON text) and as nested JSON."""
     layout = [(c, c) for c in df.columns]
-    _as_text(df, layout).write.mode("overwrite").option("header", "true").csv(
+    as_text(df, layout).write.mode("overwrite").option("header", "true").csv(
         os.path.join(path, "csv")
     )
     df.write.mode("overwrite").json(os.path.join(path, "json"))
@@ -95,10 +95,10 @@ def write_sheet(
     if per is not None:
         staged = staged.withColumn("_part", F.col(per))
         layout = list(labels) + [("_part", "_part")]
-        text = _as_text(staged, layout).withColumnRenamed("_part", per)
+        text = as_text(staged, layout).withColumnRenamed("_part", per)
         text.write.mode("overwrite").partitionBy(per).options(**writer_opts).csv(path)
     else:
-        _as_text(staged, labels).write.mode("overwrite").options(**writer_opts).csv(path)
+        as_text(staged, labels).write.mode("overwrite").options(**writer_opts).csv(path)
 
 
 def write_keyed_table(df: DataFrame, path: str, key: str, mode: str = "overwrite") -> None:
