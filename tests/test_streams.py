@@ -123,3 +123,15 @@ def test_raw_feed_files_are_consumed_once_and_archived(spark, scratch_dir):
         ("onhand_a.csv", 4, ""),
         ("onhand_b.csv", 1, "003, 4 "),
     ]
+
+
+def test_compacted_state_equals_log(spark, sf001, scratch_dir):
+    from storeledger.sinks.changelog import compact
+
+    landing = os.path.join(scratch_dir, "landing")
+    _land(read_table(spark, sf001, "store_orders"), landing, 3, 11)
+    stream = streams.landed_stream(spark, landing, max_files=1)
+    streams.run_order_state(stream, f"{scratch_dir}/table", f"{scratch_dir}/ckpt")
+    compact(spark, f"{scratch_dir}/table", f"{scratch_dir}/snapshot", "id", ["landed_at"])
+    snap = spark.read.parquet(f"{scratch_dir}/snapshot").select(*orders.ORDER_HEADER_COLUMNS)
+    assert _rows(snap) == _rows(jobs.current_orders(spark, sf001))
