@@ -87,7 +87,7 @@ def raw_feed_stream(
     return lines.select("file_name", "file_time", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
-def _run(query_builder, checkpoint: str, available_now: bool = True):
+def run_available_now(query_builder, checkpoint: str, available_now: bool = True):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     q = writer.start()
@@ -107,7 +107,7 @@ def run_order_state(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(last_per_key(batch, ["id"], ORDER_STATE_VERSION), out_dir, batch_id)
 
-    _run(stream.writeStream.foreachBatch(upsert), checkpoint)
+    run_available_now(stream.writeStream.foreachBatch(upsert), checkpoint)
 
 
 def order_state(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def run_payout_ledger(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     def insert(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out_dir, batch_id)
 
-    _run(stream.dropDuplicates(["id"]).writeStream.foreachBatch(insert), checkpoint)
+    run_available_now(stream.dropDuplicates(["id"]).writeStream.foreachBatch(insert), checkpoint)
 
 
 def payout_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def run_stock_sync(
         settings = inventory.with_location(latest, control_lists)
         write_batch(settings, os.path.join(out_dir, "settings"), batch_id)
 
-    _run(stream.writeStream.foreachBatch(apply), checkpoint)
+    run_available_now(stream.writeStream.foreachBatch(apply), checkpoint)
 
 
 def stock_settings(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -217,7 +217,7 @@ def run_invoice_export(
         write_batch(orders.tag_changes(picked), tags_dir, batch_id)
         picked.unpersist()
 
-    _run(stream.writeStream.foreachBatch(export), checkpoint)
+    run_available_now(stream.writeStream.foreachBatch(export), checkpoint)
 
 
 def invoice_tags(spark: SparkSession, out_dir: str) -> DataFrame:

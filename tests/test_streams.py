@@ -96,7 +96,7 @@ def test_invoice_stream_exports_each_order_once(spark, sf001, scratch_dir):
     assert again.count() == again.select("order_id").distinct().count() == n
 
 
-def test_raw_feed_files_are_consumed_once_and_archived(spark, scratch_dir):
+def test_raw_feed_files_keep_their_line_order(spark, scratch_dir):
     drops = os.path.join(scratch_dir, "drops")
     archive = os.path.join(scratch_dir, "archive")
     os.makedirs(drops)
@@ -113,7 +113,7 @@ def test_raw_feed_files_are_consumed_once_and_archived(spark, scratch_dir):
 
         write_batch(batch, out, batch_id)
 
-    streams._run(lines.writeStream.foreachBatch(keep), os.path.join(scratch_dir, "ckpt"))
+    streams.run_available_now(lines.writeStream.foreachBatch(keep), os.path.join(scratch_dir, "ckpt"))
     got = spark.read.parquet(out).select("file_name", "line_no", "line").collect()
     got = sorted((r["file_name"], r["line_no"], r["line"]) for r in got)
     assert got == [
