@@ -95,3 +95,38 @@ def latest_snapshot(feed: DataFrame) -> DataFrame:
     return drop_lines(feed, newest_drop_time(feed)).select(
         "file_name", "file_time", "line_no", "line"
     )
+
+
+def read_feed_files(spark, folder: str, glob: str = "*.csv") -> DataFrame:
+    """Raw on-hand CSV files in a folder as feed lines.
+
+    Each file is read whole and split into numbered lines (its own order);
+    ``file_time`` is the file's modification time.  A single feed file must
+    fit in one task; drops are split into several files upstream.
+    """
+    files = (
+        spark.read.option("pathGlobFilter", glob)
+        .text(folder, wholetext=True)
+        .select(
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_modification_time").alias("file_time"),
+            "value",
+        )
+    )
+    return numbered_lines(files)
+
+
+def numbered_lines(files: DataFrame) -> DataFrame:
+    """Whole-file text rows (file_name, file_time, value) to numbered lines."""
+    body = F.regexp_replace("value", "\r?\n\\z", "")
+    lines = files.select("file_name", "file_time", F.posexplode(F.split(body, "\r?\n", -1)).alias("pos", "line"))
+    return lines.select("file_name", "file_time", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+
+
+def latest_feed_files(spark, folder: str, glob: str = "*.csv") -> DataFrame:
+    """Lines of the newest archived feed file(s) by modification time.
+
+    Fails when the folder holds no feed file.
+    """
+    lines = read_feed_files(spark, folder, glob)
+    return latest_snapshot(lines)

@@ -26,7 +26,7 @@ from storeledger.functions.columns import instant
 from storeledger.operators.ordering import first_per_key, last_per_key
 from storeledger.plans import inventory, orders
 from storeledger.sinks.changelog import current_table, read_log, write_batch
-from storeledger.sources.stock_feed import accepted_lines, rejected_lines
+from storeledger.sources.stock_feed import accepted_lines, numbered_lines, rejected_lines
 from storeledger.sources.tables import read_parquet_if_present
 
 
@@ -79,12 +79,7 @@ def raw_feed_stream(
         F.col("_metadata.file_modification_time").alias("file_time"),
         "value",
     )
-    lines = files.select(
-        "file_name",
-        "file_time",
-        F.posexplode(F.split(F.regexp_replace("value", "\r?\n\\z", ""), "\r?\n", -1)).alias("pos", "line"),
-    )
-    return lines.select("file_name", "file_time", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    return numbered_lines(files)
 
 
 def run_available_now(query_builder, checkpoint: str, available_now: bool = True):

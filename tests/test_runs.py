@@ -117,3 +117,28 @@ def test_cached_stock_sync_run(spark, sf001, scratch_dir):
     got = spark.read.parquet(os.path.join(scratch_dir, "changes"))
     assert got.count() == jobs.stock_sync_cached(spark, sf001).count()
     assert got.count() == got.select("barcode").distinct().count()
+
+
+def test_latest_feed_files_by_modification_time(spark, scratch_dir):
+    import time
+
+    from storeledger.sources.stock_feed import latest_feed_files
+
+    # Invented archived feed files; the second is written later.
+    older = os.path.join(scratch_dir, "onhand_1.csv")
+    newer = os.path.join(scratch_dir, "onhand_2.csv")
+    with open(older, "w") as f:
+        f.write("001,1\n")
+    os.utime(older, (time.time() - 3600, time.time() - 3600))
+    with open(newer, "w") as f:
+        f.write("002,2\n003,x\n")
+    rows = sorted((r["file_name"], r["line_no"], r["line"]) for r in latest_feed_files(spark, scratch_dir).collect())
+    assert rows == [("onhand_2.csv", 1, "002,2"), ("onhand_2.csv", 2, "003,x")]
+    empty = os.path.join(scratch_dir, "empty")
+    os.makedirs(empty)
+    with open(os.path.join(empty, "notes.txt"), "w") as f:
+        f.write("not a feed\n")
+    import pytest
+
+    with pytest.raises(Exception):
+        latest_feed_files(spark, empty).collect()
