@@ -124,14 +124,18 @@ def created_within(orders: DataFrame, as_of, days: int) -> DataFrame:
     return orders.filter(instant("created_at") > lookback_start(as_of_col(as_of), days))
 
 
-def since_local_midnight(orders: DataFrame, as_of, days: int, offset: str = "-07:00") -> DataFrame:
+def since_local_midnight(orders: DataFrame, as_of, days: int, offset_hours: int = -7) -> DataFrame:
     """Orders created at or after local midnight ``days`` before ``as_of``.
 
-    Local time is a fixed UTC offset, as the accounting export uses.
+    Local time is a fixed UTC offset (the store's own, by default UTC-7).  The
+    cut-off is computed on epoch microseconds, so it does not depend on the
+    session time zone.
     """
-    local = F.from_utc_timestamp(as_of_col(as_of), offset)
-    start_local = F.date_trunc("day", local - F.make_dt_interval(F.lit(days)))
-    return orders.filter(instant("created_at") >= F.to_utc_timestamp(start_local, offset))
+    day = 86_400_000_000
+    offset = offset_hours * 3_600_000_000
+    local = F.unix_micros(as_of_col(as_of)) + F.lit(offset) - F.lit(days * day)
+    start = F.floor(local / F.lit(day)) * F.lit(day) - F.lit(offset)
+    return orders.filter(instant("created_at") >= F.timestamp_micros(start.cast("bigint")))
 
 
 def has_tag_prefix(tags: Column, prefixes) -> Column:

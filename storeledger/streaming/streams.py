@@ -183,8 +183,9 @@ def run_invoice_export(
     """Export each order once, at its first qualifying landing.
 
     An order qualifies on a landing made within ``days`` of its creation
-    (the look-back bounds lateness); within a batch the earliest qualifying
-    landing of an order is exported.  The tag change table is the lasting
+    (the look-back bounds lateness) and not on a holiday (UTC date of the
+    landing); within a batch the earliest qualifying landing of an order is
+    exported.  The tag change table is the lasting
     record: orders already in it are skipped, and a batch's tags are written
     only after its export files commit.
     """
@@ -198,11 +199,11 @@ def run_invoice_export(
         qualifying = orders.not_yet_tagged(orders.invoiceable(orders.exclude_tag_prefixes(fresh)))
         picked = first_per_key(qualifying, ["id"], ["landed_at"])
         if holidays is not None:
-            picked = picked.join(
-                holidays.select(F.col("day").alias("_day")),
-                F.to_date(F.col("landed_at")) == F.col("_day"),
-                "left_anti",
-            )
+            session_zone = batch.sparkSession.conf.get("spark.sql.session.timeZone")
+            landed_day = F.to_date(F.to_utc_timestamp(F.col("landed_at"), session_zone))
+            picked = picked.withColumn("_day", landed_day).join(
+                holidays.select("day").withColumnRenamed("day", "_day"), "_day", "left_anti"
+            ).drop("_day")
         done = read_parquet_if_present(batch.sparkSession, tags_dir)
         if done is not None:
             picked = picked.join(done.select(F.col("order_id").alias("id")), "id", "left_anti")
