@@ -54,8 +54,16 @@ def full_name(first: str, last: str):
 
 
 def iso_z(c: str):
-    """``yyyy-MM-dd HH:mm:ss`` text rewritten as ISO with a literal ``Z``."""
-    return F.date_format(F.try_to_timestamp(F.col(c), F.lit("yyyy-MM-dd HH:mm:ss")), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    """``yyyy-MM-dd HH:mm:ss`` text rewritten as ISO with a literal ``Z``.
+
+    The rewrite is textual (after checking the text is a valid date-time), so
+    it does not depend on the session time zone; invalid text gives null.
+    """
+    text = F.col(c)
+    valid = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$") & F.try_to_timestamp(
+        text, F.lit("yyyy-MM-dd HH:mm:ss")
+    ).isNotNull()
+    return F.when(valid, F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("Z")))
 
 
 def migrate_orders(legacy_orders: DataFrame, legacy_addresses: DataFrame) -> DataFrame:
