@@ -5,8 +5,8 @@ example a barcode).  Min-label propagation runs as alternating distributed
 aggregations: each link takes the smallest label of its nodes, then each
 node takes the smallest label of its links.  It stops when no label
 changes; the number of rounds is bounded by the component diameter.  Lineage
-is cut each round with ``checkpoint`` into the cluster's checkpoint folder
-when one is configured.
+is cut each round with ``checkpoint`` into the cluster's checkpoint
+folder when one is configured.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _cut_lineage(df: DataFrame) -> DataFrame:
+def _cut_lineage(df: DataFrame, round_no: int, every: int = 1) -> DataFrame:
+    """Checkpoint every ``every`` rounds when a checkpoint folder is set."""
     sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
+    if round_no % every == every - 1 and sc.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df
 
@@ -27,8 +28,10 @@ def connected_components(
 ) -> DataFrame:
     """Returns (node_col, component) with component = smallest node in its group."""
     pairs = edges.select(node_col, link_col).distinct()
+    # The edge list is read by every round: materialise it once.
+    pairs = _cut_lineage(pairs, 0)
     labels = pairs.select(node_col).distinct().withColumn("component", F.col(node_col))
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         link_labels = (
             pairs.join(labels, node_col)
             .groupBy(link_col)
@@ -39,7 +42,7 @@ def connected_components(
             .groupBy(node_col)
             .agg(F.min("_link_label").alias("component"))
         )
-        fresh = _cut_lineage(fresh)
+        fresh = _cut_lineage(fresh, round_no)
         changed = (
             fresh.alias("n")
             .join(labels.alias("o"), node_col)

@@ -170,7 +170,10 @@ def shared_barcode_groups(catalog: DataFrame) -> DataFrame:
         not_blank("sku")
     )
     edges = by_barcode.unionByName(by_sku).distinct()
-    labels = connected_components(edges, "variant_id", "link")
+    # Only links shared by two or more variants can join a group; variants
+    # whose links are all private stay alone and never enter propagation.
+    shared = edges.groupBy("link").agg(F.count(F.lit(1)).alias("_n")).filter("_n >= 2").select("link")
+    labels = connected_components(edges.join(shared, "link", "left_semi"), "variant_id", "link")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return (
         labels.join(sizes, "component")
