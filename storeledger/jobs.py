@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.functions.params import (
-    as_of_col,
     newest_created_micros,
     newest_landing_micros,
     utc_date_of,
@@ -85,22 +84,13 @@ def order_line_facts(spark, base_dir, as_of=None) -> DataFrame:
 def invoice_export(spark, base_dir, as_of=None, run_date=None, days=None) -> DataFrame:
     """Flagship invoicing export.
 
-    Without arguments it is a backfill as of the newest landing whose
-    look-back spans the whole order history.
+    Without arguments it is a backfill as of the newest landing with no
+    look-back bound (``days=None``), so every eligible order is exported.
     """
     t = _t(spark, base_dir)
     so = t.store_orders
-    if as_of is None or days is None:
-        span = so.select(
-            F.unix_micros(F.max("landed_at")).alias("newest"),
-            F.unix_micros(F.min(F.try_to_timestamp("created_at"))).alias("oldest"),
-        ).first()
-        as_of = int(span["newest"]) if as_of is None else as_of
-        if days is None:
-            as_of_micros = as_of if isinstance(as_of, int) else spark.range(1).select(
-                F.unix_micros(as_of_col(as_of)).alias("m")
-            ).first()["m"]
-            days = int((as_of_micros - int(span["oldest"])) // 86_400_000_000) + 1
+    if as_of is None:
+        as_of = newest_landing_micros(so)
     profile = replace(orders.INVOICE, days=days)
     return orders.invoice_export(
         so, ctl.holiday_dates(t.control_lists), as_of, _run_date(as_of, run_date), profile

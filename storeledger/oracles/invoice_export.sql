@@ -1,8 +1,7 @@
--- Flagship invoicing export as a backfill: as of the newest landing, look-back over the whole history.
+-- Flagship invoicing export as a backfill: as of the newest landing, with no look-back bound.
 WITH params AS (
   SELECT max(landed_at) AS as_of,
-         CAST(timezone('UTC', max(landed_at)) AS DATE) AS run_date,
-         CAST(floor((epoch_us(max(landed_at)) - epoch_us(min(created_at::TIMESTAMPTZ))) / 86400000000) + 1 AS INTEGER) AS days
+         CAST(timezone('UTC', max(landed_at)) AS DATE) AS run_date
   FROM store_orders
 ), cur AS (
   SELECT s.* FROM store_orders s, params p WHERE s.landed_at <= p.as_of
@@ -12,8 +11,7 @@ WITH params AS (
   FROM control_lists WHERE list_name = 'holidays'
 ), picked AS (
   SELECT c.* FROM cur c, params p
-  WHERE c.created_at::TIMESTAMPTZ > p.as_of - to_days(p.days)
-    AND c.financial_status = 'PAID' AND c.fulfillment_status = 'UNFULFILLED'
+  WHERE c.financial_status = 'PAID' AND c.fulfillment_status = 'UNFULFILLED'
     AND NOT coalesce(list_bool_or(list_transform(c.tags, lambda t: starts_with(t, 'reship'))), false)
     AND NOT coalesce(list_contains(c.tags, 'Invoicing'), false)
     AND p.run_date NOT IN (SELECT day FROM holidays WHERE day IS NOT NULL)
