@@ -208,8 +208,10 @@ class ExportProfile:
     with a current quantity above 0 and uses current quantities; otherwise all
     lines with their original quantities.  ``recompute_totals`` derives the
     header amounts from active lines; otherwise header amounts are copied.
-    ``filler`` is what later lines of an order hold in header columns
-    (``0.00`` or blank).
+    ``tax_includes_shipping`` adds shipping tax to Total Tax.  ``zero_filler``
+    makes later lines of an order hold ``0.00`` in header columns (otherwise
+    blank).  ``accounting_layout`` selects the 18-column accounting file and
+    its midnight cut-off.
     """
 
     days: int | None = 6
