@@ -484,14 +484,16 @@ def select_orders(orders: DataFrame, keys: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+def tags_with(tags: Column, tag: str) -> Column:
+    """The tag list with ``tag`` appended once, order kept."""
+    tags = F.coalesce(tags, F.array().cast("array<string>"))
+    return F.when(F.array_contains(tags, tag), tags).otherwise(F.concat(tags, F.array(F.lit(tag))))
+
+
 def tag_changes(orders: DataFrame, tag: str = INVOICE_TAG) -> DataFrame:
     """Add ``tag`` once to each order's tag list, keeping its order."""
-    tags = F.coalesce(F.col("tags"), F.array().cast("array<string>"))
-    after = F.when(F.array_contains(tags, tag), tags).otherwise(
-        F.concat(tags, F.array(F.lit(tag)))
-    )
     return orders.select(
-        F.col("id").alias("order_id"), "name", F.lit(tag).alias("tag"), after.alias("tags_after")
+        F.col("id").alias("order_id"), "name", F.lit(tag).alias("tag"), tags_with(F.col("tags"), tag).alias("tags_after")
     )
 
 

@@ -185,9 +185,9 @@ def run_invoice_export(
     An order qualifies on a landing made within ``days`` of its creation
     (the look-back bounds lateness) and not on a holiday (UTC date of the
     landing); within a batch the earliest qualifying landing of an order is
-    exported.  The tag change table is the lasting
-    record: orders already in it are skipped, and a batch's tags are written
-    only after its export files commit.
+    exported.  The tag change table is the lasting record: orders already in
+    it are skipped (reading only creation days the batch can hold), and a
+    batch's tags are written only after its export files commit.
     """
     tags_dir = os.path.join(out_dir, "tags")
     export_dir = os.path.join(out_dir, "export")
@@ -197,27 +197,45 @@ def run_invoice_export(
             instant("created_at") > F.col("landed_at") - F.make_dt_interval(F.lit(days))
         )
         qualifying = orders.not_yet_tagged(orders.invoiceable(orders.exclude_tag_prefixes(fresh)))
-        picked = first_per_key(qualifying, ["id"], ["landed_at"])
         if holidays is not None:
             session_zone = batch.sparkSession.conf.get("spark.sql.session.timeZone")
             landed_day = F.to_date(F.to_utc_timestamp(F.col("landed_at"), session_zone))
-            picked = picked.withColumn("_day", landed_day).join(
+            qualifying = qualifying.withColumn("_day", landed_day).join(
                 holidays.select("day").withColumnRenamed("day", "_day"), "_day", "left_anti"
             ).drop("_day")
-        done = read_parquet_if_present(batch.sparkSession, tags_dir)
-        if done is not None:
-            picked = picked.join(done.select(F.col("order_id").alias("id")), "id", "left_anti")
+        picked = first_per_key(qualifying, ["id"], ["landed_at"]).withColumn(
+            "created_day", F.substring("created_at", 1, 10)
+        )
         picked = picked.cache()
+        first_day = picked.agg(F.min("created_day").alias("d")).first()["d"]
+        done = read_parquet_if_present(batch.sparkSession, tags_dir)
+        if done is not None and first_day is not None:
+            # Tags are partitioned by the order's creation day, and an order can
+            # only qualify within the look-back, so older partitions are pruned.
+            earlier = done.filter(F.col("created_day") >= F.lit(first_day)).select(
+                F.col("order_id").alias("id")
+            )
+            picked = picked.join(earlier, "id", "left_anti")
         lines = orders.export_lines(picked, orders.INVOICE)
         write_batch(lines, export_dir, batch_id)
-        write_batch(orders.tag_changes(picked), tags_dir, batch_id)
+        tags = picked.select(
+            F.col("id").alias("order_id"),
+            "name",
+            F.lit(orders.INVOICE_TAG).alias("tag"),
+            orders.tags_with(F.col("tags"), orders.INVOICE_TAG).alias("tags_after"),
+            "created_day",
+        )
+        tags.write.mode("overwrite").partitionBy("created_day").parquet(
+            os.path.join(tags_dir, f"batch_id={batch_id}")
+        )
         picked.unpersist()
 
     run_available_now(stream.writeStream.foreachBatch(export), checkpoint)
 
 
 def invoice_tags(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_log(spark, os.path.join(out_dir, "tags")).drop("batch_id")
+    tags = read_log(spark, os.path.join(out_dir, "tags"))
+    return tags.select("order_id", "name", "tag", "tags_after")
 
 
 def invoice_export_rows(spark: SparkSession, out_dir: str) -> DataFrame:
