@@ -111,6 +111,13 @@ def invoice_export_header_totals(spark, base_dir, as_of=None) -> DataFrame:
     return orders.invoice_export(t.store_orders, None, a, None, orders.INVOICE_HEADER_TOTALS)
 
 
+def invoice_export_header_backfill(spark, base_dir, as_of=None) -> DataFrame:
+    """Header-totals export over two weeks with no status or tag filter (a re-send)."""
+    t = _t(spark, base_dir)
+    a = _store_as_of(t, as_of)
+    return orders.invoice_export(t.store_orders, None, a, None, orders.INVOICE_BACKFILL)
+
+
 def invoice_export_named(spark, base_dir, as_of=None) -> DataFrame:
     """Flagship amounts for the orders named in the valid export requests."""
     t = _t(spark, base_dir)
