@@ -135,3 +135,29 @@ def test_compacted_state_equals_log(spark, sf001, scratch_dir):
     compact(spark, f"{scratch_dir}/table", f"{scratch_dir}/snapshot", "id", ["landed_at"])
     snap = spark.read.parquet(f"{scratch_dir}/snapshot").select(*orders.ORDER_HEADER_COLUMNS)
     assert _rows(snap) == _rows(jobs.current_orders(spark, sf001))
+
+
+def test_stock_sync_from_dropped_files(spark, sf001, scratch_dir):
+    drops = os.path.join(scratch_dir, "drops")
+    archive = os.path.join(scratch_dir, "archive")
+    os.makedirs(drops)
+    cat = catalog.variant_dimension(read_table(spark, sf001, "variants"))
+    cl = read_table(spark, sf001, "control_lists")
+    plain = cat.filter("barcode rlike '^[0-9]{12}$'").select("barcode").distinct().orderBy("barcode")
+    known = [r["barcode"] for r in plain.limit(3).collect()]
+    # Invented on-hand files: the second repeats a barcode with a new quantity.
+    with open(os.path.join(drops, "onhand_1.csv"), "w") as f:
+        f.write(f"{known[0]},5\n{known[1]},x\n{known[2]},7\n999999999999,1\n")
+    with open(os.path.join(drops, "onhand_2.csv"), "w") as f:
+        f.write(f" {known[0]} , 9 \n")
+    stream = streams.raw_feed_stream(spark, drops, archive_dir=archive, max_files=1)
+    streams.run_stock_sync(stream, cat, cl, f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
+    got = {r["barcode"]: r["quantity"] for r in streams.stock_settings(spark, f"{scratch_dir}/out").collect()}
+    assert got[known[0]] == 9 and got[known[2]] == 7 and known[1] not in got
+    missing = [r["barcode"] for r in spark.read.parquet(f"{scratch_dir}/out/missing").collect()]
+    assert missing == ["999999999999"]
+    assert spark.read.parquet(f"{scratch_dir}/out/rejects").count() == 1
+    # Consumed files are moved to the archive folder (at least the first,
+    # whose batch has been committed).
+    archived = [f for _, _, files in os.walk(archive) for f in files if f.endswith(".csv")]
+    assert "onhand_1.csv" in archived
