@@ -56,17 +56,18 @@ def attach_single_row(df: DataFrame, single: DataFrame) -> DataFrame:
 
 
 def left_join_nullable_key(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Left join that routes rows with a null key around the shuffle.
+    """Left join that spreads rows with a null key instead of piling them up.
 
     Null keys never match, but a plain left join still sends every such row
-    to the one reducer that owns the null hash; when a large share of rows has
-    no key that reducer becomes the bottleneck.  Null-key rows are instead
-    unioned back with null right-side columns.
+    to the one reducer that owns the null hash; when a large share of rows
+    has no key, that reducer becomes the bottleneck.  Null keys are replaced
+    by distinct values that cannot match (a control character prefix and a
+    row id) so they hash evenly, in the same single pass over ``left``.
     """
-    keyed = left.filter(F.col(left_key).isNotNull()).join(
-        right, F.col(left_key) == right[right_key], "left"
+    spread = F.coalesce(
+        F.col(left_key),
+        F.concat(F.lit("\u0000"), F.monotonically_increasing_id().cast("string")),
     )
-    missing = left.filter(F.col(left_key).isNull())
-    for field in right.schema.fields:
-        missing = missing.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return keyed.unionByName(missing)
+    keyed = left.withColumn("_join_key", spread)
+    joined = keyed.join(right, keyed["_join_key"] == right[right_key], "left")
+    return joined.drop("_join_key")
