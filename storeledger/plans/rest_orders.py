@@ -139,28 +139,57 @@ PICKING_COLUMNS = ["order_number", "sku", "quantity", "order_date"]
 
 
 def paid_order_dump(orders: DataFrame, catalog: DataFrame, as_of, days: int = 7) -> DataFrame:
-    """Each paid, not-downloaded order's line rows, then its header row."""
+    """Each paid, not-downloaded order's line rows, then its header row.
+
+    Both kinds of row come from one pass over the picked orders: each order
+    becomes an array of row structs (its lines, then its header) that is
+    exploded once; only line rows carry a variant id to look up.
+    """
     picked = created_within(orders, as_of, days).filter(F.col("financial_status") == "paid")
     picked = not_tagged_text(picked, DOWNLOADED_TAG)
-    lines = picked.select(
-        F.col("id").alias("order_id"), F.posexplode("line_items").alias("line_pos", "li")
-    ).select(
-        "order_id",
-        F.col("line_pos").cast("int").alias("line_pos"),
-        F.col("li.variant_id").alias("variant_id"),
-        F.col("li.sku").alias("sku"),
-        F.col("li.quantity").alias("quantity"),
-        F.col("li.unit_price").alias("unit_price"),
+    none = F.lit(None).cast("string")
+
+    def line_row(li, i):
+        return F.struct(
+            none.alias("name"),
+            F.lit("line").alias("row_kind"),
+            none.alias("financial_status"),
+            none.alias("fulfillment_status"),
+            none.alias("created_at"),
+            none.alias("tags_text"),
+            i.cast("int").alias("line_pos"),
+            li["variant_id"].alias("variant_id"),
+            li["sku"].alias("sku"),
+            li["quantity"].alias("quantity"),
+            li["unit_price"].alias("unit_price"),
+        )
+
+    header = F.struct(
+        F.col("name").alias("name"),
+        F.lit("order").alias("row_kind"),
+        F.col("financial_status").alias("financial_status"),
+        F.col("fulfillment_status").alias("fulfillment_status"),
+        F.col("created_at").alias("created_at"),
+        F.col("tags_text").alias("tags_text"),
+        F.lit(None).cast("int").alias("line_pos"),
+        none.alias("variant_id"),
+        none.alias("sku"),
+        F.lit(None).cast("int").alias("quantity"),
+        F.lit(None).cast("decimal(18,2)").alias("unit_price"),
+    )
+    rows = picked.select(
+        F.col("id").alias("order_id"),
+        F.inline(F.concat(F.transform("line_items", line_row), F.array(header))),
     )
     found = catalog_barcodes_by_bare_id(catalog)
-    lines = left_join_nullable_key(lines, found, "variant_id", "_vid").select(
+    return left_join_nullable_key(rows, found, "variant_id", "_vid").select(
         "order_id",
-        F.lit(None).cast("string").alias("name"),
-        F.lit("line").alias("row_kind"),
-        F.lit(None).cast("string").alias("financial_status"),
-        F.lit(None).cast("string").alias("fulfillment_status"),
-        F.lit(None).cast("string").alias("created_at"),
-        F.lit(None).cast("string").alias("tags_text"),
+        "name",
+        "row_kind",
+        "financial_status",
+        "fulfillment_status",
+        "created_at",
+        "tags_text",
         "line_pos",
         "variant_id",
         F.col("_v.barcode").alias("barcode"),
@@ -168,16 +197,6 @@ def paid_order_dump(orders: DataFrame, catalog: DataFrame, as_of, days: int = 7)
         "quantity",
         "unit_price",
     )
-    headers = picked.select(
-        F.col("id").alias("order_id"),
-        "name",
-        F.lit("order").alias("row_kind"),
-        "financial_status",
-        "fulfillment_status",
-        "created_at",
-        "tags_text",
-    )
-    return lines.unionByName(headers, allowMissingColumns=True)
 
 
 def accounting_export_rest(orders: DataFrame, catalog: DataFrame, as_of, days: int = 3) -> DataFrame:
