@@ -32,6 +32,7 @@ from storeledger.functions.columns import (
     written_date,
     zero_money,
 )
+from storeledger.operators.ordering import left_join_nullable_key
 from storeledger.plans.payouts import ledger, payout_txns
 
 MANUAL_REFUND = "Manual Refund"
@@ -85,22 +86,29 @@ def _last_success(txns: Column, kind: str) -> Column:
     return F.try_element_at(hits, F.lit(-1))["amount"]
 
 
-def explain_refunds(refund_txns: DataFrame, refund_docs: DataFrame) -> DataFrame:
+def explain_refunds(refund_txns: DataFrame, refund_docs: DataFrame, keep_all: bool = False) -> DataFrame:
     """Attach each REFUND row's tier decision and the refunds it points to.
 
     Input: ledger REFUND rows (any extra ordering columns are kept).  Rows
-    whose order has no document are dropped (inner join).  Adds ``A``,
+    whose order has no document are dropped (inner join), or kept with
+    ``_has_doc`` null when ``keep_all`` (rows without an order name are
+    spread rather than sent to one reducer).  Adds ``A``,
     ``return_hit`` (struct of refund and the return's shipping fees),
     ``direct_hits`` (matching direct refunds in order), ``manual_hits``,
     ``direct_real`` and ``tier`` (return, direct, auth or null).
     """
     docs = refund_docs.select(
-        "order_name",
+        F.col("order_name").alias("_doc_order_name"),
         F.col("returns").alias("_returns"),
         F.col("refunds").alias("_refunds"),
         F.col("transactions").alias("_doc_txns"),
+        F.lit(True).alias("_has_doc"),
     )
-    c = refund_txns.join(docs, "order_name").withColumn("A", F.abs("amount").cast(MONEY))
+    if keep_all:
+        c = left_join_nullable_key(refund_txns, docs, "order_name", "_doc_order_name")
+    else:
+        c = refund_txns.join(docs, F.col("order_name") == F.col("_doc_order_name"))
+    c = c.drop("_doc_order_name").withColumn("A", F.abs("amount").cast(MONEY))
     a = F.col("A")
     return_refunds = F.flatten(
         F.transform(
@@ -285,18 +293,16 @@ def refund_details(
 def unmatched_refunds(balance_txns: DataFrame, refund_docs: DataFrame) -> DataFrame:
     """REFUND transactions no tier explains, with the reason.
 
-    Every REFUND row counts, whatever its payout (assigned or not).
+    Every REFUND row counts, whatever its payout (assigned or not).  One left
+    join to the documents decides both the tier and the reason.
     """
-    refunds = refund_transactions(balance_txns)
-    explained = explain_refunds(refunds, refund_docs).filter(F.col("tier").isNotNull())
-    names = refund_docs.select("order_name").distinct().withColumn("_has_doc", F.lit(True))
-    out = refunds.join(explained.select("id"), "id", "left_anti").join(names, "order_name", "left")
+    explained = explain_refunds(refund_transactions(balance_txns), refund_docs, keep_all=True)
     reason = (
         F.when(F.col("order_name").isNull(), "no_order")
         .when(F.col("_has_doc").isNull(), "no_document")
         .otherwise("no_match")
     )
-    return out.select(
+    return explained.filter(F.col("tier").isNull()).select(
         after_last_slash("id").alias("transaction_id"),
         "order_name",
         "payout_id",
