@@ -168,3 +168,56 @@ def test_refund_doc_pages_round_trip(spark, sf0001, scratch_dir):
     back = pages.read_refund_doc_pages(spark, os.path.join(scratch_dir, "docs"))
     assert back.schema.simpleString() == docs.schema.simpleString()
     assert sorted(map(repr, back.collect())) == sorted(map(repr, docs.collect()))
+
+
+def test_variant_and_payout_pages(spark, sf0001, scratch_dir):
+    variants = read_table(spark, sf0001, "variants").distinct()
+    products = variants.groupBy("product_id").agg(
+        F.collect_list(
+            F.struct(
+                F.struct(
+                    F.col("variant_id").alias("id"),
+                    F.col("sku").alias("sku"),
+                    F.col("barcode").alias("barcode"),
+                    F.col("inventory_quantity").alias("inventoryQuantity"),
+                    F.col("available_for_sale").alias("availableForSale"),
+                    F.struct(F.col("inventory_item_id").alias("id")).alias("inventoryItem"),
+                ).alias("node")
+            )
+        ).alias("edges")
+    )
+    node = F.struct(F.col("product_id").alias("id"), F.struct(F.col("edges")).alias("variants"))
+    page = F.struct(F.struct(F.array(F.struct(node.alias("node"))).alias("edges")).alias("products"))
+    products.select(F.to_json(F.struct(page.alias("data")))).write.text(os.path.join(scratch_dir, "products"))
+    back = pages.read_variant_pages(spark, os.path.join(scratch_dir, "products"))
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, variants.select(*back.columns).collect()))
+
+    payouts = read_table(spark, sf0001, "payouts")
+
+    def money(c):
+        return F.struct(F.col(c).cast("string").alias("amount"), F.col("currency").alias("currencyCode"))
+
+    pnode = F.struct(
+        F.col("id").alias("id"),
+        F.col("issued_at").alias("issuedAt"),
+        F.col("status").alias("status"),
+        money("net").alias("net"),
+        money("gross").alias("gross"),
+        F.struct(
+            *[
+                F.when(F.col(c).isNotNull(), money(c)).alias(k)
+                for c, k in [
+                    ("charges_gross", "chargesGross"),
+                    ("charges_fee", "chargesFee"),
+                    ("refunds_fee_gross", "refundsFeeGross"),
+                    ("adjustments_gross", "adjustmentsGross"),
+                    ("reserved_funds_gross", "reservedFundsGross"),
+                    ("retried_payouts_gross", "retriedPayoutsGross"),
+                ]
+            ]
+        ).alias("summary"),
+    )
+    ppage = F.struct(F.struct(F.struct(F.array(F.struct(pnode.alias("node"))).alias("edges")).alias("payouts")).alias("shopifyPaymentsAccount"))
+    payouts.select(F.to_json(F.struct(ppage.alias("data")))).write.text(os.path.join(scratch_dir, "payouts"))
+    pback = pages.read_payout_pages(spark, os.path.join(scratch_dir, "payouts"))
+    assert sorted(map(repr, pback.collect())) == sorted(map(repr, payouts.select(*pback.columns).collect()))
