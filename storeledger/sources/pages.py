@@ -143,7 +143,8 @@ REST_ORDER_PAGE = """orders ARRAY<STRUCT<
   line_items: ARRAY<STRUCT<variant_id: BIGINT, sku: STRING, quantity: INT, current_quantity: INT,
     price: STRING, tax_lines: ARRAY<STRUCT<title: STRING, rate: STRING, price: STRING>>,
     discount_allocations: ARRAY<STRUCT<amount: STRING>>, duties: ARRAY<STRUCT<price: STRING>>>>,
-  transactions: ARRAY<STRUCT<kind: STRING, status: STRING, amount: STRING>>
+  transactions: ARRAY<STRUCT<kind: STRING, status: STRING, amount: STRING,
+    fees: ARRAY<STRUCT<amount: STRING>>>>
 >>"""
 
 
@@ -198,7 +199,7 @@ def read_rest_order_pages(spark: SparkSession, path: str, multi_line: bool = Fal
                 t["kind"].alias("kind"),
                 t["status"].alias("status"),
                 _m(t["amount"]).alias("amount"),
-                F.array().cast("array<decimal(18,2)>").alias("fees"),
+                _amounts(t["fees"], lambda f: f["amount"]).alias("fees"),
             ),
         ).alias("transactions"),
         F.col("_landed_at").alias("landed_at"),

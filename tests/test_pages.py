@@ -221,3 +221,54 @@ def test_variant_and_payout_pages(spark, sf0001, scratch_dir):
     payouts.select(F.to_json(F.struct(ppage.alias("data")))).write.text(os.path.join(scratch_dir, "payouts"))
     pback = pages.read_payout_pages(spark, os.path.join(scratch_dir, "payouts"))
     assert sorted(map(repr, pback.collect())) == sorted(map(repr, payouts.select(*pback.columns).collect()))
+
+
+def test_rest_order_pages_round_trip(spark, sf0001, scratch_dir):
+    orders = read_table(spark, sf0001, "rest_orders").dropDuplicates(["id", "landed_at"])
+    order = F.struct(
+        F.col("id").cast("bigint").alias("id"),
+        F.col("order_number").alias("order_number"),
+        F.col("name").alias("name"),
+        F.col("tags_text").alias("tags"),
+        F.col("created_at").alias("created_at"),
+        F.col("cancelled_at").alias("cancelled_at"),
+        F.col("financial_status").alias("financial_status"),
+        F.col("fulfillment_status").alias("fulfillment_status"),
+        F.col("currency").alias("currency"),
+        *[F.col(c).cast("string").alias(c) for c in ("subtotal_price", "total_discounts", "total_tax", "total_shipping_price")],
+        F.transform(
+            "shipping_lines",
+            lambda s: F.struct(
+                s["price"].cast("string").alias("price"),
+                F.transform(s["discounts"], lambda d: F.struct(d.cast("string").alias("amount"))).alias("discount_allocations"),
+                F.transform(s["taxes"], lambda t: F.struct(t.cast("string").alias("price"))).alias("tax_lines"),
+            ),
+        ).alias("shipping_lines"),
+        F.transform(
+            "line_items",
+            lambda li: F.struct(
+                li["variant_id"].cast("bigint").alias("variant_id"),
+                li["sku"].alias("sku"),
+                li["quantity"].alias("quantity"),
+                li["current_quantity"].alias("current_quantity"),
+                li["unit_price"].cast("string").alias("price"),
+                F.transform(li["tax_lines"], lambda t: F.struct(t["title"].alias("title"), t["rate"].cast("string").alias("rate"), t["price"].cast("string").alias("price"))).alias("tax_lines"),
+                F.transform(li["discounts"], lambda d: F.struct(d.cast("string").alias("amount"))).alias("discount_allocations"),
+                F.transform(li["duties"], lambda d: F.struct(d.cast("string").alias("price"))).alias("duties"),
+            ),
+        ).alias("line_items"),
+        F.transform(
+            "transactions",
+            lambda t: F.struct(
+                t["kind"].alias("kind"),
+                t["status"].alias("status"),
+                t["amount"].cast("string").alias("amount"),
+                F.transform(t["fees"], lambda f: F.struct(f.cast("string").alias("amount"))).alias("fees"),
+            ),
+        ).alias("transactions"),
+    )
+    orders.select(F.to_json(F.struct(F.array(order).alias("orders")))).write.text(os.path.join(scratch_dir, "rest"))
+    back = pages.read_rest_order_pages(spark, os.path.join(scratch_dir, "rest")).drop("landed_at")
+    want = orders.drop("landed_at")
+    assert back.schema.simpleString() == want.schema.simpleString()
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, want.collect()))
