@@ -65,6 +65,28 @@ def current_orders_full(store_orders: DataFrame, as_of=None) -> DataFrame:
     return latest_version(store_orders, "id", "landed_at", cutoff)
 
 
+# Header columns the order filters look at; the rest of a row (nested lists)
+# is only needed for the orders a filter keeps.
+FILTER_COLUMNS = ["name", "tags", "created_at", "financial_status", "fulfillment_status"]
+
+
+def current_orders_where(store_orders: DataFrame, as_of, keep) -> DataFrame:
+    """Current versions of the orders that ``keep`` selects, all columns.
+
+    The latest version is found on the narrow filter columns only; full rows
+    (with their nested lists) are then fetched for the kept (id, landing)
+    pairs with a semi join, which the planner broadcasts when the kept set is
+    small, so the wide rows of all other orders are never shuffled.
+    """
+    cutoff = None if as_of is None else as_of_col(as_of)
+    landed = store_orders if cutoff is None else store_orders.filter(F.col("landed_at") <= cutoff)
+    narrow = latest_version(landed.select("id", "landed_at", *FILTER_COLUMNS), "id", "landed_at")
+    wanted = keep(narrow).select("id", "landed_at")
+    rows = landed.join(wanted, ["id", "landed_at"], "left_semi")
+    # Rows equal in id and landing are identical copies: keep one.
+    return latest_version(rows, "id", "landed_at")
+
+
 def current_orders(store_orders: DataFrame, as_of=None) -> DataFrame:
     """Header columns of the current version of each order."""
     return current_orders_full(store_orders, as_of).select(*ORDER_HEADER_COLUMNS)
@@ -444,23 +466,23 @@ def invoice_export(
     profile: ExportProfile = INVOICE,
 ) -> DataFrame:
     """Flagship invoicing export over the current orders as of ``as_of``."""
-    current = current_orders_full(store_orders, as_of)
-    picked = select_for_export(current, profile, as_of, holidays, run_date)
+    picked = current_orders_where(
+        store_orders, as_of, lambda cur: select_for_export(cur, profile, as_of, holidays, run_date)
+    )
     return export_lines(picked, profile)
 
 
 def invoice_export_named(store_orders: DataFrame, names: DataFrame, as_of) -> DataFrame:
     """Flagship amounts for orders chosen by name, with no other filter."""
-    current = current_orders_full(store_orders, as_of)
-    picked = select_orders(current, names)
+    picked = current_orders_where(store_orders, as_of, lambda cur: select_orders(cur, names))
     return export_lines(picked, INVOICE_NAMED)
 
 
 def accounting_export(store_orders: DataFrame, as_of, days: int = 1) -> DataFrame:
     """Accounting export of all statuses since local midnight ``days`` ago."""
-    current = current_orders_full(store_orders, as_of)
     profile = replace(ACCOUNTING, days=days)
-    return export_lines(select_for_export(current, profile, as_of), profile)
+    picked = current_orders_where(store_orders, as_of, lambda cur: select_for_export(cur, profile, as_of))
+    return export_lines(picked, profile)
 
 
 def select_orders(orders: DataFrame, keys: DataFrame) -> DataFrame:
@@ -504,8 +526,10 @@ def invoice_tag_changes(
 
     Orders without active lines are picked too: their tag marks them done.
     """
-    current = current_orders_full(store_orders, as_of)
-    return tag_changes(invoice_eligible(current, holidays, as_of, run_date, days))
+    picked = current_orders_where(
+        store_orders, as_of, lambda cur: invoice_eligible(cur, holidays, as_of, run_date, days)
+    )
+    return tag_changes(picked)
 
 
 # --------------------------------------------------------------------------
@@ -654,4 +678,4 @@ def flatten_record(df: DataFrame, sep: str = ".") -> DataFrame:
 
 def order_record_flatten(store_orders: DataFrame, keys: DataFrame, as_of=None) -> DataFrame:
     """Chosen current orders, each flattened to one row of dotted columns."""
-    return flatten_record(select_orders(current_orders_full(store_orders, as_of), keys))
+    return flatten_record(current_orders_where(store_orders, as_of, lambda cur: select_orders(cur, keys)))
