@@ -202,7 +202,9 @@ def picking_export(spark, base_dir, as_of=None, days=2) -> DataFrame:
     """Warehouse picking list of recent paid, unfulfilled REST orders not yet picked."""
     t = _t(spark, base_dir)
     a = _rest_as_of(t, as_of)
-    cur = rest_orders.current_rest_orders(t.rest_orders, a)
+    cur = rest_orders.current_rest_orders_where(
+        t.rest_orders, a, lambda c: rest_orders.picking_orders(c, a, days)
+    )
     return rest_orders.picking_export(cur, _catalog(t), a, days).drop("line_pos")
 
 
@@ -210,7 +212,9 @@ def paid_order_dump(spark, base_dir, as_of=None, days=7) -> DataFrame:
     """Raw dump of last week's paid, not-downloaded REST orders: line rows and header rows."""
     t = _t(spark, base_dir)
     a = _rest_as_of(t, as_of)
-    cur = rest_orders.current_rest_orders(t.rest_orders, a)
+    cur = rest_orders.current_rest_orders_where(
+        t.rest_orders, a, lambda c: rest_orders.paid_dump_orders(c, a, days)
+    )
     return rest_orders.paid_order_dump(cur, _catalog(t), a, days)
 
 
@@ -218,7 +222,9 @@ def accounting_export_rest(spark, base_dir, as_of=None, days=3) -> DataFrame:
     """REST accounting export with VAT amount and rate."""
     t = _t(spark, base_dir)
     a = _rest_as_of(t, as_of)
-    cur = rest_orders.current_rest_orders(t.rest_orders, a)
+    cur = rest_orders.current_rest_orders_where(
+        t.rest_orders, a, lambda c: rest_orders.accounting_orders(c, a, days)
+    )
     return rest_orders.accounting_export_rest(cur, _catalog(t), a, days)
 
 

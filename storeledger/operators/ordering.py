@@ -71,3 +71,21 @@ def left_join_nullable_key(left: DataFrame, right: DataFrame, left_key: str, rig
     keyed = left.withColumn("_join_key", spread)
     joined = keyed.join(right, keyed["_join_key"] == right[right_key], "left")
     return joined.drop("_join_key")
+
+
+def latest_version_where(
+    df: DataFrame, key: str, version_col: str, narrow_cols, keep, cutoff=None
+) -> DataFrame:
+    """Current versions of the entities ``keep`` selects, with all columns.
+
+    The latest version per key is found on ``narrow_cols`` only; full rows are
+    then fetched for the kept (key, version) pairs with a semi join, which the
+    planner broadcasts when the kept set is small, so wide rows of entities
+    that are not kept are never shuffled.  Rows equal in key and version must
+    be identical copies.
+    """
+    landed = df if cutoff is None else df.filter(F.col(version_col) <= cutoff)
+    narrow = latest_version(landed.select(key, version_col, *narrow_cols), key, version_col)
+    wanted = keep(narrow).select(key, version_col)
+    rows = landed.join(wanted, [key, version_col], "left_semi")
+    return latest_version(rows, key, version_col)

@@ -27,7 +27,7 @@ from storeledger.functions.columns import (
     zero_money,
 )
 from storeledger.functions.params import as_of_col, lookback_start
-from storeledger.operators.ordering import latest_version
+from storeledger.operators.ordering import latest_version, latest_version_where
 
 # Columns of an order header as landed, in landing order.
 ORDER_HEADER_COLUMNS = [
@@ -73,18 +73,11 @@ FILTER_COLUMNS = ["name", "tags", "created_at", "financial_status", "fulfillment
 def current_orders_where(store_orders: DataFrame, as_of, keep) -> DataFrame:
     """Current versions of the orders that ``keep`` selects, all columns.
 
-    The latest version is found on the narrow filter columns only; full rows
-    (with their nested lists) are then fetched for the kept (id, landing)
-    pairs with a semi join, which the planner broadcasts when the kept set is
-    small, so the wide rows of all other orders are never shuffled.
+    ``keep`` sees only the narrow filter columns; full rows (with their nested
+    lists) are fetched for the kept orders alone.
     """
     cutoff = None if as_of is None else as_of_col(as_of)
-    landed = store_orders if cutoff is None else store_orders.filter(F.col("landed_at") <= cutoff)
-    narrow = latest_version(landed.select("id", "landed_at", *FILTER_COLUMNS), "id", "landed_at")
-    wanted = keep(narrow).select("id", "landed_at")
-    rows = landed.join(wanted, ["id", "landed_at"], "left_semi")
-    # Rows equal in id and landing are identical copies: keep one.
-    return latest_version(rows, "id", "landed_at")
+    return latest_version_where(store_orders, "id", "landed_at", FILTER_COLUMNS, keep, cutoff)
 
 
 def current_orders(store_orders: DataFrame, as_of=None) -> DataFrame:

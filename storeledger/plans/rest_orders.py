@@ -20,7 +20,7 @@ from storeledger.functions.columns import (
     written_date,
 )
 from storeledger.functions.params import as_of_col, lookback_start
-from storeledger.operators.ordering import latest_version, left_join_nullable_key
+from storeledger.operators.ordering import latest_version, latest_version_where, left_join_nullable_key
 from storeledger.plans.catalog import CATALOG_ORDER
 
 ORDER_GID_PREFIX = "gid://store/Order/"
@@ -31,10 +31,29 @@ UNAVAILABLE = "Unavailable"
 
 
 def current_rest_orders(rest_orders: DataFrame, as_of=None) -> DataFrame:
+    """Latest landed version of each REST order at or before ``as_of``."""
     cutoff = None if as_of is None else as_of_col(as_of)
     return latest_version(rest_orders, "id", "landed_at", cutoff)
 
 
+# Header columns the REST filters look at.
+REST_FILTER_COLUMNS = [
+    "order_number",
+    "name",
+    "tags_text",
+    "created_at",
+    "cancelled_at",
+    "financial_status",
+    "fulfillment_status",
+]
+
+
+def current_rest_orders_where(rest_orders: DataFrame, as_of, keep) -> DataFrame:
+    """Current versions of the REST orders ``keep`` selects (decided on header columns)."""
+    cutoff = None if as_of is None else as_of_col(as_of)
+    return latest_version_where(rest_orders, "id", "landed_at", REST_FILTER_COLUMNS, keep, cutoff)
+
+
 def split_tags(tags_text):
     pieces = F.transform(F.split(F.coalesce(tags_text, F.lit("")), ",", -1), lambda p: strip_ws(p))
     return F.filter(pieces, lambda p: p != "")
@@ -111,9 +130,25 @@ def not_tagged_text(orders: DataFrame, tag: str) -> DataFrame:
     return orders.filter(~F.coalesce(F.col("tags_text"), F.lit("")).contains(tag))
 
 
+def picking_orders(orders: DataFrame, as_of, days: int = 2) -> DataFrame:
+    """Orders the picking list takes (works on header columns)."""
+    return not_tagged_text(rest_eligible(created_within(orders, as_of, days), "picking"), PICKING_TAG)
+
+
+def paid_dump_orders(orders: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """Orders the raw dump takes (works on header columns)."""
+    picked = created_within(orders, as_of, days).filter(F.col("financial_status") == "paid")
+    return not_tagged_text(picked, DOWNLOADED_TAG)
+
+
+def accounting_orders(orders: DataFrame, as_of, days: int = 3) -> DataFrame:
+    """Orders the REST accounting export takes (works on header columns)."""
+    return not_tagged_text(rest_eligible(created_within(orders, as_of, days), "accounting"), ACCOUNTING_TAG)
+
+
 def picking_export(orders: DataFrame, catalog: DataFrame, as_of, days: int = 2) -> DataFrame:
     """Picking list rows: order number, barcode, quantity, order date."""
-    picked = not_tagged_text(rest_eligible(created_within(orders, as_of, days), "picking"), PICKING_TAG)
+    picked = picking_orders(orders, as_of, days)
     lines = picked.select(
         "order_number",
         "created_at",
@@ -145,8 +180,7 @@ def paid_order_dump(orders: DataFrame, catalog: DataFrame, as_of, days: int = 7)
     becomes an array of row structs (its lines, then its header) that is
     exploded once; only line rows carry a variant id to look up.
     """
-    picked = created_within(orders, as_of, days).filter(F.col("financial_status") == "paid")
-    picked = not_tagged_text(picked, DOWNLOADED_TAG)
+    picked = paid_dump_orders(orders, as_of, days)
     none = F.lit(None).cast("string")
 
     def line_row(li, i):
@@ -205,9 +239,7 @@ def accounting_export_rest(orders: DataFrame, catalog: DataFrame, as_of, days: i
     VAT sums a line's tax lines titled ``vat`` in any case and its rate is the
     last such line's; the header columns show the first line's VAT.
     """
-    picked = not_tagged_text(
-        rest_eligible(created_within(orders, as_of, days), "accounting"), ACCOUNTING_TAG
-    )
+    picked = accounting_orders(orders, as_of, days)
     ship_charged = sum_money_array(F.col("shipping_lines"), lambda s: s["price"])
     ship_tax = sum_money_array(
         F.flatten(F.transform(F.col("shipping_lines"), lambda s: F.coalesce(s["taxes"], F.array())))
