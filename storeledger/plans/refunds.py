@@ -329,12 +329,16 @@ def refund_rate_by_barcode(orders: DataFrame, refund_docs: DataFrame) -> DataFra
     )
     direct_refunds = refund_docs.select(F.explode(F.coalesce("refunds", F.array())).alias("r"))
     refunds = return_refunds.unionByName(direct_refunds)
-    # Each refund id counts once, even if it appears under a return and directly.
-    one_each = refunds.groupBy(F.col("r.id").alias("rid")).agg(F.first("r.lines").alias("lines"))
+    # Each refund id counts once even when it appears under a return and
+    # directly: its lines are deduplicated on (refund id, line position).
+    refund_lines = refunds.select(
+        F.col("r.id").alias("rid"), F.posexplode(F.coalesce("r.lines", F.array())).alias("pos", "l")
+    ).select(
+        "rid", "pos", strip_ws("l.variant.barcode").alias("barcode"), F.col("l.quantity").alias("q")
+    )
     refunded = (
-        one_each.select(F.explode(F.coalesce("lines", F.array())).alias("l"))
-        .select(strip_ws("l.variant.barcode").alias("barcode"), F.col("l.quantity").alias("q"))
-        .filter(F.col("barcode").isNotNull() & (F.col("barcode") != ""))
+        refund_lines.filter(F.col("barcode").isNotNull() & (F.col("barcode") != ""))
+        .distinct()
         .groupBy("barcode")
         .agg(F.sum("q").cast("bigint").alias("units_refunded"))
     )
