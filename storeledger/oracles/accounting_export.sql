@@ -1,7 +1,7 @@
 -- Accounting export: all statuses since local (UTC-7) midnight a day before the newest order.
 WITH params AS (SELECT max(created_at::TIMESTAMPTZ) AS as_of FROM store_orders),
 bounds AS (
-  SELECT as_of, CAST(date_trunc('day', timezone('UTC', as_of) - INTERVAL 7 HOUR - INTERVAL 1 DAY) + INTERVAL 7 HOUR AS TIMESTAMPTZ) AS start_at
+  SELECT as_of, timezone('UTC', date_trunc('day', timezone('UTC', as_of) - INTERVAL 7 HOUR - INTERVAL 1 DAY) + INTERVAL 7 HOUR) AS start_at
   FROM params
 ), cur AS (
   SELECT s.* FROM store_orders s, params p WHERE s.landed_at <= p.as_of
