@@ -86,6 +86,12 @@ def test_invoice_stream_exports_each_order_once(spark, sf001, scratch_dir):
     tags = streams.invoice_tags(spark, f"{scratch_dir}/out")
     n = tags.count()
     assert n > 0 and tags.select("order_id").distinct().count() == n
+    # Whatever the arrival order, the exported orders are those with any
+    # qualifying landing, as stated for a single batch.
+    from tests.oracle_compare import duckdb_rows
+
+    _, expected = duckdb_rows(sf001, oracle_queries()["stream_invoice_export"])
+    assert {r["order_id"] for r in tags.collect()} == {r[0] for r in expected}
     exported = streams.invoice_export_rows(spark, f"{scratch_dir}/out")
     assert exported.select("order_id").distinct().join(tags.select("order_id"), "order_id", "left_anti").count() == 0
     # New copies of already exported orders arrive: nothing is exported again.
