@@ -15,6 +15,7 @@ derived from the data itself, so a job can be pointed at any folder:
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,11 +55,15 @@ def _rest_as_of(t: LandedTables, as_of):
 
 
 def _run_date(as_of, run_date):
+    """The given run date, else the UTC date of ``as_of``."""
     if run_date is not None:
         return run_date
     if isinstance(as_of, int):
         return utc_date_of(as_of)
-    return str(as_of)[:10]
+    when = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
+    if when.tzinfo is None:
+        when = when.replace(tzinfo=dt.timezone.utc)
+    return when.astimezone(dt.timezone.utc).date().isoformat()
 
 
 def _drop(t: LandedTables, drop):

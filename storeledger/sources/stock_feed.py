@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.functions.columns import strip_ws
+from storeledger.functions.params import as_of_col
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_QUANTITY = "bad_quantity"
@@ -85,9 +86,9 @@ def newest_drop_time(feed: DataFrame):
     return int(row["m"])
 
 
-def drop_lines(feed: DataFrame, drop_micros: int) -> DataFrame:
-    """Lines of the files of one drop."""
-    return feed.filter(F.col("file_time") == F.timestamp_micros(F.lit(drop_micros)))
+def drop_lines(feed: DataFrame, drop) -> DataFrame:
+    """Lines of the files of one drop (a file time: epoch microseconds, text or datetime)."""
+    return feed.filter(F.col("file_time") == as_of_col(drop))
 
 
 def latest_snapshot(feed: DataFrame) -> DataFrame:
