@@ -19,6 +19,7 @@ from storeledger.plans import costing, inventory, orders
 from storeledger.sinks.files import (
     append_new_rows,
     write_export_csv,
+    write_keyed_table,
     write_quarantine,
     write_sheet,
 )
@@ -152,3 +153,26 @@ def barcode_index_run(catalog: DataFrame, index_path: str) -> DataFrame:
         version = int(newest) + 1
     merged.write.mode("overwrite").parquet(os.path.join(index_path, f"version={version}"))
     return session.read.parquet(os.path.join(index_path, f"version={version}"))
+
+
+def order_reports_run(store_orders: DataFrame, as_of, out_path: str, k: int = 20) -> dict[str, DataFrame]:
+    """Current order state written once, then every order report read from it.
+
+    The latest-version shuffle runs a single time: the current orders are
+    written as a table keyed by id (nested lists included) and the line
+    facts, total checks, unresolved-barcode counts, top sellers and value
+    quantiles are all computed from that table.
+    """
+    state_path = os.path.join(out_path, "current_orders")
+    write_keyed_table(orders.current_orders_full(store_orders, as_of), state_path, "id")
+    current = store_orders.sparkSession.read.parquet(state_path)
+    reports = {
+        "order_line_facts": orders.order_line_facts(current),
+        "order_total_mismatches": orders.order_total_mismatches(current),
+        "unresolved_line_barcodes": orders.unresolved_line_barcodes(current),
+        "top_selling_barcodes": orders.top_selling_barcodes(current, k),
+        "order_value_quantiles": orders.order_value_quantiles(current),
+    }
+    for name, df in reports.items():
+        df.write.mode("overwrite").parquet(os.path.join(out_path, name))
+    return {"current_orders": current, **reports}

@@ -142,3 +142,13 @@ def test_latest_feed_files_by_modification_time(spark, scratch_dir):
 
     with pytest.raises(Exception):
         latest_feed_files(spark, empty).collect()
+
+
+def test_order_reports_run_matches_jobs(spark, sf001, scratch_dir):
+    so = read_table(spark, sf001, "store_orders")
+    as_of = so.agg(F.max("landed_at")).first()[0]
+    out = runs.order_reports_run(so, as_of, scratch_dir)
+    for name in ("order_line_facts", "order_total_mismatches", "unresolved_line_barcodes", "top_selling_barcodes"):
+        written = spark.read.parquet(os.path.join(scratch_dir, name))
+        assert sorted(map(repr, written.collect())) == sorted(map(repr, getattr(jobs, name)(spark, sf001).collect())), name
+    assert out["current_orders"].count() == jobs.current_orders(spark, sf001).count()
