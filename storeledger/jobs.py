@@ -595,7 +595,7 @@ def payout_reconciliation_report(spark, base_dir, start=None, end=None, out_path
 
     t = _t(spark, base_dir)
     sheets = report.payout_reconciliation_report(
-        t.payouts, t.balance_txns, t.refund_docs, t.erp_receivables, start, end
+        t.payouts, t.balance_txns, t.refund_docs, t.erp_receivables, start, end, stage_path=out_path
     )
     if out_path is not None:
         report.write_payout_report(sheets, out_path)

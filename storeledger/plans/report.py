@@ -26,8 +26,19 @@ def payout_reconciliation_report(
     erp_receivables: DataFrame,
     start=None,
     end=None,
+    stage_path: str | None = None,
 ) -> dict[str, DataFrame]:
+    """Every sheet of one run as a DataFrame.
+
+    With ``stage_path`` the deduplicated ledger is written there once
+    (partitioned by payout) and all sheets read it, instead of each sheet
+    deduplicating the ledger again.
+    """
     chosen = pay.payouts_between(payouts, start, end)
+    if stage_path is not None:
+        staged = os.path.join(stage_path, "ledger")
+        pay.ledger(balance_txns).repartition("payout_id").write.mode("overwrite").parquet(staged)
+        balance_txns = balance_txns.sparkSession.read.parquet(staged)
     refund_rows = refunds.refund_details(chosen, balance_txns, refund_docs, keep_order_keys=True)
     return {
         "overview": pay.payout_overview(chosen),

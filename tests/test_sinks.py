@@ -91,3 +91,11 @@ def test_report_dates_are_month_first(spark, sf001, scratch_dir):
     report.write_payout_report({"overview": sheets["overview"]}, scratch_dir)
     dates = [r[0] for r in spark.read.option("header", "true").csv(os.path.join(scratch_dir, "overview")).select("Payout Date").collect()]
     assert dates and all(len(d) == 10 and d[2] == "/" and d[5] == "/" for d in dates)
+
+
+def test_staged_report_matches_unstaged(spark, sf001, scratch_dir):
+    t = {n: read_table(spark, sf001, n) for n in ("payouts", "balance_txns", "refund_docs", "erp_receivables")}
+    args = (t["payouts"], t["balance_txns"], t["refund_docs"], t["erp_receivables"])
+    plain = report.report_summary(report.payout_reconciliation_report(*args))
+    staged = report.report_summary(report.payout_reconciliation_report(*args, stage_path=scratch_dir))
+    assert sorted(map(repr, plain.collect())) == sorted(map(repr, staged.collect()))
