@@ -280,3 +280,26 @@ def test_empty_input_keeps_schema(spark):
     so = frame(spark, "store_orders", [])
     out = orders.invoice_export(so, _holidays(spark), AS_OF, "2025-02-01")
     assert out.count() == 0 and len(out.columns) == 22
+
+
+def test_accounting_rest_vat_is_first_lines(spark):
+    base = {"order_number": 1, "name": "#1", "created_at": "2025-02-01T08:00:00-07:00", "cancelled_at": None,
+            "financial_status": "paid", "fulfillment_status": "fulfilled", "currency": "EUR",
+            "subtotal_price": d(30), "total_discounts": d(0), "total_tax": d(6), "total_shipping_price": d(5),
+            "shipping_lines": [{"price": d(5), "discounts": [], "taxes": [d(1)]}],
+            "transactions": [], "landed_at": LANDED, "tags_text": "", "id": "1"}
+    base["line_items"] = [
+        {"variant_id": "41", "sku": "A-B-C", "quantity": 1, "current_quantity": 1, "unit_price": d(10),
+         "tax_lines": [{"title": "VAT", "rate": Decimal("0.100000"), "price": d(1)}, {"title": "Vat", "rate": Decimal("0.200000"), "price": d(2)}],
+         "discounts": [], "duties": []},
+        {"variant_id": "42", "sku": "A-B-D", "quantity": 2, "current_quantity": 2, "unit_price": d(10),
+         "tax_lines": [{"title": "vat", "rate": Decimal("0.050000"), "price": d(3)}], "discounts": [], "duties": []},
+    ]
+    ro = frame(spark, "rest_orders", [base])
+    cat = spark.createDataFrame([], "variant_id string, product_id string, inventory_item_id string, sku string, barcode string, inventory_quantity int, available_for_sale boolean")
+    rows = rest_orders.accounting_export_rest(ro, cat, AS_OF).orderBy("line_pos").collect()
+    first, second = rows
+    # The header columns show the first line's VAT (sum) and its last VAT rate.
+    assert first["total_vat_amount"] == Decimal("3.00") and first["vat_rate"] == Decimal("0.200000")
+    assert second["total_vat_amount"] is None and second["sku"] == "Unavailable"
+    assert first["total_shipping_charged"] == Decimal("5.00") and first["total_shipping_tax"] == Decimal("1.00")

@@ -167,3 +167,16 @@ def test_stock_sync_from_dropped_files(spark, sf001, scratch_dir):
     # whose batch has been committed).
     archived = [f for _, _, files in os.walk(archive) for f in files if f.endswith(".csv")]
     assert "onhand_1.csv" in archived
+
+
+def test_ledger_stream_survives_restart(spark, sf001, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    bt = read_table(spark, sf001, "balance_txns")
+    first, second = bt.randomSplit([0.6, 0.4], seed=12)
+    _land(first, landing, 2, 13)
+    streams.run_payout_ledger(streams.landed_stream(spark, landing, max_files=1), f"{scratch_dir}/t", f"{scratch_dir}/c")
+    # The second landing overlaps the first (repeated ledger pages).
+    _land(second.unionByName(first.sample(0.2, seed=14)), landing, 2, 15)
+    streams.run_payout_ledger(streams.landed_stream(spark, landing, max_files=1), f"{scratch_dir}/t", f"{scratch_dir}/c")
+    got = streams.payout_ledger(spark, f"{scratch_dir}/t")
+    assert got.count() == got.select("id").distinct().count() == bt.select("id").distinct().count()
