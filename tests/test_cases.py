@@ -303,3 +303,41 @@ def test_accounting_rest_vat_is_first_lines(spark):
     assert first["total_vat_amount"] == Decimal("3.00") and first["vat_rate"] == Decimal("0.200000")
     assert second["total_vat_amount"] is None and second["sku"] == "Unavailable"
     assert first["total_shipping_charged"] == Decimal("5.00") and first["total_shipping_tax"] == Decimal("1.00")
+
+
+def _catalog(spark, rows):
+    return spark.createDataFrame(
+        rows,
+        "variant_id string, product_id string, inventory_item_id string, sku string, barcode string, inventory_quantity int, available_for_sale boolean",
+    )
+
+
+def test_first_and_last_variant_rules(spark):
+    from storeledger.plans import catalog, inventory
+
+    # Invented catalog: barcode 'B1' is shared by three variants across two products.
+    cat = _catalog(spark, [
+        ("v2", "p1", "i2", "1-2-3", "B1", 4, True),
+        ("v1", "p1", "i1", "1-2-3", "B1", 5, True),
+        ("v9", "p0", "i9", "1-2-3", " B1", 6, True),
+        ("v3", "p2", "i3", "1-2-3", "B1", 7, True),
+        ("v4", "p2", "i4", "1-2-3", "b1", 8, False),
+    ])
+    probes = spark.createDataFrame([("B1",), ("b1",), (" B1",), ("B2",)], "barcode string")
+    found = {r["barcode"]: (r["found"], r["variant_id"]) for r in catalog.find_by_barcode(cat, probes).collect()}
+    assert found == {"B1": (True, "v1"), "b1": (True, "v4"), " B1": (True, "v9"), "B2": (False, None)}
+    index = {r["barcode"]: r["variant_id"] for r in catalog.barcode_index_entries(cat).collect()}
+    assert index["B1"] == "v3" and index[" B1"] == "v9"
+    feed = spark.createDataFrame(
+        [("f", LANDED, 1, "B1,1"), ("f", LANDED, 2, "B1,9"), ("f", LANDED, 3, "zz,2")],
+        "file_name string, file_time timestamp, line_no int, line string",
+    )
+    lists = spark.createDataFrame([("locations", 1, " "), ("locations", 2, " L7 ")], "list_name string, line_no int, line string")
+    fan = {r["inventory_item_id"]: (r["quantity"], r["delta"], r["location_id"]) for r in inventory.stock_changes(feed, cat, lists).collect()}
+    assert fan == {"i1": (9, 4, "L7"), "i2": (9, 5, "L7"), "i3": (9, 2, "L7")}
+    one = [(r["inventory_item_id"], r["previous_quantity"]) for r in inventory.cached_stock_changes(feed, cat, lists).collect()]
+    assert one == [("i3", 7)]
+    # Nothing of the catalog is fed in this drop: B1 is stale; its zero-out goes to the first holder.
+    empty_feed = spark.createDataFrame([("f", LANDED, 1, "zz,2")], "file_name string, file_time timestamp, line_no int, line string")
+    zero = {r["barcode"]: (r["inventory_item_id"], r["previous_quantity"], r["delta"]) for r in inventory.zero_out_changes(empty_feed, cat, lists).collect()}
+    assert zero == {"B1": ("i1", 5, -5), " B1": ("i9", 6, -6)}
