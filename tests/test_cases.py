@@ -341,3 +341,41 @@ def test_first_and_last_variant_rules(spark):
     empty_feed = spark.createDataFrame([("f", LANDED, 1, "zz,2")], "file_name string, file_time timestamp, line_no int, line string")
     zero = {r["barcode"]: (r["inventory_item_id"], r["previous_quantity"], r["delta"]) for r in inventory.zero_out_changes(empty_feed, cat, lists).collect()}
     assert zero == {"B1": ("i1", 5, -5), " B1": ("i9", 6, -6)}
+
+
+def test_migration_join_names_and_dates(spark):
+    from storeledger.plans import migration
+
+    # Invented legacy exports: order 2 has no address, order 3 two addresses.
+    legacy = spark.createDataFrame(
+        [("1", "100000001", "2019-03-10 02:30:00", "10.0000", None, "complete", "a@x.test"),
+         ("2", "100000002", "2019-13-01 00:00:00", "5.0000", "5.0000", "pending", None),
+         ("3", "100000003", "2020-01-01 10:00:00", "1.0000", "1.0000", "complete", None),
+         ("3", "100000003", "2020-01-01 10:00:00", "1.0000", "1.0000", "complete", None)],
+        "entity_id string, increment_id string, created_at string, base_grand_total string, base_total_paid string, status string, customer_email string",
+    )
+    addresses = spark.createDataFrame(
+        [("1", "Zoë", "O'Neil", None, "Smith", "2019-03-10 02:31:00"),
+         ("3", "A", "B", "C", "D", "x"), ("3", "E", "F", "G", "H", "y"), (None, "N", "M", "N", "M", "z")],
+        "entity_id string, billing_firstname string, billing_lastname string, shipping_firstname string, shipping_lastname string, created_at string",
+    )
+    out = migration.migrate_orders(legacy, addresses)
+    assert "created_at_y" in out.columns and "Created at" in out.columns
+    rows = sorted((r["Name"], r["Created at"], r["Billing Name"], r["Shipping Name"], r["Financial Status"]) for r in out.collect())
+    assert rows == [
+        ("100000001", "2019-03-10T02:30:00Z", "Zoë O'Neil", None, None),
+        ("100000002", None, None, None, "5.0000"),
+        ("100000003", "2020-01-01T10:00:00Z", "A B", "C D", "1.0000"),
+        ("100000003", "2020-01-01T10:00:00Z", "E F", "G H", "1.0000"),
+    ]
+
+
+def test_empty_export_keeps_its_layout(spark):
+    from storeledger.sinks.files import conform_layout
+
+    so = frame(spark, "store_orders", [])
+    out = conform_layout(orders.invoice_export(so, _holidays(spark), AS_OF, "2025-02-01"), orders.INVOICE_LAYOUT)
+    assert out.columns == [label for _, label in orders.INVOICE_LAYOUT] and out.count() == 0
+    partial = spark.createDataFrame([("1", None)], "order_number string, sku string")
+    row = conform_layout(partial, [("order_number", "Order Number"), ("sku", "SKU"), ("duties", "Duties")]).first()
+    assert tuple(row) == ("1", "", "0.00")
