@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import functions as F
@@ -139,3 +140,16 @@ def test_top_selling_is_prefix_of_full_ranking(spark, sf001):
     full = [tuple(r) for r in jobs.top_selling_barcodes(spark, sf001, k=10_000).collect()]
     assert sorted(top) == full[:20]
     assert [r[0] for r in full] == list(range(1, len(full) + 1))
+
+
+def test_order_record_flatten_rows_and_columns(spark, sf001):
+    flat = jobs.order_record_flatten(spark, sf001)
+    names = {r["name"] for r in flat.select("name").collect()}
+    wanted = {r["names"] for r in jobs.order_name_requests(spark, sf001).filter("valid").collect()}
+    requested = {n for joined in wanted for n in joined.split(", ")}
+    current = {r["name"] for r in jobs.current_orders(spark, sf001).select("name").collect()}
+    assert names == requested & current
+    assert flat.count() == len(names)
+    assert {"id", "name", "tags", "line_items", "landed_at"} <= set(flat.columns)
+    row = flat.first()
+    assert isinstance(json.loads(row["line_items"]), list)
