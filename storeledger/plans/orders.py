@@ -458,11 +458,20 @@ def invoice_export(
     run_date,
     profile: ExportProfile = INVOICE,
 ) -> DataFrame:
-    """Flagship invoicing export over the current orders as of ``as_of``."""
-    picked = current_orders_where(
-        store_orders, as_of, lambda cur: select_for_export(cur, profile, as_of, holidays, run_date)
-    )
-    return export_lines(picked, profile)
+    """Flagship invoicing export over the current orders as of ``as_of``.
+
+    With a look-back the picked orders are a small recent slice, so they are
+    chosen on narrow columns before their nested rows are fetched.  Without
+    one (a backfill) most orders may qualify, and a single pass over the full
+    rows is cheaper than fetching them back.
+    """
+
+    def pick(cur: DataFrame) -> DataFrame:
+        return select_for_export(cur, profile, as_of, holidays, run_date)
+
+    if profile.days is None:
+        return export_lines(pick(current_orders_full(store_orders, as_of)), profile)
+    return export_lines(current_orders_where(store_orders, as_of, pick), profile)
 
 
 def invoice_export_named(store_orders: DataFrame, names: DataFrame, as_of) -> DataFrame:
