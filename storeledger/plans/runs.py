@@ -37,8 +37,9 @@ def invoice_run(
     days: int = 6,
 ) -> dict[str, DataFrame]:
     """Write the invoicing export, then the tag change set for its orders."""
-    current = orders.current_orders_full(store_orders, as_of)
-    picked = orders.invoice_eligible(current, holidays, as_of, run_date, days).cache()
+    picked = orders.current_orders_where(
+        store_orders, as_of, lambda cur: orders.invoice_eligible(cur, holidays, as_of, run_date, days)
+    ).cache()
     export = orders.export_lines(picked, orders.INVOICE)
     write_export_csv(export, orders.INVOICE_LAYOUT, os.path.join(out_path, "export"), run_ts=run_ts)
     tags = orders.tag_changes(picked)
