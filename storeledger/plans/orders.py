@@ -578,12 +578,21 @@ def missed_invoice_orders(orders: DataFrame, as_of, days: int = 6) -> DataFrame:
     )
 
 
+def line_fields(**fields: str) -> Column:
+    """Chosen fields of every line item, zipped into one array of structs.
+
+    Fields are extracted by path (``line_items.<path>``) rather than inside a
+    lambda, so Parquet reads only those nested fields of the line items.
+    """
+    return F.arrays_zip(*[F.col(f"line_items.{path}").alias(name) for name, path in fields.items()])
+
+
 def unresolved_line_barcodes(orders: DataFrame) -> DataFrame:
     """Per order date, active lines exported without a usable barcode."""
     facts = orders.select(
         written_date("created_at").alias("order_date"),
-        F.explode(F.filter(F.col("line_items"), _is_active)).alias("line"),
-    )
+        F.explode(line_fields(qty="current_quantity", variant="variant")).alias("line"),
+    ).filter(F.coalesce(F.col("line.qty"), F.lit(0)) > 0)
     variant = F.col("line.variant")
     blank_barcode = variant.isNotNull() & F.coalesce(
         strip_ws(variant["barcode"]) == "", F.lit(True)
@@ -601,9 +610,11 @@ def top_selling_barcodes(orders: DataFrame, k: int = 20) -> DataFrame:
     A global top-k: each task keeps its own best ``k`` before the single
     final sort, so the ranking step sees at most ``k`` rows per partition.
     """
-    lines = orders.select(
-        "id", F.explode(F.filter(F.col("line_items"), _is_active)).alias("line")
-    ).select("id", strip_ws("line.variant.barcode").alias("barcode"), "line.current_quantity")
+    lines = (
+        orders.select("id", F.explode(line_fields(qty="current_quantity", barcode="variant.barcode")).alias("line"))
+        .filter(F.coalesce(F.col("line.qty"), F.lit(0)) > 0)
+        .select("id", strip_ws("line.barcode").alias("barcode"), F.col("line.qty").alias("current_quantity"))
+    )
     per_barcode = (
         lines.filter(F.col("barcode").isNotNull() & (F.col("barcode") != ""))
         .groupBy("barcode")

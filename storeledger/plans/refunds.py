@@ -33,6 +33,7 @@ from storeledger.functions.columns import (
     zero_money,
 )
 from storeledger.operators.ordering import left_join_nullable_key
+from storeledger.plans.orders import line_fields
 from storeledger.plans.payouts import ledger, payout_txns
 
 MANUAL_REFUND = "Manual Refund"
@@ -314,8 +315,8 @@ def unmatched_refunds(balance_txns: DataFrame, refund_docs: DataFrame) -> DataFr
 def refund_rate_by_barcode(orders: DataFrame, refund_docs: DataFrame) -> DataFrame:
     """Units sold and refunded per trimmed barcode, and their ratio."""
     sold = (
-        orders.select(F.explode("line_items").alias("li"))
-        .select(strip_ws("li.variant.barcode").alias("barcode"), F.col("li.quantity").alias("q"))
+        orders.select(F.explode(line_fields(barcode="variant.barcode", q="quantity")).alias("li"))
+        .select(strip_ws("li.barcode").alias("barcode"), F.col("li.q").alias("q"))
         .filter(F.col("barcode").isNotNull() & (F.col("barcode") != ""))
         .groupBy("barcode")
         .agg(F.sum("q").cast("bigint").alias("units_sold"))
