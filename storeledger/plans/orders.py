@@ -540,15 +540,19 @@ def invoice_tag_changes(
 
 
 def order_total_mismatches(orders: DataFrame) -> DataFrame:
-    """Orders whose header subtotal or tax disagree with their lines."""
-    lines = F.coalesce(F.col("line_items"), F.array())
+    """Orders whose header subtotal or tax disagree with their lines.
+
+    Line and shipping amounts are taken by field path, so the scan reads only
+    prices, quantities, discounts and tax prices of the nested lists.
+    """
+    priced = line_fields(price="unit_price", qty="quantity", discounts="discounts")
     lines_subtotal = sum_money_array(
-        lines, lambda li: (li["unit_price"] * li["quantity"] - _line_discount(li)).cast(MONEY)
-    )
-    shipping_tax = sum_money_array(
-        F.flatten(F.transform(F.col("shipping_lines"), lambda s: F.coalesce(s["taxes"], F.array())))
+        priced, lambda li: (li["price"] * li["qty"] - sum_money_array(li["discounts"])).cast(MONEY)
     )
-    lines_tax = (sum_money_array(lines, _line_tax) + shipping_tax).cast(MONEY)
+    tax_prices = F.transform(F.col("line_items.tax_lines"), lambda taxes: taxes["price"])
+    line_taxes = sum_money_array(F.flatten(F.coalesce(tax_prices, F.array())))
+    shipping_tax = sum_money_array(F.flatten(F.coalesce(F.col("shipping_lines.taxes"), F.array())))
+    lines_tax = (line_taxes + shipping_tax).cast(MONEY)
     out = orders.select(
         F.col("id").alias("order_id"),
         "name",
