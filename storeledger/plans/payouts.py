@@ -113,7 +113,7 @@ def payout_txns(payouts: DataFrame, txns: DataFrame) -> DataFrame:
 
 def payout_detail(payouts: DataFrame, balance_txns: DataFrame) -> DataFrame:
     """Ledger transactions paid out in the given payouts, transfers excluded."""
-    rows = payout_txns(payouts, ledger(balance_txns)).filter(F.col("type") != "TRANSFER")
+    rows = payout_txns(payouts, ledger(balance_txns.filter(F.col("type") != "TRANSFER")))
     return rows.select(
         last_chars("payout_id", 10).alias("payout_id"),
         written_date("transaction_date").alias("transaction_date"),
@@ -167,8 +167,7 @@ def payout_cashflow_monthly(payouts: DataFrame) -> DataFrame:
 def payout_ledger_check(payouts: DataFrame, balance_txns: DataFrame) -> DataFrame:
     """Each payout's stated net and charges against its ledger rows."""
     sums = (
-        ledger(balance_txns)
-        .filter((F.col("type") != "TRANSFER") & F.col("payout_id").isNotNull())
+        ledger(balance_txns.filter((F.col("type") != "TRANSFER") & F.col("payout_id").isNotNull()))
         .groupBy("payout_id")
         .agg(
             F.sum("net").alias("_net"),
@@ -223,8 +222,7 @@ def erp_invoice_gaps(
 ) -> DataFrame:
     """Charged orders missing from the ERP and ERP invoices never charged."""
     charged = (
-        ledger(balance_txns)
-        .filter((F.col("type") == "CHARGE") & F.col("order_name").isNotNull())
+        ledger(balance_txns.filter((F.col("type") == "CHARGE") & F.col("order_name").isNotNull()))
         .select(strip_hash("order_name").alias("order_ref"), "amount")
         .groupBy("order_ref")
         .agg(F.sum("amount").cast(MONEY).alias("ledger_amount"))
@@ -276,8 +274,8 @@ def attach_invoice(charges: DataFrame, erp_receivables: DataFrame, customer: int
 
 
 def detail_for_comparison(payouts: DataFrame, balance_txns: DataFrame) -> DataFrame:
-    """Payout detail rows keeping the ordering keys the comparison needs."""
-    rows = payout_txns(payouts, ledger(balance_txns)).filter(F.col("type") != "TRANSFER")
+    """Charge rows of the payout detail with the ordering keys the comparison needs."""
+    rows = payout_txns(payouts, ledger(balance_txns.filter(F.col("type") == "CHARGE")))
     return rows.select(
         F.coalesce(strip_hash("order_name"), F.lit(NO_ORDER)).alias("order_ref"),
         "type",

@@ -148,8 +148,8 @@ def explain_refunds(refund_txns: DataFrame, refund_docs: DataFrame, keep_all: bo
 
 
 def refund_transactions(balance_txns: DataFrame) -> DataFrame:
-    """REFUND rows of the ledger, each transaction once."""
-    return ledger(balance_txns).filter(F.col("type") == "REFUND")
+    """REFUND rows of the ledger, each transaction once (filtered before deduplicating)."""
+    return ledger(balance_txns.filter(F.col("type") == "REFUND"))
 
 
 ROW_FIELDS = [
