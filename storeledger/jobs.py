@@ -123,10 +123,19 @@ def invoice_export_header_backfill(spark, base_dir, as_of=None) -> DataFrame:
     return orders.invoice_export(t.store_orders, None, a, None, orders.INVOICE_BACKFILL)
 
 
-def invoice_export_named(spark, base_dir, as_of=None) -> DataFrame:
-    """Flagship amounts for the orders named in the valid export requests."""
+def _named_keys(spark, t: LandedTables, names):
+    """Order names or ids to pick: given as text ("#1001, #1002") or a list, else the valid requests."""
+    if names is None:
+        return reqs.requested_order_names(t.control_lists)
+    if isinstance(names, str):
+        names = [n.strip() for n in names.split(",") if n.strip()]
+    return spark.createDataFrame([(n,) for n in names], "key string")
+
+
+def invoice_export_named(spark, base_dir, as_of=None, names=None) -> DataFrame:
+    """Flagship amounts for the orders named in the valid export requests (or ``names``)."""
     t = _t(spark, base_dir)
-    names = reqs.requested_order_names(t.control_lists)
+    names = _named_keys(spark, t, names)
     return orders.invoice_export_named(t.store_orders, names, _store_state_as_of(t, as_of))
 
 
@@ -181,10 +190,10 @@ def order_value_quantiles(spark, base_dir, as_of=None) -> DataFrame:
     return orders.order_value_quantiles(cur)
 
 
-def order_record_flatten(spark, base_dir, as_of=None) -> DataFrame:
-    """The orders named in valid export requests, flattened for inspection."""
+def order_record_flatten(spark, base_dir, as_of=None, names=None) -> DataFrame:
+    """The orders named in valid export requests (or ``names``), flattened for inspection."""
     t = _t(spark, base_dir)
-    names = reqs.requested_order_names(t.control_lists)
+    names = _named_keys(spark, t, names)
     return orders.order_record_flatten(t.store_orders, names, _store_state_as_of(t, as_of))
 
 

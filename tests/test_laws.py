@@ -153,3 +153,10 @@ def test_order_record_flatten_rows_and_columns(spark, sf001):
     assert {"id", "name", "tags", "line_items", "landed_at"} <= set(flat.columns)
     row = flat.first()
     assert isinstance(json.loads(row["line_items"]), list)
+
+
+def test_named_jobs_take_explicit_names(spark, sf001):
+    got = {r["name"] for r in jobs.order_record_flatten(spark, sf001, names="#1001, #1002, #99999999").collect()}
+    assert got == {"#1001", "#1002"}
+    rows = jobs.invoice_export_named(spark, sf001, names=["#1001"]).collect()
+    assert {r["order_number"] for r in rows} <= {"1001"}
