@@ -233,11 +233,15 @@ def paid_order_dump(orders: DataFrame, catalog: DataFrame, as_of, days: int = 7)
     )
 
 
-def accounting_export_rest(orders: DataFrame, catalog: DataFrame, as_of, days: int = 3) -> DataFrame:
+def accounting_export_rest(
+    orders: DataFrame, catalog: DataFrame, as_of, days: int = 3, totals_on_first_row: bool = True
+) -> DataFrame:
     """REST accounting export with VAT; header amounts on the first line only.
 
     VAT sums a line's tax lines titled ``vat`` in any case and its rate is the
-    last such line's; the header columns show the first line's VAT.
+    last such line's; the header columns show the first line's VAT.  With
+    ``totals_on_first_row`` off, every line repeats the header amounts (and
+    shows its own VAT).
     """
     picked = accounting_orders(orders, as_of, days)
     ship_charged = sum_money_array(F.col("shipping_lines"), lambda s: s["price"])
@@ -268,7 +272,7 @@ def accounting_export_rest(orders: DataFrame, catalog: DataFrame, as_of, days: i
         F.try_element_at(vat_lines, F.lit(-1))["rate"].alias("_vat_rate"),
     )
     lines = attach_barcode(lines, catalog)
-    first = F.col("line_pos") == 0
+    first = (F.col("line_pos") == 0) if totals_on_first_row else F.lit(True)
 
     def header(c):
         return F.when(first, F.col(c))

@@ -379,3 +379,22 @@ def test_empty_export_keeps_its_layout(spark):
     partial = spark.createDataFrame([("1", None)], "order_number string, sku string")
     row = conform_layout(partial, [("order_number", "Order Number"), ("sku", "SKU"), ("duties", "Duties")]).first()
     assert tuple(row) == ("1", "", "0.00")
+
+
+def test_accounting_rest_can_repeat_totals(spark):
+    base = {"order_number": 1, "name": "#1", "created_at": "2025-02-01T08:00:00-07:00", "cancelled_at": None,
+            "financial_status": None, "fulfillment_status": None, "currency": "EUR",
+            "subtotal_price": d(30), "total_discounts": d(0), "total_tax": d(6), "total_shipping_price": d(5),
+            "shipping_lines": [], "transactions": [], "landed_at": LANDED, "tags_text": "", "id": "1",
+            "line_items": [
+                {"variant_id": None, "sku": "A", "quantity": 1, "current_quantity": 1, "unit_price": d(10),
+                 "tax_lines": [], "discounts": [], "duties": []},
+                {"variant_id": None, "sku": "B", "quantity": 1, "current_quantity": 1, "unit_price": d(20),
+                 "tax_lines": [], "discounts": [], "duties": []},
+            ]}
+    ro = frame(spark, "rest_orders", [base])
+    cat = spark.createDataFrame([], "variant_id string, product_id string, inventory_item_id string, sku string, barcode string, inventory_quantity int, available_for_sale boolean")
+    repeated = rest_orders.accounting_export_rest(ro, cat, AS_OF, totals_on_first_row=False).collect()
+    assert [r["subtotal_price"] for r in repeated] == [Decimal("30.00"), Decimal("30.00")]
+    once = rest_orders.accounting_export_rest(ro, cat, AS_OF).orderBy("line_pos").collect()
+    assert [r["subtotal_price"] for r in once] == [Decimal("30.00"), None]
