@@ -398,3 +398,25 @@ def test_accounting_rest_can_repeat_totals(spark):
     assert [r["subtotal_price"] for r in repeated] == [Decimal("30.00"), Decimal("30.00")]
     once = rest_orders.accounting_export_rest(ro, cat, AS_OF).orderBy("line_pos").collect()
     assert [r["subtotal_price"] for r in once] == [Decimal("30.00"), None]
+
+
+def test_stock_audit_whitelist_and_stored_barcodes(spark):
+    from storeledger.plans import inventory
+
+    # Invented catalog and drop: ' 24 ' is stored padded, so a fed '24' does not cover it.
+    cat = _catalog(spark, [
+        ("v1", "p1", "i1", "1-2-3", "11", 3, True),
+        ("v2", "p1", "i2", "1-2-3", " 24 ", 2, True),
+        ("v3", "p1", "i3", "1-2-3", "33", 0, True),
+        ("v4", "p1", "i4", "1-2-3", "44", 5, False),
+        ("v5", "p1", "i5", "1-2-3", "55", 5, True),
+    ])
+    drop = spark.createDataFrame(
+        [("f", LANDED, 1, "24,1"), ("f", LANDED, 2, " 11 ,x")],
+        "file_name string, file_time timestamp, line_no int, line string",
+    )
+    lists = spark.createDataFrame([("whitelist", 1, " 55 "), ("locations", 1, "L1")], "list_name string, line_no int, line string")
+    audit = {r["variant_id"]: r["whitelisted"] for r in inventory.stale_stock(drop, cat, lists).collect()}
+    assert audit == {"v2": False, "v5": True}
+    zero = [(r["barcode"], r["quantity"], r["delta"]) for r in inventory.zero_out_changes(drop, cat, lists).collect()]
+    assert zero == [(" 24 ", 0, -2)]
