@@ -420,3 +420,18 @@ def test_stock_audit_whitelist_and_stored_barcodes(spark):
     assert audit == {"v2": False, "v5": True}
     zero = [(r["barcode"], r["quantity"], r["delta"]) for r in inventory.zero_out_changes(drop, cat, lists).collect()]
     assert zero == [(" 24 ", 0, -2)]
+
+
+def test_cost_not_found_layout_with_hyphenated_style(spark):
+    sheet = spark.createDataFrame(
+        [("s", 1, "9", "Name", "W10078-TK", "5", "M", None, " 3.50 ", "1", "2"),
+         ("s", 2, "9", "Name", "10078-TK", "005", "M", "", "4.00", "1", "2")],
+        "sheet string, row_no bigint, CUSTNO string, CUSTNM string, STYLE string, CLRCDE string, SIZE string, DIM string, COST string, GSELL string, NSELL string",
+    )
+    cat = _catalog(spark, [("v1", "p", "i1", "10078-TK-005-32D", "b", 1, True)])
+    lists = spark.createDataFrame([], "list_name string, line_no int, line string")
+    # Both rows reach the same key; an empty dimension matches the variant.
+    assert costing.cost_not_found(sheet, cat, lists).count() == 0
+    other = _catalog(spark, [("v1", "p", "i1", "10079-TK-005-32D", "b", 1, True)])
+    rows = [tuple(r) for r in costing.cost_not_found(sheet, other, lists).orderBy("COST").collect()]
+    assert rows == [("", "", "10078-TK", "005", "", "", "3.50", "", ""), ("", "", "10078-TK", "005", "", "", "4.00", "", "")]
