@@ -435,3 +435,28 @@ def test_cost_not_found_layout_with_hyphenated_style(spark):
     other = _catalog(spark, [("v1", "p", "i1", "10079-TK-005-32D", "b", 1, True)])
     rows = [tuple(r) for r in costing.cost_not_found(sheet, other, lists).orderBy("COST").collect()]
     assert rows == [("", "", "10078-TK", "005", "", "", "3.50", "", ""), ("", "", "10078-TK", "005", "", "", "4.00", "", "")]
+
+
+def test_payout_checks_without_transactions(spark):
+    p = frame(spark, "payouts", [
+        {"id": "gid://store/Payout/70000000001", "issued_at": "2025-03-05", "status": "PAID", "currency": "USD",
+         "net": d(10), "gross": d(10), "charges_gross": None},
+        {"id": "gid://store/Payout/70000000002", "issued_at": "2025-03-06", "status": "SCHEDULED", "currency": "USD",
+         "net": d(5), "gross": d(5), "charges_gross": d(7)},
+    ])
+    t = frame(spark, "balance_txns", [
+        {"id": "gid://x/1", "transaction_date": "2025-03-01T09:00:00-07:00", "type": "CHARGE", "order_name": "#9",
+         "payout_id": "gid://store/Payout/70000000002", "amount": d(7), "fee": d(1), "net": d(6)},
+        {"id": "gid://x/1", "transaction_date": "2025-03-01T09:00:00-07:00", "type": "CHARGE", "order_name": "#9",
+         "payout_id": "gid://store/Payout/70000000002", "amount": d(7), "fee": d(1), "net": d(6)},
+        {"id": "gid://x/2", "transaction_date": "2025-03-01T10:00:00-07:00", "type": "TRANSFER", "order_name": None,
+         "payout_id": "gid://store/Payout/70000000002", "amount": d(-6), "fee": d(0), "net": d(-6)},
+    ])
+    got = {r["payout_id"][-1]: (r["ledger_net"], r["net_difference"], r["charges_gross"], r["charges_difference"], r["txn_count"])
+           for r in payouts.payout_ledger_check(p, t).collect()}
+    assert got == {
+        "1": (Decimal("0.00"), Decimal("10.00"), Decimal("0.00"), Decimal("0.00"), 0),
+        "2": (Decimal("6.00"), Decimal("-1.00"), Decimal("7.00"), Decimal("0.00"), 1),
+    }
+    months = payouts.payout_cashflow_monthly(p).collect()
+    assert [(r["month"], r["payouts"], r["net"], r["paid_net"]) for r in months] == [("2025-03", 2, Decimal("15.00"), Decimal("10.00"))]
