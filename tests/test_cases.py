@@ -460,3 +460,23 @@ def test_payout_checks_without_transactions(spark):
     }
     months = payouts.payout_cashflow_monthly(p).collect()
     assert [(r["month"], r["payouts"], r["net"], r["paid_net"]) for r in months] == [("2025-03", 2, Decimal("15.00"), Decimal("10.00"))]
+
+
+def test_erp_gaps_and_duplicates(spark):
+    t = frame(spark, "balance_txns", [
+        {"id": "gid://x/1", "transaction_date": "2025-03-01T09:00:00-07:00", "type": "CHARGE", "order_name": "#1",
+         "payout_id": None, "amount": d(7), "fee": d(1), "net": d(6)},
+        {"id": "gid://x/2", "transaction_date": "2025-03-01T09:00:00-07:00", "type": "CHARGE", "order_name": "#2",
+         "payout_id": None, "amount": d(3), "fee": d(0), "net": d(3)},
+        {"id": "gid://x/3", "transaction_date": "2025-03-01T09:00:00-07:00", "type": "REFUND", "order_name": "#3",
+         "payout_id": None, "amount": d(-3), "fee": d(0), "net": d(-3)},
+    ])
+    # Invented ERP rows: '2' only for another customer, '3' never charged, '1' twice.
+    erp = spark.createDataFrame(
+        [("1  ", 120, d(7), " A1 "), ("1", 120, None, None), ("2", 7, d(3), "B"), ("3", 120, None, "C")],
+        "ADDEBR string, ADSLD int, ADDEBA decimal(18,2), ADREFN string",
+    )
+    gaps = {r["order_ref"]: (r["side"], r["ledger_amount"], r["erp_amount"]) for r in payouts.erp_invoice_gaps(t, erp).collect()}
+    assert gaps == {"2": ("missing_in_erp", Decimal("3.00"), None), "3": ("not_in_ledger", None, None)}
+    dups = [(r["order_ref"], r["rows"], r["invoice_numbers"], r["total_amount"]) for r in payouts.duplicate_erp_invoices(erp).collect()]
+    assert dups == [("1", 2, ["A1"], Decimal("7.00"))]
