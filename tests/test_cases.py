@@ -480,3 +480,26 @@ def test_erp_gaps_and_duplicates(spark):
     assert gaps == {"2": ("missing_in_erp", Decimal("3.00"), None), "3": ("not_in_ledger", None, None)}
     dups = [(r["order_ref"], r["rows"], r["invoice_numbers"], r["total_amount"]) for r in payouts.duplicate_erp_invoices(erp).collect()]
     assert dups == [("1", 2, ["A1"], Decimal("7.00"))]
+
+
+def test_feed_history_rules(spark):
+    from storeledger.plans import inventory
+
+    t1, t2, t3 = (dt.datetime(2025, m, 1, 6) for m in (1, 2, 3))
+    # Invented drops: 'A' skips the second drop; drop 2 has two files.
+    feed = spark.createDataFrame(
+        [("a1", t1, 1, "A,5"), ("a1", t1, 2, "B,1"),
+         ("b1", t2, 1, "B,2"), ("b2", t2, 1, "B,4"), ("b2", t2, 2, "C,x"),
+         ("c1", t3, 1, "A,6"), ("c1", t3, 2, "B,4")],
+        "file_name string, file_time timestamp, line_no int, line string",
+    )
+    got = {(r["file_time"].month, r["barcode"]): (r["quantity"], r["previous_quantity"], r["change"])
+           for r in inventory.feed_quantity_changes(feed).collect()}
+    assert got == {
+        (1, "A"): (5, None, None), (1, "B"): (1, None, None),
+        (2, "B"): (4, 1, 3),
+        (3, "A"): (6, None, None), (3, "B"): (4, 4, 0),
+    }
+    cat = _catalog(spark, [("v1", "p", "i1", "1-2-3", "B", 1, True)])
+    unknown = {r["barcode"]: (r["drops"], r["lines"]) for r in inventory.persistent_unknown_barcodes(feed, cat).collect()}
+    assert unknown == {"A": (2, 2)}
