@@ -503,3 +503,13 @@ def test_feed_history_rules(spark):
     cat = _catalog(spark, [("v1", "p", "i1", "1-2-3", "B", 1, True)])
     unknown = {r["barcode"]: (r["drops"], r["lines"]) for r in inventory.persistent_unknown_barcodes(feed, cat).collect()}
     assert unknown == {"A": (2, 2)}
+
+
+def test_refund_rate_counts_each_refund_once(spark):
+    orders_df = frame(spark, "store_orders", [store_order(1, "#1001", [line(barcode=" B ", qty=4), line(barcode="", qty=2)])])
+    shared = _refund("r1", 5, lines=[("B", 5, 0)])
+    doc = _doc(returns=[{"id": "ret", "shipping_fees": [], "refunds": [shared]}], direct=[shared])
+    docs = frame(spark, "refund_docs", [doc])
+    rows = [tuple(r) for r in refunds.refund_rate_by_barcode(orders_df, docs).collect()]
+    # The refund id appears under a return and directly: its line counts once.
+    assert rows == [("B", 4, 1, 0.25)]
