@@ -21,6 +21,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeledger.functions.workspace import fresh_folder
 from storeledger.functions.params import (
     newest_created_micros,
     newest_landing_micros,
@@ -545,7 +546,7 @@ def stream_order_state(spark, base_dir) -> DataFrame:
     """Run the order-state stream over the landed orders; return the state table."""
     from storeledger.streaming import streams
 
-    work = streams.shared_work_dir(spark, "order-state")
+    work = fresh_folder(spark, "order-state")
     stream = _landing_stream(spark, base_dir, "store_orders")
     streams.run_order_state(stream, f"{work}/table", f"{work}/checkpoint")
     return streams.order_state(spark, f"{work}/table").select(*orders.ORDER_HEADER_COLUMNS)
@@ -555,7 +556,7 @@ def stream_payout_ledger(spark, base_dir) -> DataFrame:
     """Run the ledger stream over the landed ledger; return the deduplicated table."""
     from storeledger.streaming import streams
 
-    work = streams.shared_work_dir(spark, "payout-ledger")
+    work = fresh_folder(spark, "payout-ledger")
     stream = _landing_stream(spark, base_dir, "balance_txns")
     streams.run_payout_ledger(stream, f"{work}/table", f"{work}/checkpoint")
     return streams.payout_ledger(spark, f"{work}/table").select(
@@ -568,7 +569,7 @@ def stream_stock_sync(spark, base_dir) -> DataFrame:
     from storeledger.streaming import streams
 
     t = _t(spark, base_dir)
-    work = streams.shared_work_dir(spark, "stock-sync")
+    work = fresh_folder(spark, "stock-sync")
     stream = _landing_stream(spark, base_dir, "stock_feed")
     streams.run_stock_sync(stream, _catalog(t), t.control_lists, f"{work}/out", f"{work}/checkpoint")
     return streams.stock_settings(spark, f"{work}/out")
@@ -579,7 +580,7 @@ def stream_invoice_export(spark, base_dir, days=6) -> DataFrame:
     from storeledger.streaming import streams
 
     t = _t(spark, base_dir)
-    work = streams.shared_work_dir(spark, "invoice-export")
+    work = fresh_folder(spark, "invoice-export")
     stream = _landing_stream(spark, base_dir, "store_orders")
     holidays = ctl.holiday_dates(t.control_lists)
     streams.run_invoice_export(stream, holidays, f"{work}/out", f"{work}/checkpoint", days)

@@ -1,12 +1,11 @@
-"""Connected components of a bipartite node-link graph.
-
-Nodes (for example variants) are linked when they share a link key (for
-example a barcode).  Min-label propagation runs as alternating distributed
-aggregations: each link takes the smallest label of its nodes, then each
-node takes the smallest label of its links.  It stops when no label
-changes; the number of rounds is bounded by the component diameter.  Lineage
-is cut each round with ``checkpoint`` into the cluster's checkpoint
-folder when one is configured.
+"""Connected components by alternating large-star and small-star steps.
+
+The edge list is rewritten until it no longer changes.  A large-star step
+links each node's greater neighbours to the smallest node it knows, a
+small-star step does the same for its smaller neighbours.  Every step keeps
+the components and shortens the paths, so the number of rounds grows with the
+logarithm of a chain's length.  At the end every node is linked to the
+smallest node of its component.
 """
 
 from __future__ import annotations
@@ -14,43 +13,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.functions.workspace import Workspace
+
+
+def _star(pairs: DataFrame, keep_greater: bool) -> DataFrame:
+    """Links the neighbours of each node ``a`` to the smallest node around it."""
+    least = pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    linked = pairs.join(least, "a")
+    if keep_greater:
+        return linked.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    own = least.select("a", F.col("least").alias("b"))
+    others = linked.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return own.union(others)
+
+
+def _round(edges: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over edges with a > b."""
+    both_ways = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return _star(_star(both_ways, True).distinct(), False).distinct()
+
+
+def _digest(edges: DataFrame) -> tuple:
+    part = F.xxhash64("a", "b").cast("decimal(38,0)")
+    return tuple(edges.agg(F.count("*"), F.sum(part)).first())
+
+
+def smallest_reachable(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node of ``edges`` that is not the smallest of its own.
+
+    ``a`` and ``b`` name the columns holding an edge's two ends; null ends and
+    loops are ignored.  ``component`` is the smallest node that can be reached;
+    the smallest nodes themselves have no row.
+    """
+    work = Workspace(edges.sparkSession, "components")
+    current = work.keep(
+        edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+        .where("a > b")
+        .distinct()
+    )
+    before = _digest(current)
+    while before[0]:
+        after_round = work.keep(_round(current))
+        work.discard(current)
+        current, after = after_round, _digest(after_round)
+        if after == before:
+            break
+        before = after
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
-def _cut_lineage(df: DataFrame, round_no: int, every: int = 1) -> DataFrame:
-    """Checkpoint every ``every`` rounds when a checkpoint folder is set."""
-    sc = df.sparkSession.sparkContext
-    if round_no % every == every - 1 and sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
 
+def connected_components(edges: DataFrame, node_col: str, link_col: str) -> DataFrame:
+    """(node_col, component) for nodes that are linked when they share a link key.
 
-def connected_components(
-    edges: DataFrame, node_col: str, link_col: str, max_rounds: int = 200
-) -> DataFrame:
-    """Returns (node_col, component) with component = smallest node in its group."""
+    ``component`` is the smallest node of the group.  Each link key ties its
+    nodes to the smallest of them, so a key with many nodes adds one edge per
+    node, never one per pair.
+    """
     pairs = edges.select(node_col, link_col).distinct()
-    # The edge list is read by every round: materialise it once.
-    pairs = _cut_lineage(pairs, 0)
-    labels = pairs.select(node_col).distinct().withColumn("component", F.col(node_col))
-    for round_no in range(max_rounds):
-        link_labels = (
-            pairs.join(labels, node_col)
-            .groupBy(link_col)
-            .agg(F.min("component").alias("_link_label"))
-        )
-        fresh = (
-            pairs.join(link_labels, link_col)
-            .groupBy(node_col)
-            .agg(F.min("_link_label").alias("component"))
-        )
-        fresh = _cut_lineage(fresh, round_no)
-        changed = (
-            fresh.alias("n")
-            .join(labels.alias("o"), node_col)
-            .filter(F.col("n.component") != F.col("o.component"))
-            .limit(1)
-            .count()
-        )
-        labels = fresh
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
+    least = pairs.groupBy(link_col).agg(F.min(node_col).alias("_least"))
+    found = smallest_reachable(pairs.join(least, link_col), node_col, "_least")
+    nodes = pairs.select(node_col).distinct()
+    return nodes.join(found.withColumnRenamed("node", node_col), node_col, "left").withColumn(
+        "component", F.coalesce("component", node_col)
+    )

@@ -16,8 +16,6 @@ fresh temporary folder.
 from __future__ import annotations
 
 import os
-import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,20 +28,6 @@ from storeledger.sources.stock_feed import accepted_lines, numbered_lines, rejec
 from storeledger.sources.tables import read_parquet_if_present
 
 
-def shared_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a stream's checkpoint and outputs.
-
-    Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    a local-mode session without one gets a temporary folder.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a shared folder for streaming jobs")
-        base = tempfile.mkdtemp(prefix="storeledger-stream-")
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
-
-
 def landed_stream(
     spark: SparkSession, folder: str, glob: str | None = None, max_files: int | None = None
 ) -> DataFrame:
