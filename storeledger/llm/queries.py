@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm import decontaminate, html_text, licenses, line_dedup, packing, simhash, toxicity
+from storeledger.llm import decontaminate, html_text, licenses, line_dedup, packing, repeats, simhash, toxicity
 from storeledger.sources.tables import read_table
 
 
@@ -63,3 +63,9 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without passages that an earlier one holds."""
+    rest = repeats.drop_repeats(read_table(spark, sf_dir, "documents"))
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
