@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 GRAM = 20
@@ -39,9 +39,11 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def anchors(data: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor, start, count): runs of neighbouring ``size``-byte strings with the same anchor."""
-    codes = np.frombuffer(data, np.uint8).astype(np.uint64)
+def anchors(texts: list[bytes], size: int) -> pd.DataFrame:
+    """(anchor, text, start, count): runs of neighbouring ``size``-byte strings with the same anchor."""
+    codes = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64)
+    if len(codes) < size:
+        return pd.DataFrame({c: np.empty(0, np.int64) for c in ("anchor", "text", "start", "count")})
     four = codes[:-3] << np.uint64(24) | codes[1:-2] << np.uint64(16) | codes[2:-1] << np.uint64(8) | codes[3:]
     eight = four[:-4] << np.uint64(32) | four[4:]
     grams = len(codes) - GRAM + 1
@@ -49,8 +51,28 @@ def anchors(data: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     for at, factor in zip((0, 8, GRAM - 8), MIX, strict=True):
         value = (value ^ (value >> np.uint64(31)) ^ eight[at : at + grams]) * factor
     found = _least(value ^ (value >> np.uint64(32)), size - GRAM + 1)
-    starts = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
-    return found[starts].view(np.int64), starts, np.diff(np.append(starts, len(found)))
+    lengths = np.array([len(t) for t in texts])
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
+    # Strings that run into the next text begin the runs that are left out.
+    whole = text[: len(found)] == text[size - 1 :]
+    border = np.concatenate([[True], (found[1:] != found[:-1]) | (text[1 : len(found)] != text[: len(found) - 1])])
+    border[1:] |= whole[1:] != whole[:-1]
+    starts = np.flatnonzero(border)
+    runs = pd.DataFrame(
+        {"anchor": found[starts].view(np.int64), "text": text[starts], "start": starts, "count": np.diff(np.append(starts, len(found)))}
+    )
+    runs = runs[whole[starts]]
+    return runs.assign(start=runs["start"] - (np.cumsum(lengths) - lengths)[runs["text"]])
+
+
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
+    """Rows whose texts are at most about ``SCAN_BYTES`` long together, and those texts."""
+    for batch in batches:
+        texts = [(t or "").encode() for t in batch["text"]]
+        parts = np.cumsum([len(t) for t in texts]) // SCAN_BYTES
+        for part in np.unique(parts):
+            low, high = np.searchsorted(parts, [part, part + 1])
+            yield batch.iloc[low:high], texts[low:high]
 
 
 class Shard:
@@ -159,27 +181,31 @@ class Surroundings:
         self.waiting, self.bytes = [], 0
 
 
+def by_id(docs: DataFrame) -> DataFrame:
+    """Texts dealt out by doc_id, the same way each time, so Spark shuffles them once for several joins."""
+    return docs.select("doc_id", "text").repartition("doc_id")
+
+
 def repeated_spans(docs: DataFrame, size: int = 50) -> DataFrame:
     """(doc_id, spans): byte ranges [start, end) of each document that an earlier one holds.
 
     Ranges may overlap.  Earlier means a smaller doc_id.  Documents without any
     such range, without doc_id or without text have no row.
     """
-    data = F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data")
-    docs = docs.where("doc_id is not null").select("doc_id", data).repartition("doc_id")
 
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["data"], strict=True):
-                if len(text) >= size:
-                    anchor, start, count = anchors(text, size)
-                    yield pd.DataFrame({"anchor": anchor, "doc_id": doc_id, "start": start, "count": count})
+        for rows, texts in _chunks(batches):
+            found = anchors(texts, size)[["anchor", "text"]].drop_duplicates()
+            yield pd.DataFrame({"anchor": found["anchor"].array, "doc_id": rows["doc_id"].to_numpy()[found["text"]]})
 
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc_id, text, found in zip(batch["doc_id"], batch["data"], batch["found"], strict=True):
-                rows = [(a, doc_id, s, text[s : s + n + size - 1]) for a, s, n in (tuple(f.values()) for f in found)]
-                yield pd.DataFrame(rows, columns=["anchor", "doc_id", "start", "near"])
+        for rows, texts in _chunks(batches):
+            shared = [a for a in rows["shared"] if a is not None]
+            found = anchors(texts, size)
+            found = found[np.isin(found["anchor"], np.concatenate(shared) if shared else [])]
+            near = [texts[t][s : s + n + size - 1] for t, s, n in zip(found["text"], found["start"], found["count"], strict=True)]
+            doc_ids = rows["doc_id"].to_numpy()[found["text"]]
+            yield pd.DataFrame({"anchor": found["anchor"].array, "doc_id": doc_ids, "start": found["start"].array, "near": near})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         near = Surroundings(size)
@@ -189,15 +215,19 @@ def repeated_spans(docs: DataFrame, size: int = 50) -> DataFrame:
             yield pd.DataFrame([span for row in rows for span in near.add(*row)], columns=names)
         yield pd.DataFrame([*near.close_group(), *near.flush()], columns=names)
 
-    every = docs.mapInPandas(find_anchors, "anchor long, doc_id long, start int, count int")
-    shared = every.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    found = (
-        every.join(shared.select("anchor"), "anchor", "left_semi")
+    holders = Window.partitionBy("anchor")
+    shared = (
+        docs.where("doc_id is not null")
+        .select("doc_id", "text")
+        .mapInPandas(find_anchors, "anchor long, doc_id long")
+        .withColumns({"low": F.min("doc_id").over(holders), "high": F.max("doc_id").over(holders)})
+        .where("low < high")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("anchor", "start", "count")).alias("found"))
+        .agg(F.collect_list("anchor").alias("shared"))
     )
     return (
-        docs.join(found, "doc_id")
+        by_id(docs)
+        .join(shared, "doc_id", "left")
         .mapInPandas(cut_out, "anchor long, doc_id long, start int, near binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "doc_id")
@@ -239,7 +269,7 @@ def drop_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
             yield table
 
     return (
-        docs.select("doc_id", "text")
+        by_id(docs)
         .join(repeated_spans(docs, size), "doc_id", "left")
         .mapInPandas(remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
     )
