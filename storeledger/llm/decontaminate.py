@@ -46,6 +46,11 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+def with_next(words: np.ndarray) -> np.ndarray:
+    """Each word hashed together with the one after it; pairs are far rarer than words."""
+    return words * np.uint64(0x9E3779B97F4A7C15) ^ np.append(words[1:], np.uint64(0))
+
+
 @dataclass
 class Walks:
     """Random walks for items of about the same size, and the steps sampled from each."""
@@ -53,6 +58,7 @@ class Walks:
     stride: int
     steps: np.ndarray  # sampled steps by walk, rising
     turns: np.ndarray  # odd multipliers by walk and step
+    pairs: bool  # read each word with the next; not for items of a few words
 
     @staticmethod
     def plan(min_words: int, samples: int, agreement: float, recall: float, seed: int = 7) -> Walks:
@@ -63,11 +69,12 @@ class Walks:
         walks = math.ceil(math.log(1 - recall) / math.log(1 - agreement**samples))
         steps = np.array([np.sort(random.choice(length, samples, replace=False)) for _ in range(walks)])
         turns = random.integers(0, 2**63, (walks, length), np.uint64) * np.uint64(2) + np.uint64(1)
-        return Walks(stride, steps, turns)
+        return Walks(stride, steps, turns, min_words >= 4)
 
     def keys(self, words: np.ndarray, starts: np.ndarray, known: list[list[np.ndarray]] | None = None) -> Iterator[tuple]:
         """(walk, keys, starts) after each walk; with ``known``, only where each part of the key is known."""
         last = len(words) - 1
+        words = with_next(words) if self.pairs else words
         for walk, (steps, turns) in enumerate(zip(self.steps, self.turns, strict=True)):
             at, origin, key, parts = starts.copy(), starts, np.zeros(len(starts), np.uint64), []
             for step in range(steps[-1] + 1):
@@ -116,7 +123,7 @@ class ItemGroup:
 
     @staticmethod
     def build(items: list[tuple[int, list[str]]], hashes: WordHashes, min_words: int, recall: float) -> ItemGroup:
-        walks = Walks.plan(min_words, samples=min(3, min_words), agreement=0.8, recall=recall)
+        walks = Walks.plan(min_words, samples=min(3, min_words), agreement=0.7, recall=recall)
         known = [[[] for _ in range(walks.steps.shape[1])] for _ in walks.steps]
         owners: list[dict[int, list[tuple[int, int]]]] = [{} for _ in walks.steps]
         for number, words in items:
