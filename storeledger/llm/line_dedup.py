@@ -78,7 +78,9 @@ class LineRuns:
 
     def shared(self, min_docs: int) -> DataFrame:
         """Keys that at least ``min_docs`` of the added documents hold."""
-        return self.merged([run for level in self.levels for run in level]).where(F.col("n_docs") >= min_docs)
+        every = self.merged([run for level in self.levels for run in level])
+        # Written first, so that a join with it can split the rows of a very common line.
+        return self.work.keep(every.where(F.col("n_docs") >= min_docs))
 
 
 def drop_shared_lines(docs: DataFrame, runs: LineRuns, min_docs: int = 5) -> DataFrame:
