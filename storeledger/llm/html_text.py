@@ -131,7 +131,7 @@ def tree_rows(host: str, page: str | None) -> Iterator[tuple]:
     for block in found:
         value = _hash(block.text)
         labels = block.path.split("/")
-        for depth in range(2, len(labels)):
+        for depth in range(1, len(labels)):
             path = "/".join(labels[: depth + 1])
             below.setdefault(path, []).append(labels[depth + 1] if depth + 1 < len(labels) else "")
             yield host, path, "text", value, own
@@ -180,7 +180,7 @@ def low_branches(pages: DataFrame, min_pages: int = 5, threshold: float = 0.3, d
     importance = inner * F.col("presentation") + (1 - inner) * F.col("content")
     last = F.substring_index("path", "/", -1)
     return (
-        judged.where((importance < threshold) & ~F.split(last, r"\.")[0].isin(*MAIN_TAGS))
+        judged.where((importance < threshold) & ~F.split(last, r"\.")[0].isin("html", "body", *MAIN_TAGS))
         .groupBy("host")
         .agg(F.collect_set("path").alias("low"))
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(copyright|\(c\)|©)[^\n]*$"
+COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(copyright\s*(\(c\)|©|\d{4})|\(c\)|©)[^\n]*$"
 #: Spellings that stand for the same word.
 EQUIVALENT = {
     "licence": "license", "licenced": "licensed", "sublicence": "sublicense", "sub license": "sublicense",
