@@ -7,7 +7,7 @@ bounds AS (
   SELECT s.* FROM store_orders s, params p WHERE s.landed_at <= p.as_of
   QUALIFY row_number() OVER (PARTITION BY s.id ORDER BY s.landed_at DESC) = 1
 ), picked AS (
-  SELECT c.* FROM cur c, bounds b WHERE c.created_at::TIMESTAMPTZ >= b.start_at
+  SELECT c.* FROM cur c, bounds b WHERE c.created_at::TIMESTAMPTZ > b.start_at
 ), lines AS (
   SELECT picked.*, unnest(line_items) AS li, generate_subscripts(line_items, 1) - 1 AS line_pos FROM picked
 )

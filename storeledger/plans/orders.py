@@ -150,7 +150,7 @@ def since_local_midnight(orders: DataFrame, as_of, days: int, offset_hours: int
     offset = offset_hours * 3_600_000_000
     local = F.unix_micros(as_of_col(as_of)) + F.lit(offset) - F.lit(days * day)
     start = F.floor(local / F.lit(day)) * F.lit(day) - F.lit(offset)
-    return orders.filter(instant("created_at") >= F.timestamp_micros(start.cast("bigint")))
+    return orders.filter(instant("created_at") > F.timestamp_micros(start.cast("bigint")))
 
 
 def has_tag_prefix(tags: Column, prefixes) -> Column:

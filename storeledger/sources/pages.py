@@ -4,8 +4,9 @@ Extraction jobs save each API response page as it came (GraphQL pages wrap
 rows in ``data.<root>.edges[].node``; REST pages hold a list under one key).
 These readers declare the page schema, unwrap the wrappers with
 ``inline``/``transform`` and return the landed table layout used by every
-job, with money as ``DECIMAL(18,2)``.  A GraphQL page without ``data`` is an
-error, raised inside the scan.  ``landed_at`` is the page file's
+job, with money as ``DECIMAL(18,2)``.  A page without the object that
+holds its rows (an error page, or a truncated one) is an error, raised inside
+the scan.  ``landed_at`` is the page file's
 modification time.
 """
 
@@ -52,14 +53,13 @@ def _read_pages(spark: SparkSession, path: str, ddl: str, multi_line: bool) -> D
     return pages.select("*", F.col("_metadata.file_modification_time").alias("_landed_at"))
 
 
-def _require_data(pages: DataFrame) -> DataFrame:
-    """Fail the scan on a page without ``data`` (an API error response).
-
-    The check is part of the ``data`` column itself, so it cannot be pruned.
-    """
-    message = F.concat(F.lit("page without data: "), F.coalesce(F.col("errors"), F.lit("")))
-    checked = F.when(F.col("data").isNull(), F.raise_error(message)).otherwise(F.col("data"))
-    return pages.withColumn("data", checked)
+def _require(pages: DataFrame, root: str, missing: Column | None = None) -> DataFrame:
+    """``pages`` with an error raised in the scan where the object that holds the rows is missing."""
+    errors = F.col("errors") if "errors" in pages.columns else F.lit(None)
+    message = F.concat(F.lit(f"page without {root}: "), F.coalesce(errors, F.lit("")))
+    top = root.split(".")[0]
+    missing = F.col(root).isNull() if missing is None else missing
+    return pages.withColumn(top, F.when(missing, F.raise_error(message)).otherwise(F.col(top)))
 
 
 def _m(c: Column) -> Column:
@@ -72,7 +72,7 @@ def _amounts(arr: Column, pick) -> Column:
 
 def read_order_pages(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """GraphQL order pages to landed ``store_orders`` rows."""
-    pages = _require_data(_read_pages(spark, path, ORDER_PAGE, multi_line))
+    pages = _require(_read_pages(spark, path, ORDER_PAGE, multi_line), "data.orders")
     nodes = pages.select(F.explode("data.orders.edges").alias("e"), "_landed_at").select(
         F.col("e.node").alias("o"), "_landed_at"
     )
@@ -150,7 +150,7 @@ REST_ORDER_PAGE = """orders ARRAY<STRUCT<
 
 def read_rest_order_pages(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """REST order pages (``{"orders": [...]}``) to landed ``rest_orders`` rows."""
-    pages = _read_pages(spark, path, REST_ORDER_PAGE, multi_line)
+    pages = _require(_read_pages(spark, path, REST_ORDER_PAGE, multi_line), "orders")
     o = F.col("o")
     rows = pages.select(F.explode("orders").alias("o"), "_landed_at")
     return rows.select(
@@ -215,7 +215,7 @@ PRODUCT_PAGE = """data STRUCT<products: STRUCT<edges: ARRAY<STRUCT<node: STRUCT<
 
 def read_variant_pages(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Product pages flattened to one row per variant (the ``variants`` table)."""
-    pages = _require_data(_read_pages(spark, path, PRODUCT_PAGE, multi_line))
+    pages = _require(_read_pages(spark, path, PRODUCT_PAGE, multi_line), "data.products")
     products = pages.select(F.explode("data.products.edges.node").alias("p"))
     variants = products.select(
         F.col("p.id").alias("product_id"), F.explode("p.variants.edges.node").alias("v")
@@ -240,7 +240,7 @@ PAYOUT_PAGE = f"""data STRUCT<shopifyPaymentsAccount: STRUCT<payouts: STRUCT<edg
 
 def read_payout_pages(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Payout pages to ``payouts`` rows; an absent summary amount stays null."""
-    pages = _require_data(_read_pages(spark, path, PAYOUT_PAGE, multi_line))
+    pages = _require(_read_pages(spark, path, PAYOUT_PAGE, multi_line), "data.shopifyPaymentsAccount.payouts")
     n = F.col("n")
     s = n["summary"]
     rows = pages.select(F.explode("data.shopifyPaymentsAccount.payouts.edges.node").alias("n"))
@@ -269,7 +269,7 @@ LEDGER_PAGE = f"""data STRUCT<shopifyPaymentsAccount: STRUCT<balanceTransactions
 
 def read_ledger_pages(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Balance-ledger pages to ``balance_txns`` rows."""
-    pages = _require_data(_read_pages(spark, path, LEDGER_PAGE, multi_line))
+    pages = _require(_read_pages(spark, path, LEDGER_PAGE, multi_line), "data.shopifyPaymentsAccount.balanceTransactions")
     n = F.col("n")
     rows = pages.select(F.explode("data.shopifyPaymentsAccount.balanceTransactions.edges.node").alias("n"))
     return rows.select(
@@ -338,7 +338,10 @@ def _refund(r: Column) -> Column:
 
 def read_refund_doc_pages(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Per-order refund responses to ``refund_docs`` rows, list order kept."""
-    pages = _require_data(_read_pages(spark, path, REFUND_DOC_PAGE, multi_line))
+    pages = _read_pages(spark, path, REFUND_DOC_PAGE, multi_line)
+    # An order that is gone is null without errors.
+    failed = F.col("data").isNull() | (F.col("data.order").isNull() & F.col("errors").isNotNull())
+    pages = _require(pages, "data", failed)
     o = F.col("data.order")
     returns = F.transform(
         F.coalesce(o["returns"]["edges"], F.array()),

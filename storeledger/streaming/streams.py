@@ -157,6 +157,9 @@ def stock_settings(spark: SparkSession, out_dir: str) -> DataFrame:
 # ----------------------------------------------------------- invoice export
 
 
+INVOICE_TAG_ROWS = "order_id string, name string, tag string, tags_after array<string>"
+
+
 def run_invoice_export(
     stream: DataFrame,
     holidays: DataFrame | None,
@@ -196,7 +199,9 @@ def run_invoice_export(
         if done is not None and first_day is not None:
             # Tags are partitioned by the order's creation day, and an order can
             # only qualify within the look-back, so older partitions are pruned.
-            earlier = done.filter(F.col("created_day") >= F.lit(first_day)).select(
+            # This batch's own tags don't count: it may be replayed after a stop.
+            others = done.filter((F.col("created_day") >= F.lit(first_day)) & (F.col("batch_id") != batch_id))
+            earlier = others.select(
                 F.col("order_id").alias("id")
             )
             picked = picked.join(earlier, "id", "left_anti")
@@ -218,7 +223,7 @@ def run_invoice_export(
 
 
 def invoice_tags(spark: SparkSession, out_dir: str) -> DataFrame:
-    tags = read_log(spark, os.path.join(out_dir, "tags"))
+    tags = read_log(spark, os.path.join(out_dir, "tags"), INVOICE_TAG_ROWS)
     return tags.select("order_id", "name", "tag", "tags_after")
 
 
