@@ -17,83 +17,53 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
+from storeledger.llm.substrings import SubstringHashes
+
 SLOTS = 128
 EMPTY = 0xFFFF
-#: Odd multipliers for hashing modulo 2**64.
-BASE, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-
+#: Texts hashed together, in characters; bounds the memory beside the longest text.
+CHUNK_CHARS = 500_000
 
-def phrase_ends(text: str) -> list[int]:
-    """Where each phrase of the text ends; the last may repeat an earlier one.
 
-    Every beginning of a phrase is itself a phrase, so the end is searched from
-    the length of the phrase before, which is mostly near.
-    """
+def phrase_ends(text: str, offset: int = 0) -> list[int]:
+    """Where each phrase of the text ends, plus ``offset``; the last may repeat an earlier one."""
     seen: set[str] = set()
     ends: list[int] = []
-    start, size, length = 0, 1, len(text)
-    while start < length:
-        end = min(start + size, length)
-        phrase = text[start:end]
-        if phrase in seen:
-            while phrase in seen and end < length:
-                end += 1
-                phrase = text[start:end]
-        else:
-            while end - start > 1 and (shorter := text[start : end - 1]) not in seen:
-                end -= 1
-                phrase = shorter
-        seen.add(phrase)
-        ends.append(end)
-        start, size = end, end - start
-    return ends
-
-
-def _powers(base: np.uint64, count: int) -> np.ndarray:
-    steps = np.full(count, base, np.uint64)
-    steps[:1] = 1
-    return np.cumprod(steps, dtype=np.uint64)
-
-
-class Signer:
-    """Turns texts into fingerprints; keeps the power tables between texts."""
-
-    def __init__(self) -> None:
-        self.up = self.down = np.empty(0, np.uint64)
-
-    def phrase_hashes(self, text: str) -> np.ndarray:
-        """One 64-bit hash per phrase, equal for equal phrases."""
-        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-        if len(codes) > len(self.up):
-            size = 2 * len(codes)
-            self.up, self.down = _powers(BASE, size), _powers(BASE_INVERSE, size)
-        ends = np.array(phrase_ends(text), np.int64)
-        starts = np.concatenate([[0], ends[:-1]])
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((codes + MIX) * self.up[: len(codes)], dtype=np.uint64)])
-        hashes = (sums[ends] - sums[starts]) * self.down[starts]
-        for shift in (32, 29, 32):
-            hashes = (hashes ^ (hashes >> np.uint64(shift))) * MIX
-        return hashes ^ (hashes >> np.uint64(32))
-
-    def sign(self, text: str | None) -> str:
-        slots = np.full(SLOTS, EMPTY, np.uint64)
-        if text:
-            least = np.full(SLOTS, ~np.uint64(0), np.uint64)
-            hashes = self.phrase_hashes(text)
-            at = (hashes % np.uint64(SLOTS)).astype(np.int64)
-            np.minimum.at(least, at, hashes)
-            used = np.unique(at)
-            # Bits that neither chose the slot nor made the hash the smallest.
-            slots[used] = (least[used] >> np.uint64(8)) % np.uint64(EMPTY)
-        return slots.astype(">u2").tobytes().hex()
+    phrase, end = "", offset
+    for end, character in enumerate(text, offset + 1):
+        phrase += character
+        if phrase not in seen:
+            seen.add(phrase)
+            ends.append(end)
+            phrase = ""
+    return [*ends, end] if phrase else ends
+
+
+def sign(texts: list[str], hashes: SubstringHashes) -> list[str]:
+    """The fingerprints of some texts, hashed together."""
+    ends, counts, length = [], [], 0
+    for text in texts:
+        found = phrase_ends(text, length)
+        ends += found
+        counts.append(len(found))
+        length += len(text)
+    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    phrases = hashes.of(codes, np.array([0, *ends[:-1]], np.int64)[: len(ends)], np.array(ends, np.int64))
+    at = np.repeat(np.arange(len(texts)) * SLOTS, counts) + (phrases % np.uint64(SLOTS)).astype(np.int64)
+    least = np.full(len(texts) * SLOTS, ~np.uint64(0))
+    np.minimum.at(least, at, phrases)
+    # Bits that neither chose the slot nor made the hash the smallest.
+    slots = np.full(len(least), EMPTY, ">u2")
+    slots[at] = (least[at] >> np.uint64(8)) % np.uint64(EMPTY)
+    return [row.tobytes().hex() for row in slots.reshape(-1, SLOTS)]
 
 
 @F.pandas_udf(StringType())
 def lz_fingerprint(text: pd.Series) -> pd.Series:
-    """The fingerprint of a text column as hexadecimal digits, four per slot."""
-    signer = Signer()
-    return pd.Series([signer.sign(t) for t in text], dtype=object)
+    """The fingerprint of a text column as hexadecimal digits."""
+    hashes, text = SubstringHashes(), text.fillna("")
+    chunks = text.groupby((text.str.len().cumsum() // CHUNK_CHARS).array)
+    return pd.Series([s for _, chunk in chunks for s in sign(chunk.tolist(), hashes)], dtype=object)
 
 
 def _slots(column: pd.Series) -> np.ndarray:

@@ -3,7 +3,8 @@
 Every string of ``size`` bytes has one anchor: its smallest hashed k-gram.  Equal
 strings have equal anchors, so the surroundings of equal anchors are brought
 together and all else is left out.  Surroundings that are equal as a whole are
-settled at once; the others are compared through Burrows-Wheeler transforms.
+settled by their hashes, without moving text; of the others, the first document
+with each sends its own, and these are compared through Burrows-Wheeler transforms.
 
 The surroundings form shards.  Each shard is sorted alone, to ``size`` bytes, and
 keeps only its transform: the bytes before each suffix, in order.  The shards are
@@ -23,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storeledger.llm.substrings import SubstringHashes
+
 GRAM = 20
 #: Text scanned for anchors, and surroundings merged, at a time.
 SCAN_BYTES, MERGE_BYTES, SHARDS = 4_000_000, 4_000_000, 4
@@ -39,11 +42,14 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def anchors(texts: list[bytes], size: int) -> pd.DataFrame:
-    """(anchor, text, start, count): runs of neighbouring ``size``-byte strings with the same anchor."""
+def anchors(texts: list[bytes], size: int, hashes: SubstringHashes) -> pd.DataFrame:
+    """(anchor, near, text, start, end): bytes around each anchor, and their hash.
+
+    They are those of all neighbouring ``size``-byte strings with the same anchor.
+    """
     codes = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64)
     if len(codes) < size:
-        return pd.DataFrame({c: np.empty(0, np.int64) for c in ("anchor", "text", "start", "count")})
+        return pd.DataFrame({c: np.empty(0, np.int64) for c in ("anchor", "near", "text", "start", "end")})
     four = codes[:-3] << np.uint64(24) | codes[1:-2] << np.uint64(16) | codes[2:-1] << np.uint64(8) | codes[3:]
     eight = four[:-4] << np.uint64(32) | four[4:]
     grams = len(codes) - GRAM + 1
@@ -58,11 +64,19 @@ def anchors(texts: list[bytes], size: int) -> pd.DataFrame:
     border = np.concatenate([[True], (found[1:] != found[:-1]) | (text[1 : len(found)] != text[: len(found) - 1])])
     border[1:] |= whole[1:] != whole[:-1]
     starts = np.flatnonzero(border)
-    runs = pd.DataFrame(
-        {"anchor": found[starts].view(np.int64), "text": text[starts], "start": starts, "count": np.diff(np.append(starts, len(found)))}
+    ends = np.append(starts[1:], len(found)) + size - 1
+    starts, ends = starts[whole[starts]], ends[whole[starts]]
+    near, owner = hashes.of(codes, starts, ends), text[starts]
+    first = (np.cumsum(lengths) - lengths)[owner]
+    return pd.DataFrame(
+        {
+            "anchor": found[starts].view(np.int64),
+            "near": near.view(np.int64),
+            "text": owner,
+            "start": starts - first,
+            "end": ends - first,
+        }
     )
-    runs = runs[whole[starts]]
-    return runs.assign(start=runs["start"] - (np.cumsum(lengths) - lengths)[runs["text"]])
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
@@ -75,6 +89,13 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, lis
             yield batch.iloc[low:high], texts[low:high]
 
 
+def _by_text(lists: pd.Series) -> pd.DataFrame:
+    """(text, near) of each row's list, with texts numbered from 0."""
+    rows = lists.reset_index(drop=True).dropna()
+    near = np.concatenate([np.empty(0, np.int64), *rows])
+    return pd.DataFrame({"text": np.repeat(rows.index.to_numpy(np.int32), rows.map(len)), "near": near})
+
+
 class Shard:
     """Strings sorted by their first ``size`` bytes from every position, read round and round."""
 
@@ -141,46 +162,47 @@ def _runs(marked: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
 
 
 class Surroundings:
-    """Collects surroundings by anchor, in order of doc_id, and says which bytes repeat."""
+    """Collects surroundings by anchor, each from the first document that holds it, and says which bytes repeat."""
 
     def __init__(self, size: int):
         self.size = size
         self.anchor: int | None = None
-        self.group: dict[bytes, list[tuple[int, int]]] = {}
-        self.waiting: list[tuple[bytes, list[tuple[int, int]]]] = []
+        self.group: dict[bytes, tuple[int, list[int]]] = {}
+        self.waiting: list[tuple[bytes, tuple[int, list[int]]]] = []
         self.bytes = 0
 
     def add(self, anchor: int, doc_id: int, start: int, text: bytes) -> Iterator[tuple[int, int, int]]:
         if anchor != self.anchor:
             yield from self.close_group()
             self.anchor = anchor
-        places = self.group.setdefault(text, [])
-        if places and places[0][0] < doc_id:
-            yield doc_id, start, start + len(text)
-        else:
-            places.append((doc_id, start))
+        self.group.setdefault(text, (doc_id, []))[1].append(start)
 
     def close_group(self) -> Iterator[tuple[int, int, int]]:
-        if len(self.group) > 1:
-            self.waiting += self.group.items()
-            self.bytes += sum(map(len, self.group))
+        self.waiting += self.group.items()
+        self.bytes += sum(map(len, self.group))
         self.group = {}
         if self.bytes >= MERGE_BYTES:
             yield from self.flush()
 
     def flush(self) -> Iterator[tuple[int, int, int]]:
-        """Compares what waits; each text is new in its first document, but parts of it may not be."""
+        """Compares what waits; each text is new in its document, but parts of it may not be."""
         if not self.waiting:
             return
-        owners = np.array([places[0][0] for _, places in self.waiting])
+        owners = np.array([doc_id for _, (doc_id, _) in self.waiting])
         holders = first_holders([text for text, _ in self.waiting], owners, self.size)
-        for (text, places), first, own in zip(self.waiting, holders, owners.tolist(), strict=True):
-            for low, high in _runs(first[: len(text) - self.size + 1] < own, self.size):
-                for doc_id, start in places:
+        for (text, (doc_id, starts)), first in zip(self.waiting, holders, strict=True):
+            for low, high in _runs(first[: len(text) - self.size + 1] < doc_id, self.size):
+                for start in starts:
                     yield doc_id, start + low, start + high
         self.waiting, self.bytes = [], 0
 
 
+def joined(runs: pd.DataFrame) -> pd.DataFrame:
+    """Overlapping runs of each text, in order, made one; the first gives the anchor."""
+    gap = (runs["text"] != runs["text"].shift()) | (runs["start"] > runs["end"].shift())
+    return runs.groupby(gap.cumsum()).agg({"anchor": "first", "text": "first", "start": "first", "end": "last"})
+
+
 def by_id(docs: DataFrame) -> DataFrame:
     """Texts dealt out by doc_id, the same way each time, so Spark shuffles them once for several joins."""
     return docs.select("doc_id", "text").repartition("doc_id")
@@ -194,43 +216,54 @@ def repeated_spans(docs: DataFrame, size: int = 50) -> DataFrame:
     """
 
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = SubstringHashes()
         for rows, texts in _chunks(batches):
-            found = anchors(texts, size)[["anchor", "text"]].drop_duplicates()
-            yield pd.DataFrame({"anchor": found["anchor"].array, "doc_id": rows["doc_id"].to_numpy()[found["text"]]})
+            found = anchors(texts, size, hashes)[["anchor", "near", "text"]].drop_duplicates()
+            doc_ids = rows["doc_id"].to_numpy()[found["text"]]
+            yield pd.DataFrame({"anchor": found["anchor"].array, "near": found["near"].array, "doc_id": doc_ids})
 
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = SubstringHashes()
         for rows, texts in _chunks(batches):
-            shared = [a for a in rows["shared"] if a is not None]
-            found = anchors(texts, size)
-            found = found[np.isin(found["anchor"], np.concatenate(shared) if shared else [])]
-            near = [texts[t][s : s + n + size - 1] for t, s, n in zip(found["text"], found["start"], found["count"], strict=True)]
-            doc_ids = rows["doc_id"].to_numpy()[found["text"]]
-            yield pd.DataFrame({"anchor": found["anchor"].array, "doc_id": doc_ids, "start": found["start"].array, "near": near})
+            # Surroundings may be new in one document and held by another, so both are looked up by document.
+            found = anchors(texts, size, hashes)
+            held, new = (found.merge(_by_text(rows[column]), on=["text", "near"]) for column in ("held", "new"))
+            near = [texts[t][s:e] for t, s, e in zip(new["text"], new["start"], new["end"], strict=True)]
+            for part, text in ((joined(held), None), (new, near)):
+                doc_ids = rows["doc_id"].to_numpy()[part["text"]].astype(np.int64)
+                yield part[["anchor", "start", "end"]].assign(doc_id=doc_ids, near=text)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         near = Surroundings(size)
         names = ["doc_id", "start", "end"]
         for batch in batches:
-            rows = zip(*(batch[c].tolist() for c in ("anchor", "doc_id", "start", "near")), strict=True)
+            settled = batch["near"].isna()
+            yield batch.loc[settled, names]
+            rows = zip(*(batch.loc[~settled, c].tolist() for c in ("anchor", "doc_id", "start", "near")), strict=True)
             yield pd.DataFrame([span for row in rows for span in near.add(*row)], columns=names)
         yield pd.DataFrame([*near.close_group(), *near.flush()], columns=names)
 
-    holders = Window.partitionBy("anchor")
+    same_anchor, same_near = Window.partitionBy("anchor"), Window.partitionBy("anchor", "near")
     shared = (
         docs.where("doc_id is not null")
         .select("doc_id", "text")
-        .mapInPandas(find_anchors, "anchor long, doc_id long")
-        .withColumns({"low": F.min("doc_id").over(holders), "high": F.max("doc_id").over(holders)})
-        .where("low < high")
+        .mapInPandas(find_anchors, "anchor long, near long, doc_id long")
+        .repartition("anchor")
+        .withColumn("first", F.min("doc_id").over(same_near))
+        .withColumns({"low": F.min("first").over(same_anchor), "high": F.max("first").over(same_anchor)})
+        .where("first < doc_id or low < high")
         .groupBy("doc_id")
-        .agg(F.collect_list("anchor").alias("shared"))
+        .agg(
+            F.collect_list(F.when(F.col("first") < F.col("doc_id"), F.col("near"))).alias("held"),
+            F.collect_list(F.when(F.col("first") == F.col("doc_id"), F.col("near"))).alias("new"),
+        )
     )
     return (
         by_id(docs)
         .join(shared, "doc_id", "left")
-        .mapInPandas(cut_out, "anchor long, doc_id long, start int, near binary")
+        .mapInPandas(cut_out, "anchor long, start int, end int, doc_id long, near binary")
         .repartition("anchor")
-        .sortWithinPartitions("anchor", "doc_id")
+        .sortWithinPartitions("anchor")
         .mapInPandas(compare, "doc_id long, start int, end int")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
