@@ -62,7 +62,7 @@ def sign(texts: list[str], hashes: SubstringHashes) -> list[str]:
 def lz_fingerprint(text: pd.Series) -> pd.Series:
     """The fingerprint of a text column as hexadecimal digits."""
     hashes, text = SubstringHashes(), text.fillna("")
-    chunks = text.groupby((text.str.len().cumsum() // CHUNK_CHARS).array)
+    chunks = text.groupby((text.str.len().cumsum() // CHUNK_CHARS).to_numpy())
     return pd.Series([s for _, chunk in chunks for s in sign(chunk.tolist(), hashes)], dtype=object)
 
 

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from storeledger.llm.substrings import SubstringHashes
 
 GRAM = 20
-#: Text scanned for anchors, and surroundings merged, at a time.
-SCAN_BYTES, MERGE_BYTES, SHARDS = 4_000_000, 4_000_000, 4
+#: Text scanned for anchors, and surroundings merged, at a time.  Sorting is fastest within the processor's cache.
+SCAN_BYTES, MERGE_BYTES, SHARDS = 4_000_000, 200_000, 4
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93), np.uint64(0xBF58476D1CE4E5B9))
 
 
@@ -119,9 +119,9 @@ def merge(shards: list[Shard], size: int) -> tuple[np.ndarray, np.ndarray]:
     interleave = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s.order) for s in shards])
     interval = np.zeros(len(interleave), np.int32)
     symbols = np.empty(len(interleave), np.uint16)
+    transforms = np.concatenate([s.transform for s in shards])
     for _ in range(size // 2):
-        for number, shard in enumerate(shards):
-            symbols[interleave == number] = shard.transform
+        symbols[np.argsort(interleave, kind="stable")] = transforms
         rows = np.argsort(symbols, kind="stable")
         interleave, interval, ordered = interleave[rows], interval[rows], symbols[rows]
         border = (interval[1:] != interval[:-1]) | (ordered[1:] != ordered[:-1])
