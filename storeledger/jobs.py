@@ -220,7 +220,7 @@ def picking_export(spark, base_dir, as_of=None, days=2) -> DataFrame:
     cur = rest_orders.current_rest_orders_where(
         t.rest_orders, a, lambda c: rest_orders.picking_orders(c, a, days)
     )
-    return rest_orders.picking_export(cur, _catalog(t), a, days).drop("line_pos")
+    return rest_orders.picking_export(cur, _catalog(t), a, days).select(*rest_orders.PICKING_COLUMNS)
 
 
 def paid_order_dump(spark, base_dir, as_of=None, days=7) -> DataFrame:
@@ -243,6 +243,22 @@ def accounting_export_rest(spark, base_dir, as_of=None, days=3) -> DataFrame:
     return rest_orders.accounting_export_rest(cur, _catalog(t), a, days)
 
 
+def order_export_run(
+    spark, base_dir, as_of="2026-03-01T00:00:00Z", out_path=None, run_ts=None, days=(None, None, None)
+) -> DataFrame:
+    """Write the picking, accounting and dump files of REST orders; one report row per export.
+
+    ``days`` are the look-backs of the three exports; without them all orders
+    count.  Files go to ``out_path``, or to a fresh folder of the shared workspace.
+    """
+    from storeledger.plans import runs
+    from storeledger.sinks.files import run_stamp
+
+    t = _t(spark, base_dir)
+    out_path = out_path or fresh_folder(spark, "order-export")
+    return runs.order_export_run(t.rest_orders, _catalog(t), as_of, out_path, run_ts or run_stamp(), *days)
+
+
 # --------------------------------------------------------------- catalog
 
 
@@ -377,10 +393,11 @@ def approx_feed_barcode_count(spark, base_dir) -> DataFrame:
 
 
 def stock_demand_forecast(spark, base_dir, as_of=None) -> DataFrame:
-    """Next month's units per barcode and the replenishment they imply."""
+    """The running month's units per barcode, from the complete months before, and the replenishment they imply."""
     t = _t(spark, base_dir)
-    cur = orders.current_orders_full(t.store_orders, _store_state_as_of(t, as_of))
-    return inventory.stock_demand_forecast(cur, t.stock_feed, _catalog(t))
+    a = _store_state_as_of(t, as_of)
+    cur = orders.current_orders_full(t.store_orders, a)
+    return inventory.stock_demand_forecast(cur, t.stock_feed, _catalog(t), _run_date(a, None))
 
 
 def load_control_list(spark, base_dir) -> DataFrame:

@@ -55,18 +55,20 @@ def attach_single_row(df: DataFrame, single: DataFrame) -> DataFrame:
     return df.withColumns({c: single.select(c).scalar() for c in single.columns})
 
 
-def left_join_nullable_key(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+def left_join_nullable_key(left: DataFrame, right: DataFrame, left_key: str, right_key: str, row_key: Sequence[str]) -> DataFrame:
     """Left join that spreads rows with a null key instead of piling them up.
 
     Null keys never match, but a plain left join still sends every such row
     to the one reducer that owns the null hash; when a large share of rows
     has no key, that reducer becomes the bottleneck.  Null keys are replaced
-    by distinct values that cannot match (a control character prefix and a
-    row id) so they hash evenly, in the same single pass over ``left``.
+    by values that cannot match (a control character prefix and a hash of
+    ``row_key``, the columns that tell rows apart) so they hash evenly, in the
+    same single pass over ``left``.  A retried task gives its rows the same
+    values, so none is lost or doubled.
     """
     spread = F.coalesce(
         F.col(left_key),
-        F.concat(F.lit("\u0000"), F.monotonically_increasing_id().cast("string")),
+        F.concat(F.lit("\u0000"), F.xxhash64(*row_key).cast("string")),
     )
     keyed = left.withColumn("_join_key", spread)
     joined = keyed.join(right, keyed["_join_key"] == right[right_key], "left")

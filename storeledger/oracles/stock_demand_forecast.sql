@@ -1,4 +1,4 @@
--- Next month's units per carried barcode: mean of the last three months of active-line units.
+-- The running month's units per carried barcode: mean of the last three complete months of active-line units.
 WITH cur AS (
   SELECT * FROM store_orders
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC) = 1
@@ -11,7 +11,7 @@ WITH cur AS (
     AND coalesce(regexp_replace(li.variant.barcode, '^\s+|\s+$', '', 'g'), '') <> ''
   GROUP BY 1, 2
 ), bounds AS (
-  SELECT max(substr(created_at, 1, 7)) AS last_month FROM cur
+  SELECT strftime(make_timestamp(epoch_us(max(landed_at))) - INTERVAL 1 MONTH, '%Y-%m') AS last_month FROM store_orders
 ), b AS (
   SELECT last_month,
          strftime(CAST(last_month || '-01' AS DATE) - INTERVAL 2 MONTH, '%Y-%m') AS first_month,

@@ -4,8 +4,9 @@ Sold lines are the lines of current orders; a line counts as refunded when a
 refund of its order (under a return or direct, each refund id once) holds a
 line with the same trimmed barcode.  Orders are split by creation month:
 older months train, the newest ``holdout_months`` are scored as "new"
-orders.  Features are the barcode's smoothed refund rate learned on the
-training months, the price, quantity, a discount flag and the currency; a
+orders.  Every line is scored; one without a barcode has the overall rate.
+Features are the barcode's smoothed refund rate learned on the training months
+(a training line's own outcome is left out of its rate), the price, quantity, a discount flag and the currency; a
 logistic regression from Spark MLlib is fitted on the training lines, all
 of it distributed.
 """
@@ -40,11 +41,11 @@ def sold_lines(orders: DataFrame) -> DataFrame:
         "currency",
         "month",
         F.col("line_pos").cast("int").alias("line_pos"),
-        strip_ws("li.variant.barcode").alias("barcode"),
-        F.col("li.quantity").cast("double").alias("quantity"),
+        F.nullif(strip_ws("li.variant.barcode"), F.lit("")).alias("barcode"),
+        F.coalesce(F.col("li.quantity").cast("double"), F.lit(0.0)).alias("quantity"),
         F.col("li.unit_price").cast("double").alias("unit_price"),
-        (sum_money_array(F.col("li.discounts")) > 0).cast("double").alias("discounted"),
-    ).filter(F.col("barcode").isNotNull() & (F.col("barcode") != "") & (F.col("quantity") > 0))
+        F.coalesce((sum_money_array(F.col("li.discounts")) > 0).cast("double"), F.lit(0.0)).alias("discounted"),
+    )
 
 
 def refunded_keys(refund_docs: DataFrame) -> DataFrame:
@@ -82,24 +83,21 @@ def split_by_month(lines: DataFrame, holdout_months: int) -> tuple[DataFrame, Da
     return train, test
 
 
-def barcode_rates(train: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Smoothed refund rate per barcode learned on the training lines."""
-    overall = train.agg(F.avg("refunded").alias("p0"))
-    per = train.groupBy("barcode").agg(F.sum("refunded").alias("k"), F.count(F.lit(1)).alias("n"))
-    rated = attach_single_row(per, overall)
-    return rated.select(
-        "barcode",
-        ((F.col("k") + F.lit(PRIOR_LINES) * F.col("p0")) / (F.col("n") + F.lit(PRIOR_LINES))).alias(
-            "barcode_rate"
-        ),
-    ), overall
+def barcode_counts(train: DataFrame) -> DataFrame:
+    """Refunded and sold training lines per barcode."""
+    known = train.filter(F.col("barcode").isNotNull())
+    return known.groupBy("barcode").agg(F.sum("refunded").alias("k"), F.count(F.lit(1)).alias("n"))
 
 
-def _features(lines: DataFrame, rates: DataFrame, overall: DataFrame) -> DataFrame:
-    j = attach_single_row(lines.join(rates, "barcode", "left"), overall)
-    return j.withColumn("barcode_rate", F.coalesce("barcode_rate", "p0")).withColumn(
-        "log_price", F.log1p(F.greatest(F.col("unit_price"), F.lit(0.0)))
-    ).drop("p0")
+def _features(lines: DataFrame, counts: DataFrame, overall: DataFrame, counted: bool) -> DataFrame:
+    """Adds the features; ``counted`` lines are part of ``counts`` and leave themselves out."""
+    j = attach_single_row(lines.join(counts, "barcode", "left"), overall)
+    own = F.when(F.col("n").isNotNull(), F.lit(int(counted))).otherwise(0)
+    k = F.coalesce("k", F.lit(0.0)) - own * F.col("refunded")
+    n = F.coalesce("n", F.lit(0)) - own
+    rate = (k + F.lit(PRIOR_LINES) * F.col("p0")) / (n + F.lit(PRIOR_LINES))
+    price = F.log1p(F.greatest(F.col("unit_price"), F.lit(0.0)))
+    return j.withColumns({"barcode_rate": rate, "log_price": price}).drop("p0", "k", "n")
 
 
 def refund_propensity(orders: DataFrame, refund_docs: DataFrame, holdout_months: int = 2) -> DataFrame:
@@ -110,9 +108,9 @@ def refund_propensity(orders: DataFrame, refund_docs: DataFrame, holdout_months:
     """
     lines = labelled_lines(orders, refund_docs)
     train, test = split_by_month(lines, holdout_months)
-    rates, overall = barcode_rates(train)
-    train_f = _features(train, rates, overall)
-    test_f = _features(test, rates, overall)
+    counts, overall = barcode_counts(train), train.agg(F.avg("refunded").alias("p0"))
+    train_f = _features(train, counts, overall, counted=True)
+    test_f = _features(test, counts, overall, counted=False)
     stages = [
         StringIndexer(inputCol="currency", outputCol="currency_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["currency_ix"], outputCols=["currency_vec"], handleInvalid="keep"),

@@ -106,7 +106,7 @@ def explain_refunds(refund_txns: DataFrame, refund_docs: DataFrame, keep_all: bo
         F.lit(True).alias("_has_doc"),
     )
     if keep_all:
-        c = left_join_nullable_key(refund_txns, docs, "order_name", "_doc_order_name")
+        c = left_join_nullable_key(refund_txns, docs, "order_name", "_doc_order_name", ["id"])
     else:
         c = refund_txns.join(docs, F.col("order_name") == F.col("_doc_order_name"))
     c = c.drop("_doc_order_name").withColumn("A", F.abs("amount").cast(MONEY))

@@ -96,16 +96,19 @@ def catalog_barcodes_by_bare_id(catalog: DataFrame) -> DataFrame:
 
 
 def attach_barcode(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Left lookup of a line's barcode: no variant gives ``Unavailable``, a null barcode ''."""
+    """Left lookup of a barcode by order_id and line_pos: no variant gives ``Unavailable``, a null barcode ''."""
     found = catalog_barcodes_by_bare_id(catalog)
-    j = left_join_nullable_key(lines, found, "variant_id", "_vid")
+    j = left_join_nullable_key(lines, found, "variant_id", "_vid", ["order_id", "line_pos"])
     sku = F.when(F.col("_v").isNull(), F.lit(UNAVAILABLE)).otherwise(
         F.coalesce(F.col("_v.barcode"), F.lit(""))
     )
     return j.withColumn("sku", sku).drop("_vid", "_v")
 
 
-def created_within(orders: DataFrame, as_of, days: int) -> DataFrame:
+def created_within(orders: DataFrame, as_of, days: int | None) -> DataFrame:
+    """Orders created in the last ``days``; all of them without a number."""
+    if days is None:
+        return orders
     return orders.filter(instant("created_at") > lookback_start(as_of_col(as_of), days))
 
 
@@ -150,10 +153,12 @@ def picking_export(orders: DataFrame, catalog: DataFrame, as_of, days: int = 2)
     """Picking list rows: order number, barcode, quantity, order date."""
     picked = picking_orders(orders, as_of, days)
     lines = picked.select(
+        F.col("id").alias("order_id"),
         "order_number",
         "created_at",
         F.posexplode("line_items").alias("line_pos", "li"),
     ).select(
+        "order_id",
         "order_number",
         "created_at",
         "line_pos",
@@ -167,6 +172,7 @@ def picking_export(orders: DataFrame, catalog: DataFrame, as_of, days: int = 2)
         "quantity",
         written_date("created_at").alias("order_date"),
         F.col("line_pos").cast("int").alias("line_pos"),
+        "order_id",
     )
 
 
@@ -216,7 +222,7 @@ def paid_order_dump(orders: DataFrame, catalog: DataFrame, as_of, days: int = 7)
         F.inline(F.concat(F.transform("line_items", line_row), F.array(header))),
     )
     found = catalog_barcodes_by_bare_id(catalog)
-    return left_join_nullable_key(rows, found, "variant_id", "_vid").select(
+    return left_join_nullable_key(rows, found, "variant_id", "_vid", ["order_id", "line_pos"]).select(
         "order_id",
         "name",
         "row_kind",
@@ -249,7 +255,7 @@ def accounting_export_rest(
         F.flatten(F.transform(F.col("shipping_lines"), lambda s: F.coalesce(s["taxes"], F.array())))
     )
     lines = picked.select(
-        "id",
+        F.col("id").alias("order_id"),
         "order_number",
         "created_at",
         "financial_status",
@@ -278,7 +284,7 @@ def accounting_export_rest(
         return F.when(first, F.col(c))
 
     return lines.select(
-        F.col("id").alias("order_id"),
+        "order_id",
         F.col("line_pos").cast("int").alias("line_pos"),
         F.col("order_number").cast("string").alias("order_number"),
         written_date("created_at").alias("order_date"),

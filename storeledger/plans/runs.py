@@ -14,13 +14,16 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.functions.workspace import Workspace
 from storeledger.plans import catalog as catalog_plans
 from storeledger.plans import costing, inventory, orders
+from storeledger.plans import rest_orders as rest
 from storeledger.sinks.files import (
     append_new_rows,
     write_export_csv,
     write_keyed_table,
     write_quarantine,
+    write_raw_dump,
     write_sheet,
 )
 from storeledger.sources.stock_feed import rejected_lines
@@ -48,6 +51,63 @@ def invoice_run(
     return {"export": export, "tags": tags}
 
 
+def order_export_run(
+    rest_orders: DataFrame,
+    catalog: DataFrame,
+    as_of,
+    out_path: str,
+    run_ts: str,
+    picking_days: int | None = 2,
+    accounting_days: int | None = 3,
+    dump_days: int | None = 7,
+) -> DataFrame:
+    """Write the picking, accounting and raw dump files of REST orders; report what each holds.
+
+    Every export has a current file and a copy stamped ``run_ts``; one without
+    rows writes no file.  The report has a row per export with the orders, rows
+    and units counted in the current file as read back.
+    """
+    spark = rest_orders.sparkSession
+    work = Workspace(spark, "order-exports")
+
+    def export(name: str, plan, picks, days: int | None, write) -> DataFrame:
+        picked = rest.current_rest_orders_where(rest_orders, as_of, lambda c: picks(c, as_of, days))
+        rows = work.keep(plan(picked, catalog, as_of, days))
+        written = None if rows.isEmpty() else write(rows, os.path.join(out_path, name))
+        work.discard(rows)
+        if written is None:
+            written = spark.createDataFrame([], "order_key string, quantity int")
+        return written.agg(
+            F.lit(name).alias("export"),
+            F.count_distinct("order_key").alias("orders"),
+            F.count(F.lit(1)).alias("file_rows"),
+            F.coalesce(F.sum(F.col("quantity").cast("bigint")), F.lit(0)).alias("units"),
+        )
+
+    def layout_file(layout, header: bool):
+        def write(rows: DataFrame, path: str) -> DataFrame:
+            write_export_csv(rows, layout, path, run_ts=run_ts, header=header)
+            schema = ", ".join(f"{name} string" for name, _ in layout)
+            back = spark.read.schema(schema).option("header", header).csv(os.path.join(path, "current"))
+            return back.withColumnRenamed("order_number", "order_key")
+
+        return write
+
+    def dump_files(rows: DataFrame, path: str) -> DataFrame:
+        for folder in ("current", os.path.join("archive", f"run_ts={run_ts}")):
+            write_raw_dump(rows, os.path.join(path, folder))
+        back = spark.read.schema(rows.schema).json(os.path.join(path, "current", "json"))
+        return back.withColumnRenamed("order_id", "order_key")
+
+    picking = layout_file([(c, c) for c in rest.PICKING_COLUMNS], header=False)
+    accounting = layout_file(orders.ACCOUNTING_LAYOUT, header=True)
+    return (
+        export("picking", rest.picking_export, rest.picking_orders, picking_days, picking)
+        .union(export("accounting", rest.accounting_export_rest, rest.accounting_orders, accounting_days, accounting))
+        .union(export("dump", rest.paid_order_dump, rest.paid_dump_orders, dump_days, dump_files))
+    )
+
+
 def stock_sync_run(
     drop: DataFrame,
     catalog: DataFrame,

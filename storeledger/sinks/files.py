@@ -31,6 +31,12 @@ def as_text(df: DataFrame, layout) -> DataFrame:
     return df.select(*cols)
 
 
+def lines_in_order(df: DataFrame, order_key: str = "order_id", line_key: str | None = "line_pos") -> DataFrame:
+    """Each order's rows together and in line order; rows without a line number, such as headers, come last."""
+    lines = [F.col(line_key).asc_nulls_last()] if line_key and line_key in df.columns else []
+    return df.repartition(order_key).sortWithinPartitions(order_key, *lines)
+
+
 def write_export_csv(
     df: DataFrame,
     layout,
@@ -52,8 +58,7 @@ def write_export_csv(
         return False
     staged = df
     if order_key and order_key in df.columns:
-        sort_cols = [order_key] + ([line_key] if line_key and line_key in df.columns else [])
-        staged = df.repartition(order_key).sortWithinPartitions(*sort_cols)
+        staged = lines_in_order(df, order_key, line_key)
     text = as_text(staged, layout)
     opts = {"header": str(header).lower(), "emptyValue": "", "nullValue": "", "lineSep": "\n", "encoding": "UTF-8"}
     text.write.mode("overwrite").options(**opts).csv(os.path.join(path, "current"))
@@ -71,7 +76,8 @@ def run_stamp(now: dt.datetime | None = None) -> str:
 
 
 def write_raw_dump(df: DataFrame, path: str) -> None:
-    """The same records as flat CSV (nested values as JSON text) and as nested JSON."""
+    """The same order rows, in order, as flat CSV (nested values as JSON text) and as nested JSON."""
+    df = lines_in_order(df)
     layout = [(c, c) for c in df.columns]
     as_text(df, layout).write.mode("overwrite").option("header", "true").csv(
         os.path.join(path, "csv")

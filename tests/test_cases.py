@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from storeledger.functions.style import sheet_colour, sheet_style, style_colour_key
-from storeledger.plans import costing, orders, payouts, refunds, rest_orders
+from storeledger.plans import costing, inventory, orders, payouts, propensity, refunds, rest_orders
 from storeledger.plans.requests import order_name_requests
 from storeledger.sources.stock_feed import parse_stock_feed
 from tests.builders import LANDED, d, frame, line, store_order
@@ -513,3 +513,21 @@ def test_refund_rate_counts_each_refund_once(spark):
     rows = [tuple(r) for r in refunds.refund_rate_by_barcode(orders_df, docs).collect()]
     # The refund id appears under a return and directly: its line counts once.
     assert rows == [("B", 4, 1, 0.25)]
+
+
+def test_forecast_ignores_the_running_month(spark):
+    sold = [store_order(i, f"#{i}", [line(qty=3)], created=f"2025-0{i}-10T10:00:00Z") for i in (1, 2, 3)]
+    stray = store_order(4, "#4", [line(qty=50)], created="2025-04-01T00:10:00Z")
+    feed = frame(spark, "stock_feed", [])
+    cat = frame(spark, "variants", [{"variant_id": "v/1", "barcode": "000000000101"}])
+    with_stray, without = (
+        inventory.stock_demand_forecast(frame(spark, "store_orders", rows), feed, cat, "2025-04-01").collect()
+        for rows in ([*sold, stray], sold)
+    )
+    assert with_stray == without
+    assert [(r["forecast_month"], r["forecast_units"], r["last_month_units"]) for r in without] == [("2025-04", 3, 3)]
+
+
+def test_every_line_of_a_new_order_gets_a_refund_score(spark):
+    odd = [line(barcode=None), line(barcode=" "), line(variant=False), line(qty=0)]
+    assert propensity.sold_lines(frame(spark, "store_orders", [store_order(1, "#1", odd)])).count() == 4

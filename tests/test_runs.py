@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import glob
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -152,3 +155,45 @@ def test_order_reports_run_matches_jobs(spark, sf001, scratch_dir):
         written = spark.read.parquet(os.path.join(scratch_dir, name))
         assert sorted(map(repr, written.collect())) == sorted(map(repr, getattr(jobs, name)(spark, sf001).collect())), name
     assert out["current_orders"].count() == jobs.current_orders(spark, sf001).count()
+
+
+def test_order_files_keep_lines_in_order(spark, sf001, scratch_dir):
+    """Files are read back with a shuffled catalog join; counts match the rows of the exports."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        report = jobs.order_export_run(spark, sf001, out_path=scratch_dir, run_ts="20260301-000000").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    counts = {r["export"]: r for r in report}
+    as_of = "2026-03-01T00:00:00Z"
+    for name, job in (
+        ("picking", jobs.picking_export),
+        ("accounting", jobs.accounting_export_rest),
+        ("dump", jobs.paid_order_dump),
+    ):
+        rows = job(spark, sf001, as_of=as_of, days=None).collect()
+        key = "order_id" if name == "dump" else "order_number"
+        assert counts[name]["file_rows"] == len(rows) > 0
+        assert counts[name]["orders"] == len({r[key] for r in rows})
+        assert counts[name]["units"] == sum(r["quantity"] or 0 for r in rows)
+    expected = {}
+    orders = spark.read.parquet(os.path.join(sf001, "rest_orders.parquet"))
+    for row in orders.orderBy("landed_at").select("order_number", "line_items").collect():
+        expected[str(row["order_number"])] = [str(line["quantity"]) for line in row["line_items"]]
+    seen = {}
+    for path in glob.glob(os.path.join(scratch_dir, "picking", "current", "part-*")):
+        last = None
+        with open(path, encoding="utf-8") as lines:
+            for number, _, quantity, _ in csv.reader(lines):
+                assert number == last or number not in seen
+                seen.setdefault(number, []).append(quantity)
+                last = number
+    assert seen == {number: expected[number] for number in seen}
+    for path in glob.glob(os.path.join(scratch_dir, "dump", "archive", "*", "json", "part-*")):
+        with open(path, encoding="utf-8") as lines:
+            rows = [json.loads(line) for line in lines]
+        for row, after in zip(rows, rows[1:], strict=False):
+            same = row["order_id"] == after["order_id"]
+            assert same != (row["row_kind"] == "order")
+            assert not same or after["row_kind"] == "order" or after["line_pos"] == row["line_pos"] + 1
