@@ -76,7 +76,7 @@ def left_join_nullable_key(left: DataFrame, right: DataFrame, left_key: str, rig
 
 
 def latest_version_where(
-    df: DataFrame, key: str, version_col: str, narrow_cols, keep, cutoff=None
+    df: DataFrame, key: str, version_col: str, narrow_cols, keep, cutoff=None, by_row: bool = False
 ) -> DataFrame:
     """Current versions of the entities ``keep`` selects, with all columns.
 
@@ -84,10 +84,13 @@ def latest_version_where(
     then fetched for the kept (key, version) pairs with a semi join, which the
     planner broadcasts when the kept set is small, so wide rows of entities
     that are not kept are never shuffled.  Rows equal in key and version must
-    be identical copies.
+    be identical copies.  With ``by_row``, ``keep`` is a plain row filter: full
+    rows pass it before the semi join too, so even a shuffled join moves only
+    rows that may be kept.
     """
     landed = df if cutoff is None else df.filter(F.col(version_col) <= cutoff)
     narrow = latest_version(landed.select(key, version_col, *narrow_cols), key, version_col)
     wanted = keep(narrow).select(key, version_col)
-    rows = landed.join(wanted, [key, version_col], "left_semi")
+    rows = keep(landed) if by_row else landed
+    rows = rows.join(wanted, [key, version_col], "left_semi")
     return latest_version(rows, key, version_col)

@@ -70,14 +70,15 @@ def current_orders_full(store_orders: DataFrame, as_of=None) -> DataFrame:
 FILTER_COLUMNS = ["name", "tags", "created_at", "financial_status", "fulfillment_status"]
 
 
-def current_orders_where(store_orders: DataFrame, as_of, keep) -> DataFrame:
+def current_orders_where(store_orders: DataFrame, as_of, keep, by_row: bool = True) -> DataFrame:
     """Current versions of the orders that ``keep`` selects, all columns.
 
     ``keep`` sees only the narrow filter columns; full rows (with their nested
-    lists) are fetched for the kept orders alone.
+    lists) are fetched for the kept orders alone.  ``by_row`` says that it only
+    filters rows, so it may also run on every landed version.
     """
     cutoff = None if as_of is None else as_of_col(as_of)
-    return latest_version_where(store_orders, "id", "landed_at", FILTER_COLUMNS, keep, cutoff)
+    return latest_version_where(store_orders, "id", "landed_at", FILTER_COLUMNS, keep, cutoff, by_row)
 
 
 def current_orders(store_orders: DataFrame, as_of=None) -> DataFrame:
@@ -460,23 +461,19 @@ def invoice_export(
 ) -> DataFrame:
     """Flagship invoicing export over the current orders as of ``as_of``.
 
-    With a look-back the picked orders are a small recent slice, so they are
-    chosen on narrow columns before their nested rows are fetched.  Without
-    one (a backfill) most orders may qualify, and a single pass over the full
-    rows is cheaper than fetching them back.
+    Orders are chosen on narrow columns, and their nested rows are fetched
+    afterwards: only a small part of all orders awaits an invoice.
     """
 
     def pick(cur: DataFrame) -> DataFrame:
         return select_for_export(cur, profile, as_of, holidays, run_date)
 
-    if profile.days is None:
-        return export_lines(pick(current_orders_full(store_orders, as_of)), profile)
     return export_lines(current_orders_where(store_orders, as_of, pick), profile)
 
 
 def invoice_export_named(store_orders: DataFrame, names: DataFrame, as_of) -> DataFrame:
     """Flagship amounts for orders chosen by name, with no other filter."""
-    picked = current_orders_where(store_orders, as_of, lambda cur: select_orders(cur, names))
+    picked = current_orders_where(store_orders, as_of, lambda cur: select_orders(cur, names), by_row=False)
     return export_lines(picked, INVOICE_NAMED)
 
 
@@ -490,17 +487,12 @@ def accounting_export(store_orders: DataFrame, as_of, days: int = 1) -> DataFram
 def select_orders(orders: DataFrame, keys: DataFrame) -> DataFrame:
     """Orders whose name or id is listed in ``keys`` (column ``key``).
 
-    Two semi joins on the small key list: by name, then by id for orders not
-    already picked by name, so the union holds each order once without an
-    aggregate over the wide order rows.
+    ``orders`` holds one row per id.  Name and id become two rows of one key
+    column, so a single semi join finds both, and each order is kept once.
     """
-    by_key = keys.select(F.col("key").alias("_key")).distinct()
-    by_name = orders.join(by_key, F.col("name") == F.col("_key"), "left_semi")
-    other_key = keys.select(F.col("key").alias("_other_key")).distinct()
-    by_id = orders.join(by_key, F.col("id") == F.col("_key"), "left_semi").join(
-        other_key, F.col("name") == F.col("_other_key"), "left_anti"
-    )
-    return by_name.unionByName(by_id)
+    by_key = orders.withColumn("_key", F.explode(F.array("name", "id")))
+    listed = by_key.join(keys.select(F.col("key").alias("_key")), "_key", "left_semi")
+    return listed.dropDuplicates(["id"]).select(*orders.columns)
 
 
 # --------------------------------------------------------------------------
@@ -695,4 +687,5 @@ def flatten_record(df: DataFrame, sep: str = ".") -> DataFrame:
 
 def order_record_flatten(store_orders: DataFrame, keys: DataFrame, as_of=None) -> DataFrame:
     """Chosen current orders, each flattened to one row of dotted columns."""
-    return flatten_record(current_orders_where(store_orders, as_of, lambda cur: select_orders(cur, keys)))
+    listed = current_orders_where(store_orders, as_of, lambda cur: select_orders(cur, keys), by_row=False)
+    return flatten_record(listed)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from storeledger.functions.columns import instant
 from storeledger.operators.ordering import first_per_key, last_per_key
 from storeledger.plans import inventory, orders
-from storeledger.sinks.changelog import current_table, read_log, write_batch
+from storeledger.sinks.changelog import COMPACT_EVERY, current_table, read_log, upsert_batch, write_batch
 from storeledger.sources.stock_feed import accepted_lines, numbered_lines, rejected_lines
 from storeledger.sources.tables import read_parquet_if_present
 
@@ -80,11 +80,11 @@ def run_available_now(query_builder, checkpoint: str, available_now: bool = True
 ORDER_STATE_VERSION = ["landed_at"]
 
 
-def run_order_state(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Upsert newer order versions from a landing stream into the state log."""
+def run_order_state(stream: DataFrame, out_dir: str, checkpoint: str, compact_every: int = COMPACT_EVERY) -> None:
+    """Merge newer order versions from a landing stream into the keyed order table."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(last_per_key(batch, ["id"], ORDER_STATE_VERSION), out_dir, batch_id)
+        upsert_batch(batch, out_dir, batch_id, "id", ORDER_STATE_VERSION, compact_every)
 
     run_available_now(stream.writeStream.foreachBatch(upsert), checkpoint)
 
@@ -97,22 +97,22 @@ def order_state(spark: SparkSession, out_dir: str) -> DataFrame:
 # -------------------------------------------------------------- ledger table
 
 
-def run_payout_ledger(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Store each ledger transaction once.
+def run_payout_ledger(stream: DataFrame, out_dir: str, checkpoint: str, compact_every: int = COMPACT_EVERY) -> None:
+    """Merge ledger transactions into a table keyed by ``id``.
 
-    Streaming deduplication on ``id`` keeps only ids in state (rows sharing an
-    id are identical), so a repeat in a later batch or after a restart is
-    dropped before it is written.
+    Rows sharing an id are identical, so it doesn't matter which one stays.
+    The stream itself keeps no state, however long it runs.
     """
 
-    def insert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, batch_id)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        upsert_batch(batch, out_dir, batch_id, "id", [], compact_every)
 
-    run_available_now(stream.dropDuplicates(["id"]).writeStream.foreachBatch(insert), checkpoint)
+    run_available_now(stream.writeStream.foreachBatch(upsert), checkpoint)
 
 
 def payout_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_log(spark, out_dir).drop("batch_id")
+    """The ledger: one row per transaction id."""
+    return current_table(spark, out_dir, "id", [])
 
 
 # ---------------------------------------------------------------- stock sync

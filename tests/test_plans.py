@@ -46,3 +46,9 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     text = plan_text(jobs.payout_cashflow_monthly(spark, sf0001))
     schema = text.split("ReadSchema:")[1].split("\n")[0]
     assert ",gross:" not in schema and "<gross:" not in schema and "refunds_fee_gross" not in schema
+
+
+def test_invoice_export_filters_orders_before_shuffling_their_lines(spark, sf0001):
+    text = plan_text(jobs.invoice_export(spark, sf0001))
+    wide = [scan for scan in text.split("Scan parquet")[1:] if "line_items:" in scan.split("ReadSchema:")[-1][:2000]]
+    assert wide and all("EqualTo(financial_status,PAID)" in scan for scan in wide)

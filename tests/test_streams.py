@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from storeledger import jobs
 from storeledger.oracles import oracle_queries
 from storeledger.plans import catalog, orders
+from storeledger.sinks.changelog import newest_snapshot
 from storeledger.sources.control_lists import holiday_dates
 from storeledger.sources.tables import read_table
 from storeledger.streaming import streams
@@ -131,16 +132,30 @@ def test_raw_feed_files_keep_their_line_order(spark, scratch_dir):
     ]
 
 
-def test_compacted_state_equals_log(spark, sf001, scratch_dir):
-    from storeledger.sinks.changelog import compact
-
-    landing = os.path.join(scratch_dir, "landing")
-    _land(read_table(spark, sf001, "store_orders"), landing, 3, 11)
-    stream = streams.landed_stream(spark, landing, max_files=1)
-    streams.run_order_state(stream, f"{scratch_dir}/table", f"{scratch_dir}/ckpt")
-    compact(spark, f"{scratch_dir}/table", f"{scratch_dir}/snapshot", "id", ["landed_at"])
-    snap = spark.read.parquet(f"{scratch_dir}/snapshot").select(*orders.ORDER_HEADER_COLUMNS)
-    assert _rows(snap) == _rows(jobs.current_orders(spark, sf001))
+def test_state_read_from_snapshot_and_later_batches(spark, sf001, scratch_dir, capsys):
+    landing, table = os.path.join(scratch_dir, "landing"), f"{scratch_dir}/table"
+    first, second = read_table(spark, sf001, "store_orders").randomSplit([0.5, 0.5], seed=11)
+    _land(first, landing, 4, 11)
+    streams.run_order_state(streams.landed_stream(spark, landing, max_files=1), table, f"{scratch_dir}/ckpt", compact_every=2)
+    assert newest_snapshot(spark, table) == 3
+    _land(second, landing, 3, 16)
+    streams.run_order_state(streams.landed_stream(spark, landing, max_files=1), table, f"{scratch_dir}/ckpt", compact_every=4)
+    assert newest_snapshot(spark, table) == 3
+    got = streams.order_state(spark, table)
+    got.explain("formatted")
+    assert "(batch_id#" in (plan := capsys.readouterr().out) and "> 3)" in plan.split("PartitionFilters:")[1].split("\n")[0]
+    assert _rows(got.select(*orders.ORDER_HEADER_COLUMNS)) == _rows(jobs.current_orders(spark, sf001))
+
+
+def test_ledger_with_snapshots_holds_each_transaction_once(spark, sf001, scratch_dir):
+    landing, table = os.path.join(scratch_dir, "landing"), f"{scratch_dir}/table"
+    ledger = read_table(spark, sf001, "balance_txns")
+    _land(ledger, landing, 3, 17)
+    _land(ledger.sample(0.3, seed=18), landing, 2, 19)
+    streams.run_payout_ledger(streams.landed_stream(spark, landing, max_files=1), table, f"{scratch_dir}/ckpt", compact_every=2)
+    assert newest_snapshot(spark, table) == 3
+    got = streams.payout_ledger(spark, table)
+    assert got.count() == got.select("id").distinct().count() == ledger.select("id").distinct().count()
 
 
 def test_stock_sync_from_dropped_files(spark, sf001, scratch_dir):
