@@ -4,7 +4,8 @@ The pages of a host are merged into one tree: elements with the same path of
 tags, classes and ids are one node.  A node matters if its pages differ: in the
 sequence of its children (presentation) and in the texts below it (content),
 both measured as entropy.  Branches that say the same on most pages of a host
-are removed.  What tags and class names tell plainly (menus, forms, comments,
+are removed; in an article only those that say the same on every page that has
+them.  What tags and class names tell plainly (menus, forms, comments,
 an article element) needs no statistics and holds for hosts with few pages too.
 """
 
@@ -44,6 +45,8 @@ NOISE_NAMES = frozenset(
     " respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 MAIN_TAGS = frozenset(("article", "main"))
+#: Different pages from which on the shapes of a branch are taken to be all known.
+SHAPE_PAGES = 500
 
 
 class Element(NamedTuple):
@@ -134,7 +137,7 @@ def tree_rows(host: str, page: str | None) -> Iterator[tuple]:
         for depth in range(1, len(labels)):
             path = "/".join(labels[: depth + 1])
             below.setdefault(path, []).append(labels[depth + 1] if depth + 1 < len(labels) else "")
-            yield host, path, "text", value, own
+            yield host, path, "main" if block.main else "text", value, own
     for path, children in below.items():
         yield host, path, "children", _hash("/".join(children)), own
 
@@ -144,7 +147,8 @@ def low_branches(pages: DataFrame, min_pages: int = 5, threshold: float = 0.3, d
 
     Pages with equal texts count once, so copies don't make an article look like
     a template.  Nodes on fewer than ``min_pages`` different pages are not judged,
-    and article elements never are.
+    and article elements never are.  A branch with text of an article is low only
+    if all of that text is on every page that has the branch.
     """
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,23 +168,28 @@ def low_branches(pages: DataFrame, min_pages: int = 5, threshold: float = 0.3, d
     )
     values = each.groupBy(*node, "kind", "value").agg(F.count("*").alias("n"))
     total = each.where("kind = 'children'").groupBy(*node).agg(F.count("*").alias("pages"))
-    is_text, log_pages = F.col("kind") == "text", F.log("pages")
+    is_text, log_pages = F.col("kind") != "children", F.log("pages")
     share = F.col("n") / F.col("pages")
+    # The entropy of shapes stops growing with the host, so its measure must stop too.
+    log_shapes = F.log(F.least("pages", F.lit(SHAPE_PAGES)))
     judged = (
         values.join(total.where(F.col("pages") >= min_pages), node)
         .groupBy(*node)
         .agg(
             # A text on every page has entropy 1 and tells nothing.
             (1 - F.avg(F.when(is_text, F.least(F.log("n") / log_pages, F.lit(1.0))))).alias("content"),
-            F.sum(F.when(~is_text, -share * F.log(share) / log_pages)).alias("presentation"),
+            F.least(F.sum(F.when(~is_text, -share * F.log(share) / log_shapes)), F.lit(1.0)).alias("presentation"),
             F.sum(F.when(~is_text, 1)).alias("shapes"),
+            F.min(F.when(F.col("kind") == "main", share)).alias("main_share"),
         )
     )
     inner = 1 - F.pow(F.lit(decay), F.col("shapes") - 1)
-    importance = inner * F.col("presentation") + (1 - inner) * F.col("content")
+    # Regular shapes don't make texts that differ less important.
+    importance = F.greatest("content", inner * F.col("presentation") + (1 - inner) * F.col("content"))
+    low = F.when(F.col("main_share").isNull(), importance < threshold).otherwise(F.col("main_share") == 1)
     last = F.substring_index("path", "/", -1)
     return (
-        judged.where((importance < threshold) & ~F.split(last, r"\.")[0].isin("html", "body", *MAIN_TAGS))
+        judged.where(low & ~F.split(last, r"\.")[0].isin("html", "body", *MAIN_TAGS))
         .groupBy("host")
         .agg(F.collect_set("path").alias("low"))
     )

@@ -155,6 +155,29 @@ def test_style_tree_removes_what_every_page_says(spark):
     assert found == {i: f"Own text {i}" for i in range(8)} | {8: ""}
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div class=post>{}</div>"])
+def test_own_paragraphs_stay_on_hosts_with_few_shapes_of_page(spark, around):
+    rows = []
+    for i in range(1500):
+        own = [f"Paragraph {j} of {i}" for j in range(1 if i % 20 else 2 + i // 20 % 40)]
+        body = "".join(f"<p>{t}</p>" for t in own) + "<div class=end>Thanks for reading</div>"
+        rows.append((i, f"http://h.example/{i}", around.format(body), "\n".join(own)))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, own string")
+    found = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
+    assert found == {r[0]: r[3] for r in rows}
+
+
+def test_bylines_in_articles_stay_on_a_large_host(spark):
+    # Few authors write very many pages, so each byline is on thousands of them.
+    pages = spark.range(40_000).select(
+        "id",
+        F.concat(F.lit("http://h.example/"), "id").alias("url"),
+        F.format_string("<article><h1>Title %d</h1><p class=by>By author %d</p></article>", "id", F.col("id") % 3).alias("html"),
+    )
+    texts = html_text.extract_text(pages.withColumnRenamed("id", "page_id"))
+    assert texts.where(F.col("text") != F.format_string("Title %d\nBy author %d", "page_id", F.col("page_id") % 3)).count() == 0
+
+
 def test_chats_survive_formatting(spark):
     # Made-up turns, some with the template's control strings.
     tricky = ["### user: hi", "</turn>\n### ", "\\h\\b\\", "", None, "long " * 600, "é: x"]
