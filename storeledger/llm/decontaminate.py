@@ -1,95 +1,54 @@
 """Benchmark passages in documents, found despite edits.
 
-The words of a passage are read by a random walk that either stays or moves on,
-depending on the word and the step (the CGK embedding).  Two walks over similar
-texts fall back into step after an edit, so edit distance becomes Hamming
-distance.  A few steps are sampled as a hash key; documents are searched for the
-items' keys with several walks, enough to reach the target recall.  Every hit is
-verified by the exact edit distance between item and document.
-
-Windows in a document start every few words; an item is hashed from each of as
-many starting words, so one of them always lines up.
+Edits leave stretches of a passage intact.  Every run of a few characters of an
+item is indexed, over its whole length, and looked up at every place of the
+documents.  Runs that a document shares with an item in about the same order lie
+near one diagonal; where enough of them meet, the exact edit distance between
+item and document decides.
+
+Runs are so short for items under ``SURE_CHARS`` characters that no passage
+within a fifth of edits can be missed.  Longer items have longer, rarer runs; of
+those, passages can be missed whose edits are spread so evenly that hardly a run
+stays intact.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
-#: Characters of text hashed at a time; bounds the memory for its words.
-CHUNK_CHARS = 2_000_000
+#: Characters of text searched at a time; bounds the memory for shared runs.
+CHUNK_CHARS = 200_000
+SURE_CHARS = 64
+#: (item length from which it holds, characters of a run)
+RUNS = [(128, 8), (SURE_CHARS, 6), (20, 4), (10, 3), (5, 2)]
+#: Longer items need one shared run for so many characters, by length of a run; random edits of a fifth leave over twice that.
+CHARS_A_RUN = {8: 15, 6: 10}
 
 
-def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+def plain(text: str | None) -> str:
+    """The lower-case words of a text with single spaces between them."""
+    return " ".join(WORD.findall((text or "").lower()))
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered up to a number of words."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-    def of(self, words: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-
-
-def with_next(words: np.ndarray) -> np.ndarray:
-    """Each word hashed together with the one after it; pairs are far rarer than words."""
-    return words * np.uint64(0x9E3779B97F4A7C15) ^ np.append(words[1:], np.uint64(0))
-
-
-@dataclass
-class Walks:
-    """Random walks for items of about the same size, and the steps sampled from each."""
-
-    stride: int
-    steps: np.ndarray  # sampled steps by walk, rising
-    turns: np.ndarray  # odd multipliers by walk and step
-    pairs: bool  # read each word with the next; not for items of a few words
-
-    @staticmethod
-    def plan(min_words: int, samples: int, agreement: float, recall: float, seed: int = 7) -> Walks:
-        """``agreement``: share of equal symbols that walks over similar passages have."""
-        random = np.random.default_rng([seed, min_words])
-        stride = max(1, min_words // 3)
-        length = max(samples, int(1.5 * (min_words - stride + 1)))
-        walks = math.ceil(math.log(1 - recall) / math.log(1 - agreement**samples))
-        steps = np.array([np.sort(random.choice(length, samples, replace=False)) for _ in range(walks)])
-        turns = random.integers(0, 2**63, (walks, length), np.uint64) * np.uint64(2) + np.uint64(1)
-        return Walks(stride, steps, turns, min_words >= 4)
-
-    def keys(self, words: np.ndarray, starts: np.ndarray, known: list[list[np.ndarray]] | None = None) -> Iterator[tuple]:
-        """(walk, keys, starts) after each walk; with ``known``, only where each part of the key is known."""
-        last = len(words) - 1
-        words = with_next(words) if self.pairs else words
-        for walk, (steps, turns) in enumerate(zip(self.steps, self.turns, strict=True)):
-            at, origin, key, parts = starts.copy(), starts, np.zeros(len(starts), np.uint64), []
-            for step in range(steps[-1] + 1):
-                symbol = words[np.minimum(at, last)]
-                if step in steps:
-                    key = (key ^ symbol) * np.uint64(0x9E3779B97F4A7C15)
-                    key ^= key >> np.uint64(29)
-                    parts.append(key)
-                    if known is not None:
-                        keep = np.isin(key, known[walk][len(parts) - 1])
-                        at, origin, key, symbol = at[keep], origin[keep], key[keep], symbol[keep]
-                        if not len(at):
-                            break
-                at += ((symbol * turns[step]) >> np.uint64(63)).astype(np.int64)
-            yield walk, parts if known is None else key, origin
+def run_hashes(text: str, length: int) -> np.ndarray:
+    """A 64-bit hash of the run of ``length`` characters from each place of the text."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    count = max(0, len(codes) - length + 1)
+    value = np.zeros(count, np.uint64)
+    for i in range(length):
+        value += codes[i : i + count]
+        value *= np.uint64(0x9E3779B97F4A7C15)
+    value ^= value >> np.uint64(32)
+    value *= np.uint64(0xD6E8FEB86659FD93)
+    return value
 
 
 def edit_distance_within(item: str, text: str) -> int:
@@ -114,53 +73,92 @@ def edit_distance_within(item: str, text: str) -> int:
 
 
 @dataclass
-class ItemGroup:
-    """Items whose word counts lie within a factor of two, with their keys."""
+class RunIndex:
+    """Where the runs of items that share a run length occur."""
 
-    walks: Walks
-    known: list[list[np.ndarray]]
-    owners: list[dict[int, list[tuple[int, int]]]]  # by walk: key to items and starting words
+    length: int
+    shift: np.uint64
+    present: np.ndarray  # by slot, a hash's leading bits
+    first: np.ndarray  # by slot, its first row in owners and offsets
+    owners: np.ndarray
+    offsets: np.ndarray
 
     @staticmethod
-    def build(items: list[tuple[int, list[str]]], hashes: WordHashes, min_words: int, recall: float) -> ItemGroup:
-        walks = Walks.plan(min_words, samples=min(3, min_words), agreement=0.7, recall=recall)
-        known = [[[] for _ in range(walks.steps.shape[1])] for _ in walks.steps]
-        owners: list[dict[int, list[tuple[int, int]]]] = [{} for _ in walks.steps]
-        for number, words in items:
-            starts = np.arange(min(walks.stride, len(words)))
-            for walk, parts, _ in walks.keys(hashes.of(words), starts):
-                for part, found in enumerate(parts):
-                    known[walk][part].append(found)
-                for start, key in enumerate(parts[-1].tolist()):
-                    owners[walk].setdefault(key, []).append((number, start))
-        return ItemGroup(walks, [[np.unique(np.concatenate(p)) for p in k] for k in known], owners)
-
-
-def find_items(texts: list[list[str]], items: list[list[str]], groups: list[ItemGroup], hashes: WordHashes, max_share: float):
-    """(text, item, edits) for every item within ``max_share`` of its length in edits."""
-    bounds = np.cumsum([0, *map(len, texts)])
-    words = hashes.of([w for t in texts for w in t])
-    found: dict[tuple[int, int], int] = {}
-    tried: set[tuple[int, int, int]] = set()
-    for group in groups if len(words) else []:
-        for walk, keys, starts in group.walks.keys(words, np.arange(0, len(words), group.walks.stride), group.known):
-            for key, at in zip(keys.tolist(), starts.tolist(), strict=True):
-                for item, start in group.owners[walk].get(key, ()):
-                    doc = int(np.searchsorted(bounds, at, "right")) - 1
-                    first, slack = at - int(bounds[doc]) - start, len(items[item]) // 5 + 1
-                    if found.get((doc, item)) == 0 or (doc, item, first // slack) in tried:
-                        continue
-                    tried.add((doc, item, first // slack))
-                    near = texts[doc][max(0, first - 2 * slack) : first + len(items[item]) + 2 * slack]
-                    sought = " ".join(items[item])
-                    edits = edit_distance_within(sought, " ".join(near))
-                    if edits <= max_share * len(sought):
-                        found[doc, item] = min(edits, found.get((doc, item), edits))
-    return [(doc, item, edits) for (doc, item), edits in sorted(found.items())]
+    def build(length: int, items: list[tuple[int, str]]) -> RunIndex:
+        hashes = [run_hashes(text, length) for _, text in items]
+        sizes = [len(h) for h in hashes]
+        bits = max(16, sum(sizes).bit_length() + 5)
+        shift = np.uint64(64 - bits)
+        slots = (np.concatenate(hashes) >> shift).astype(np.int64)
+        order = np.argsort(slots, kind="stable")
+        counts = np.bincount(slots, minlength=1 << bits)
+        owners = np.repeat([number for number, _ in items], sizes)[order]
+        offsets = np.concatenate([np.arange(n) for n in sizes])[order]
+        return RunIndex(length, shift, counts > 0, np.append(0, np.cumsum(counts)), owners, offsets)
+
+    def shared(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(place in the text, item, place in the item) of every shared run."""
+        slots = (run_hashes(text, self.length) >> self.shift).astype(np.int64)
+        at = np.flatnonzero(self.present[slots])
+        first = self.first[slots[at]]
+        counts = self.first[slots[at] + 1] - first
+        rows = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        return np.repeat(at, counts), self.owners[rows], self.offsets[rows]
+
+
+class ItemSearch:
+    """Finds items in texts; both as ``plain`` returns them."""
+
+    def __init__(self, items: list[str], max_share: float):
+        self.items, self.max_share = items, max_share
+        self.sizes = np.array([len(i) for i in items], np.int64)
+        self.edits = (self.sizes * max_share).astype(np.int64)
+        groups: dict[int, list[tuple[int, str]]] = {}
+        for number, item in enumerate(items):
+            length = next((run for least, run in RUNS if len(item) >= least), len(item))
+            groups.setdefault(length, []).append((number, item))
+        self.indexes = [RunIndex.build(length, own) for length, own in sorted(groups.items())]
+
+    def places(self, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item, start, end) of the parts of texts that share enough runs with an item."""
+        starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        joined = "\n".join(texts)
+        for index in self.indexes:
+            at, item, offset = index.shared(joined)
+            text = np.searchsorted(starts, at, "right") - 1
+            # Edits move a passage by one diagonal each, so it lies in two neighbouring bands.
+            width = self.edits + 1
+            band = (at - starts[text] - offset + self.sizes[item]) // width[item]
+            keys, counts = np.unique((text * len(self.items) + item) << 32 | band, return_counts=True)
+            both = counts.copy()
+            both[:-1] += np.where(keys[1:] == keys[:-1] + 1, counts[1:], 0)
+            text, item = np.divmod(keys >> 32, len(self.items))
+            # An edit breaks as many runs as a run has characters.
+            kept = self.sizes[item] - index.length + 1 - self.edits[item] * index.length
+            enough = both >= np.maximum(kept, np.where(self.sizes[item] < SURE_CHARS, 1, self.sizes[item] // CHARS_A_RUN.get(index.length, 1)))
+            keys, text, item = keys[enough], text[enough], item[enough]
+            if not len(keys):
+                continue
+            fresh = np.flatnonzero(np.append(True, np.diff(keys) > 2))
+            last = np.append(fresh[1:], len(keys)) - 1
+            text, item = text[fresh], item[fresh]
+            low = (keys[fresh] & 0xFFFFFFFF) * width[item] - self.sizes[item]
+            high = ((keys[last] & 0xFFFFFFFF) + 2) * width[item] + self.edits[item]
+            yield from zip(*(x.tolist() for x in (text, item, np.maximum(low - self.edits[item], 0), high)), strict=True)
+
+    def find(self, texts: list[str]) -> list[tuple[int, int, int]]:
+        """(text, item, edits) for every item within ``max_share`` of its length in edits."""
+        found: dict[tuple[int, int], int] = {}
+        for text, item, start, end in self.places(texts):
+            if found.get((text, item)) != 0:
+                edits = edit_distance_within(self.items[item], texts[text][start:end])
+                if edits <= self.max_share * len(self.items[item]):
+                    found[text, item] = min(edits, found.get((text, item), edits))
+        return [(text, item, edits) for (text, item), edits in sorted(found.items())]
 
 
 def find_benchmark_items(
-    docs: DataFrame, benchmark: DataFrame, max_share: float = 0.2, recall: float = 0.99, block_items: int = 20_000
+    docs: DataFrame, benchmark: DataFrame, max_share: float = 0.2, block_items: int = 20_000
 ) -> DataFrame:
     """(doc_id, item_id, edits) for every benchmark item that a document holds.
 
@@ -175,29 +173,25 @@ def find_benchmark_items(
     rows = benchmark.select("item_id", "text").where("text is not null").orderBy("item_id", "text").toLocalIterator()
     block: list[tuple] = []
     for row in rows:
-        block.append((row.item_id, words_of(row.text)))
+        block.append((row.item_id, plain(row.text)))
         if len(block) == block_items:
-            part = _search(docs, block, max_share, recall)
+            part = _search(docs, block, max_share)
             found, block = part if found is None else found.union(part), []
     if block or found is None:
-        part = _search(docs, block, max_share, recall)
+        part = _search(docs, block, max_share)
         found = part if found is None else found.union(part)
     return found
 
 
-def _search(docs: DataFrame, block: list[tuple], max_share: float, recall: float) -> DataFrame:
-    names, items = [n for n, w in block if w], [w for _, w in block if w]
+def _search(docs: DataFrame, block: list[tuple], max_share: float) -> DataFrame:
+    names, items = [n for n, t in block if t], [t for _, t in block if t]
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        sizes: dict[int, list[tuple[int, list[str]]]] = {}
-        for number, words in enumerate(items):
-            sizes.setdefault(1 << (len(words).bit_length() - 1), []).append((number, words))
-        groups = [ItemGroup.build(own, hashes, size, recall) for size, own in sorted(sizes.items())]
+        known = ItemSearch(items, max_share)
         for batch in batches:
             ends = batch["text"].str.len().fillna(0).cumsum() // CHUNK_CHARS
             for _, part in batch.groupby(ends):
-                hits = find_items([words_of(t) for t in part["text"]], items, groups, hashes, max_share)
+                hits = known.find([plain(t) for t in part["text"]])
                 yield pd.DataFrame(
                     {
                         "doc_id": part["doc_id"].astype("Int64").iloc[[d for d, _, _ in hits]].array,

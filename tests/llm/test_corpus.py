@@ -123,6 +123,42 @@ def test_benchmark_items_are_found_despite_edits(spark):
     assert decontaminate.edit_distance_within("kitten", "a sitting cat") == 2
 
 
+def test_benchmark_items_are_found_up_to_the_allowed_share_of_edits(spark):
+    pick = random.Random(11)
+    words = ["".join(pick.choices("abcdefghij", k=pick.randint(3, 9))) for _ in range(3000)]
+    items = [" ".join(pick.choices(words, k=pick.randint(4, 60))) for _ in range(60)]
+
+    def characters(item: str, share: float) -> str:
+        text = list(item)
+        for at in pick.sample(range(len(text)), int(share * len(text))):
+            text[at] = pick.choice(["", "k", "k" + text[at]])
+        return "".join(text)
+
+    def whole_words(item: str, share: float) -> str:
+        text, left = item.split(), share * len(item)
+        for at in pick.sample(range(len(text)), len(text)):
+            if len(text[at]) <= left:
+                left -= len(text[at])
+                text[at] = "k" * len(text[at])
+        return " ".join(text)
+
+    # Deliberately corrupted copies of made-up items.
+    edited = [[f(i, share) for i in items] for f in (characters, whole_words) for share in (0.05, 0.1, 0.2)]
+    edited.append([" ".join("k" + w[1:] if n % 2 else w for n, w in enumerate(i.split())) for i in items])
+    edited.append([i[len(i) // 6 :] for i in items])
+    rows = [(k * 100 + n, " ".join([*pick.choices(words, k=30), t, *pick.choices(words, k=30)])) for k, own in enumerate(edited) for n, t in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_items(docs, benchmark).collect()}
+    held = {
+        (doc, item)
+        for doc, text in rows
+        for item in [doc % 100]
+        if decontaminate.edit_distance_within(items[item], text) <= 0.2 * len(items[item])
+    }
+    assert len(held) > 450 and len(held - found) <= len(held) // 100
+
+
 def test_toxicity_learns_words_and_stems(spark):
     pick = random.Random(4)
     words = ["".join(pick.choices("abcdefghij", k=6)) for _ in range(300)]
