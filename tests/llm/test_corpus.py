@@ -159,6 +159,15 @@ def test_benchmark_items_are_found_up_to_the_allowed_share_of_edits(spark):
     assert len(held) > 450 and len(held - found) <= len(held) // 100
 
 
+def test_a_long_benchmark_item_is_found_without_its_beginning(spark):
+    pick = random.Random(12)
+    items = [" ".join("".join(pick.choices("abcdefghij", k=6)) for _ in range(60)) for _ in range(40)]
+    docs = spark.createDataFrame([(n, " ".join(i.split()[11:])) for n, i in enumerate(items)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_items(docs, benchmark).collect()}
+    assert found == {(n, n) for n in range(40)}
+
+
 def test_toxicity_learns_words_and_stems(spark):
     pick = random.Random(4)
     words = ["".join(pick.choices("abcdefghij", k=6)) for _ in range(300)]
