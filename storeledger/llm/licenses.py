@@ -8,6 +8,9 @@ for each document as a whole, and for each of its lines.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +39,9 @@ INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHA
 DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
 WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
-#: (licence, text): full texts and the notices by which works name their licence.
+#: Longer full texts, one file for each licence.
+TEXTS = Path(__file__).with_name("license_texts")
+#: (licence, text): short full texts and the notices by which works name their licence.
 KNOWN_TEXTS = [
     ("MIT", MIT_GRANT),
     ("MIT", "MIT License\n" + MIT_GRANT),
@@ -64,10 +69,31 @@ def canonical_digest(text: Column) -> Column:
     return F.when(text != "", F.sha2(text, 256))
 
 
-def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] = KNOWN_TEXTS) -> DataFrame:
-    """(digest, license) of the given (licence, text) pairs."""
-    rows = spark.createDataFrame(texts, "license string, text string")
-    return rows.groupBy(canonical_digest(F.col("text")).alias("digest")).agg(F.min("license").alias("license"))
+def usual_forms(text: str) -> set[str]:
+    """A full text as works carry it: with its template filled in, without its appendix, title or bullet numbers."""
+    forms = {text, re.sub(r"(?mi)^\W*copyright \[yyyy\].*$", "", text)}
+    forms |= {f[: end.end()] for f in forms if (end := re.search(r"END OF TERMS AND CONDITIONS", f))}
+    if grant := re.search(r"Redistribution and use in source and binary forms", text):
+        body = text[grant.start() :]
+        bodies = {body, re.sub(r"(?m)^\s*\d\. ", "", body)}
+        clauses = len(re.findall(r"(?m)^\s*\d\. ", body))
+        titles = ["", f"BSD {clauses}-Clause License\n", f"The BSD {clauses}-Clause License\n"]
+        forms |= {t + rights + b for t in titles for rights in ("", "All rights reserved.\n") for b in bodies}
+    return forms | {f.replace("https://", "http://") for f in forms} | {re.sub("http://", "https://", f) for f in forms}
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """(licence, text) of all known full texts and notices."""
+    files = sorted(TEXTS.glob("*.txt"))
+    return KNOWN_TEXTS + [(f.stem, form) for f in files for form in sorted(usual_forms(f.read_text("utf-8")))]
+
+
+def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
+    """(digest, license) of the given (licence, text) pairs, or of all known texts."""
+    rows = spark.createDataFrame(known_texts() if texts is None else texts, "license string, text string")
+    digests = rows.groupBy(canonical_digest(F.col("text")).alias("digest")).agg(F.min("license").alias("license"))
+    # Only digests go on to the joins, which makes the table small enough to broadcast.
+    return spark.createDataFrame(digests.collect(), digests.schema)
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:

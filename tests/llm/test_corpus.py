@@ -241,6 +241,15 @@ def test_license_scan(spark):
     assert {r.doc_id: (r.license, r.notices) for r in found.collect()} == {1: ("MIT", ["MIT"]), 2: (None, ["MIT"]), 3: (None, []), 4: (None, [])}
 
 
+def test_entire_license_texts_are_known(spark):
+    texts = {f.stem: f.read_text("utf-8") for f in licenses.TEXTS.glob("*.txt")}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "CC-BY-SA-4.0"} <= set(texts)
+    rows = [*texts.items(), ("Apache-2.0", texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Somebody"))]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    found = licenses.scan_licenses(docs, licenses.known_licenses(spark)).collect()
+    assert [r.license for r in found] == [r.doc_id for r in found] and len(found) == len(rows)
+
+
 def test_packing_keeps_every_token_once(docs, texts):
     folder = os.environ["TOKENIZER_DIR"]
     encoding = packing.load_encoding(folder)
