@@ -1,7 +1,9 @@
 """Packing of documents into training sequences of related texts.
 
-Documents are taken in shards.  Each shard gets an inverted index with BM25
-weights over its tokens.  A seed document is placed first, then the unused
+All documents are put in order of the shared tokens that tell most about them, so
+related ones from anywhere in the corpus come together, and are taken in shards.
+Each shard gets an inverted index over its tokens, with BM25 weights whose
+frequencies and mean length are those of the whole corpus.  A seed document is placed first, then the unused
 documents that are lexically nearest to it follow until its window is full.
 The document that is cut at the window's end goes on in the next one and is its
 seed.  Only the last window of a partition can stay partly empty; it is cut into
@@ -13,12 +15,16 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from storeledger.functions.workspace import Workspace
 
 #: How the byte-level vocabulary splits text into pieces before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,18 +39,72 @@ def load_encoding(tokenizer_dir: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def read_ids(data: bytes) -> np.ndarray:
+    """Tokens as ``tokenize`` stores them."""
+    return np.frombuffer(data, "<u2").astype(np.uint32)
+
+
+def tokenize(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
+    """(doc_id, ids): each document's tokens and a closing 0 in two bytes each, which the vocabulary fits."""
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoding = load_encoding(tokenizer_dir)
+        for batch in batches:
+            ids = [np.append(encoding.encode_to_numpy(t or "", allowed_special="all"), 0) for t in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": [i.astype("<u2").tobytes() for i in ids]})
+
+    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary")
+
+
+@dataclass
+class CorpusStatistics:
+    """What BM25 needs to know of all documents."""
+
+    holders: np.ndarray  # by token, the documents that hold it
+    rarity: np.ndarray  # by token; not positive if half of the documents or more hold it
+    mean_tokens: float
+
+    @staticmethod
+    def of(tokens: DataFrame, vocabulary: int) -> CorpusStatistics:
+        """Statistics of a table with ``ids``; only one number for each token leaves the executors."""
+
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            # After the tokens: the number of documents and that of all their tokens.
+            counts = np.zeros(vocabulary + 2, np.int64)
+            for batch in batches:
+                for ids in map(read_ids, batch["ids"]):
+                    counts[np.unique(ids)] += 1
+                    counts[-2:] += 1, len(ids)
+            found = np.flatnonzero(counts)
+            yield pd.DataFrame({"token": found, "n": counts[found]})
+
+        counts = np.zeros(vocabulary + 2, np.int64)
+        for row in tokens.select("ids").mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect():
+            counts[row.token] = row.n
+        holders, docs = counts[:-2], counts[-2]
+        return CorpusStatistics(holders, np.log((docs - holders + 0.5) / (holders + 0.5)), counts[-1] / max(docs, 1))
+
+    def topic(self, ids: np.ndarray, terms: int = 3, k1: float = 1.2) -> list[int]:
+        """The shared tokens with most weight in a document, heaviest first; -1 where there are too few."""
+        own, counts = np.unique(ids, return_counts=True)
+        weights = np.where(self.holders[own] > 1, self.rarity[own], 0) * counts / (counts + k1)
+        best = np.argsort(-weights, kind="stable")[:terms]
+        best = own[best[weights[best] > 0]].tolist()
+        return best + [-1] * (terms - len(best))
+
+
 class NeighbourIndex:
     """BM25 inverted index over the tokens of a shard's documents."""
 
-    def __init__(self, docs: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
+    def __init__(self, docs: list[np.ndarray], corpus: CorpusStatistics, k1: float = 1.2, b: float = 0.75):
         sizes = np.array([len(d) for d in docs])
         pairs = np.concatenate(docs).astype(np.int64) * len(docs) + np.repeat(np.arange(len(docs)), sizes)
         pairs, counts = np.unique(pairs, return_counts=True)
         terms, owners = np.divmod(pairs, len(docs))
-        _, first, inverse, df = np.unique(terms, return_index=True, return_inverse=True, return_counts=True)
+        tokens, first, inverse, df = np.unique(terms, return_index=True, return_inverse=True, return_counts=True)
         # A token in half of the documents or more has no positive weight.
-        rarity = np.log((len(docs) - df + 0.5) / (df + 0.5))
-        length = k1 * (1 - b + b * sizes[owners] / sizes.mean())
+        rarity = corpus.rarity[tokens]
+        length = k1 * (1 - b + b * sizes[owners] / corpus.mean_tokens)
         self.owners = owners
         self.weights = np.maximum(rarity, 0)[inverse] * counts * (k1 + 1) / (counts + length)
         self.first, self.df = first, df
@@ -64,9 +124,9 @@ class NeighbourIndex:
         return rest[np.argsort(-scores[rest], kind="stable")]
 
 
-def retrieval_order(docs: list[np.ndarray], window: int) -> Iterator[int]:
+def retrieval_order(docs: list[np.ndarray], window: int, corpus: CorpusStatistics) -> Iterator[int]:
     """The order in which the shard's documents fill windows of ``window`` tokens."""
-    index, unused = NeighbourIndex(docs), np.ones(len(docs), bool)
+    index, unused = NeighbourIndex(docs, corpus), np.ones(len(docs), bool)
     seed = room = 0
     while True:
         unused[seed] = False
@@ -134,19 +194,28 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, window: int = 1024, shar
     0.  ``start`` counts the document's tokens before the piece, ``offset`` those
     of its sequence.  Repeated rows are packed as often as they appear, and a null
     doc_id stays null.  Shards never span partitions, and partitions share no
-    sequence, so a lost task is redone alone.
+    sequence, so a lost task is redone alone.  Documents are tokenized once, when
+    this is called, into a table in the shared folder.
     """
+    tokens = Workspace(docs.sparkSession, "packing").keep(tokenize(docs, tokenizer_dir))
+    corpus = CorpusStatistics.of(tokens, load_encoding(tokenizer_dir).n_vocab)
+
+    @F.pandas_udf("array<int>")
+    def topic(ids: pd.Series) -> pd.Series:
+        return pd.Series([corpus.topic(read_ids(i)) for i in ids], dtype=object)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(tokenizer_dir)
         packer = Packer(window, TaskContext.get().partitionId() << 33)
         for batch in batches:
             for at in range(0, len(batch), shard_docs):
                 part = batch.iloc[at : at + shard_docs]
-                ids = [np.append(encoding.encode_to_numpy(t or "", allowed_special="all"), np.uint32(0)) for t in part["text"]]
+                ids = [read_ids(i) for i in part["ids"]]
                 names = part["doc_id"].astype("Int64").tolist()
                 names = [None if pd.isna(n) else n for n in names]
-                yield _table(p for i in retrieval_order(ids, window) for p in packer.add(names[i], ids[i]))
+                yield _table(p for i in retrieval_order(ids, window, corpus) for p in packer.add(names[i], ids[i]))
         yield _table(packer.finish())
 
-    return docs.select("doc_id", "text").mapInPandas(pack, PIECES)
+    # The id splits topics with very many documents.
+    order = ["topic", "doc_id"]
+    related = tokens.withColumn("topic", topic("ids")).repartitionByRange(*order).sortWithinPartitions(*order)
+    return related.select("doc_id", "ids").mapInPandas(pack, PIECES)

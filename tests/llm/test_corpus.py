@@ -264,6 +264,20 @@ def test_packing_keeps_every_token_once(docs, texts):
     assert all(n <= 64 and n.bit_count() == 1 for n in sizes.values())
 
 
+def test_packing_brings_related_documents_together_from_all_partitions(spark):
+    pick = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    common, *topics = [["".join(pick.choices(letters, k=6)) for _ in range(8)] for _ in range(41)]
+    rows = [(i, " ".join(pick.choices(topics[i % 40], k=25) + pick.choices(common, k=10))) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    pieces = packing.pack_documents(docs, os.environ["TOKENIZER_DIR"], window=512, shard_docs=50).collect()
+    pieces.sort(key=lambda r: (r.sequence_id, r.offset))
+    pairs = [(a.doc_id % 40, b.doc_id % 40) for a, b in zip(pieces, pieces[1:]) if a.sequence_id == b.sequence_id]
+    # Shards of unsorted documents reach about a third.
+    assert sum(a == b for a, b in pairs) > 0.5 * len(pairs)
+
+
 def test_operators_take_empty_tables(spark, docs):
     none = docs.limit(0)
     assert simhash.near_duplicates(none).count() == line_dedup.dedup_lines(none).count() == repeats.drop_repeats(none).count() == 0
+    assert packing.pack_documents(none, os.environ["TOKENIZER_DIR"]).count() == 0
