@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm import decontaminate, html_text, licenses, line_dedup, packing, repeats, simhash, toxicity
+from storeledger.functions.workspace import fresh_folder
+from storeledger.llm import collocations, decontaminate, html_text, licenses, line_dedup, packing, repeats, simhash
+from storeledger.llm import token_files, toxicity
 from storeledger.sources.tables import read_table
 
 
@@ -69,3 +71,17 @@ def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without passages that an earlier one holds."""
     rest = repeats.drop_repeats(read_table(spark, sf_dir, "documents"))
     return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_file_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where the tokens of every document lie in the token files, and a digest of them, read back from the files."""
+    path = fresh_folder(spark, "token-files")
+    token_files.write_token_files(read_table(spark, sf_dir, "documents"), path, os.environ["TOKENIZER_DIR"], end_id=2)
+    tokens = token_files.read_token_files(spark, path)
+    n_tokens = (F.length("ids") / 4).cast("long").alias("n_tokens")
+    return tokens.select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
+
+
+def collocated_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.find_collocations(read_table(spark, sf_dir, "documents"))
