@@ -12,33 +12,21 @@ sequences whose lengths are powers of two, so no padding is needed.
 
 from __future__ import annotations
 
-import base64
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.functions.workspace import Workspace
+from storeledger.llm.encoding import TextEncoder
 
-#: How the byte-level vocabulary splits text into pieces before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-END_OF_TEXT = "<|endoftext|>"
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def load_encoding(tokenizer_dir: str) -> tiktoken.Encoding:
-    """The 50k byte-level vocabulary; its special token is recognised in texts."""
-    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
-
-
 def read_ids(data: bytes) -> np.ndarray:
     """Tokens as ``tokenize`` stores them."""
     return np.frombuffer(data, "<u2").astype(np.uint32)
@@ -48,9 +36,9 @@ def tokenize(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     """(doc_id, ids): each document's tokens and a closing 0 in two bytes each, which the vocabulary fits."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(tokenizer_dir)
+        encoder = TextEncoder(tokenizer_dir)
         for batch in batches:
-            ids = [np.append(encoding.encode_to_numpy(t or "", allowed_special="all"), 0) for t in batch["text"]]
+            ids = [np.append(encoder.encode(t), 0) for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": [i.astype("<u2").tobytes() for i in ids]})
 
     return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary")
@@ -197,8 +185,9 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, window: int = 1024, shar
     sequence, so a lost task is redone alone.  Documents are tokenized once, when
     this is called, into a table in the shared folder.
     """
-    tokens = Workspace(docs.sparkSession, "packing").keep(tokenize(docs, tokenizer_dir))
-    corpus = CorpusStatistics.of(tokens, load_encoding(tokenizer_dir).n_vocab)
+    work = Workspace(docs.sparkSession, "packing")
+    tokens = work.keep(tokenize(docs, tokenizer_dir))
+    corpus = CorpusStatistics.of(tokens, TextEncoder(tokenizer_dir).vocabulary)
 
     @F.pandas_udf("array<int>")
     def topic(ids: pd.Series) -> pd.Series:
@@ -215,7 +204,9 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, window: int = 1024, shar
                 yield _table(p for i in retrieval_order(ids, window, corpus) for p in packer.add(names[i], ids[i]))
         yield _table(packer.finish())
 
-    # The id splits topics with very many documents.
+    # Topics are written, since the ranges are sampled before rows are sent.  The id splits topics with very many documents.
     order = ["topic", "doc_id"]
-    related = tokens.withColumn("topic", topic("ids")).repartitionByRange(*order).sortWithinPartitions(*order)
+    topics = work.keep(tokens.withColumn("topic", topic("ids")))
+    work.discard(tokens)
+    related = topics.repartitionByRange(*order).sortWithinPartitions(*order)
     return related.select("doc_id", "ids").mapInPandas(pack, PIECES)

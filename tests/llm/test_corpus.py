@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+import tokenizers
 import xxhash
 from pyspark.sql import functions as F
 
@@ -252,12 +253,12 @@ def test_entire_license_texts_are_known(spark):
 
 def test_packing_keeps_every_token_once(docs, texts):
     folder = os.environ["TOKENIZER_DIR"]
-    encoding = packing.load_encoding(folder)
+    encoding = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     rows = packing.pack_documents(docs, folder, window=64, shard_docs=20).collect()
     for i, text in texts.items():
         pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start)
         ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in pieces]).tolist()
-        assert ids == [*encoding.encode(text or "", allowed_special="all"), 0]
+        assert ids == [*encoding.encode(text or "", add_special_tokens=False).ids, 0]
     sizes: dict[int, int] = {}
     for r in rows:
         sizes[r.sequence_id] = sizes.get(r.sequence_id, 0) + r.length
