@@ -13,6 +13,7 @@ a bit, some rare phrases are counted in vain, but no frequent one is missed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 
 from storeledger.functions.workspace import Workspace
 
-STRIPES = "lang string, prefix string, segment int, stripe array<struct<next: string, n: long>>"
+#: ``next`` holds the next words of a stripe, separated by spaces.
+STRIPES = "lang string, prefix string, segment int, next string, counts array<int>"
 #: Ends a piece; no UTF-8 text holds this byte.
 BREAK = b"\xff"
 PREPARED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 10)
@@ -32,8 +34,9 @@ PREPARED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\v\f\r", b"abcdef
 CHUNK_WORDS = 2_000_000
 FILTER_BITS = 24
 MIX = np.uint64(0x9E3779B97F4A7C15)
-#: Stripes of one prefix are dealt out by their next words, so a frequent prefix is merged by several tasks.
-WORD_SEGMENTS, PHRASE_SEGMENTS = 512, 8
+#: The stripe of a crowded prefix is dealt out by its next words, so several tasks merge it.  A prefix is
+#: crowded with one in so many of all words.
+SEGMENTS, CROWDED = 512, 1000
 
 
 def hash_word(word: bytes) -> int:
@@ -50,22 +53,36 @@ def phrase_slots(hashes: np.ndarray, length: int) -> np.ndarray:
     return (mixed >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
-def phrase_filter(phrases: DataFrame, length: int) -> np.ndarray:
-    """Bits of all phrases of ``length`` words; at most 2**FILTER_BITS bits reach the driver."""
+@dataclass
+class Parts:
+    """The frequent phrases of one length, by their slots."""
 
-    def slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            hashes = [hash_word(word) for phrase in batch["phrase"] for word in phrase.encode().split(b" ")]
-            yield pd.DataFrame({"slot": phrase_slots(np.array(hashes, np.uint64), length)[::length]})
+    length: int
+    bits: np.ndarray
+    crowded: np.ndarray
+
+    @staticmethod
+    def of(phrases: DataFrame, length: int, all_words: int) -> Parts:
+        """Of (phrase, n) rows; at most 2**FILTER_BITS bits and CROWDED slots reach the driver."""
+
+        def slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                hashes = [hash_word(word) for phrase in batch["phrase"] for word in phrase.encode().split(b" ")]
+                yield pd.DataFrame({"slot": phrase_slots(np.array(hashes, np.uint64), length)[::length], "n": batch["n"]})
 
-    # Spark's bitmaps number their bits from 1.
-    found = phrases.select("phrase").mapInPandas(slots, "slot long").withColumn("slot", F.col("slot") + 1)
-    buckets = found.groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
-    bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for row in buckets.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect():
-        start = (row.bucket - 1) * len(row.bits)
-        bits[start : start + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
-    return bits
+        found = phrases.select("phrase", "n").mapInPandas(slots, "slot long, n long")
+        crowded = found.where(F.col("n") * CROWDED >= all_words).select("slot").collect()
+        # Spark's bitmaps number their bits from 1.
+        slot = F.col("slot") + 1
+        buckets = found.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
+        bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+        for row in buckets.agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect():
+            start = (row.bucket - 1) * len(row.bits)
+            bits[start : start + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+        return Parts(length, bits, np.array([row.slot for row in crowded], np.int64))
+
+    def holds(self, slots: np.ndarray) -> np.ndarray:
+        return (self.bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
 
 
 class Words(dict):
@@ -81,17 +98,18 @@ class Words(dict):
         return len(self.seen) - 1
 
 
-def merge_stripes(words: np.ndarray, seen: list[tuple[bytes, str]], length: int, frequent: np.ndarray | None) -> pa.RecordBatch:
-    """Stripes of all phrases of ``length`` numbered words whose shorter parts are frequent; 0 is a break."""
+def merge_stripes(words: np.ndarray, seen: list[tuple[bytes, str]], parts: Parts | None) -> pa.RecordBatch:
+    """Stripes of all phrases one word longer than the frequent ``parts`` they are made of; 0 is a break."""
+    length = parts.length + 1 if parts else 1
     names = pa.array([word for word, _ in seen]).cast(pa.string())
     hashes = np.array([hash_word(word) for word, _ in seen], np.uint64)
     whole = words > 0
     for i in range(1, length):
         whole = whole[:-1] & (words[i:] > 0)
-    if frequent is not None:
-        bit = phrase_slots(hashes[words], length - 1)
-        known = (frequent[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
-        whole &= known[:-1] & known[1:]
+    if parts:
+        slots = phrase_slots(hashes[words], parts.length)
+        frequent = parts.holds(slots)
+        whole &= frequent[:-1] & frequent[1:]
     at = np.flatnonzero(whole)
     prefix = np.zeros(len(at), np.int64)
     for i in range(length - 1):
@@ -102,42 +120,49 @@ def merge_stripes(words: np.ndarray, seen: list[tuple[bytes, str]], length: int,
     last = words[example + length - 1]
     langs = pa.array([lang for _, lang in seen]).dictionary_encode()
     lang = langs.indices.to_numpy()[last].astype(np.int64)
-    segment = (hashes[last] % np.uint64(WORD_SEGMENTS if length == 1 else PHRASE_SEGMENTS)).astype(np.int64)
-    group = (phrases // len(seen) * len(langs.dictionary) + lang) * WORD_SEGMENTS + segment
+    segment = (hashes[last] % np.uint64(SEGMENTS)).astype(np.int64)
+    if parts:
+        segment *= np.isin(slots[example], parts.crowded)
+    group = (phrases // len(seen) * len(langs.dictionary) + lang) * SEGMENTS + segment
     order = np.argsort(group, kind="stable")
     first = np.flatnonzero(np.diff(group[order], prepend=-1))
-    entries = pa.StructArray.from_arrays([names.take(pa.array(last[order])), pa.array(counts[order])], ["next", "n"])
-    stripes = pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), entries)
-    owner = order[first]
-    parts = [names.take(pa.array(words[example[owner] + i])) for i in range(length - 1)]
-    joined = pc.binary_join_element_wise(*parts, " ") if parts else pa.array([""] * len(owner), pa.string())
-    columns = [langs.dictionary.take(pa.array(lang[owner])), joined, pa.array(segment[owner], pa.int32()), stripes]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "prefix", "segment", "stripe"])
-
-
-def count_phrases(docs: DataFrame, length: int, frequent: np.ndarray | None = None) -> DataFrame:
-    """(lang, prefix, next, n) of phrases with ``length`` words; ``frequent`` holds the bits of those one word shorter."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    bounds, owner = pa.array(np.append(first, len(order)), pa.int32()), order[first]
+    following = pa.ListArray.from_arrays(bounds, names.take(pa.array(last[order])))
+    prefixes = [names.take(pa.array(words[example[owner] + i])) for i in range(length - 1)]
+    columns = {
+        "lang": langs.dictionary.take(pa.array(lang[owner])),
+        "prefix": pc.binary_join_element_wise(*prefixes, " ") if parts else pa.array([""] * len(owner), pa.string()),
+        "segment": pa.array(segment[owner], pa.int32()),
+        "next": pc.binary_join(following, " "),
+        "counts": pa.ListArray.from_arrays(bounds, pa.array(counts[order], pa.int32())),
+    }
+    return pa.RecordBatch.from_pydict(columns)
+
+
+def count_phrases(docs: DataFrame, parts: Parts | None = None) -> DataFrame:
+    """(lang, prefix, next, n) of all words, or of the phrases one word longer than ``parts``."""
+    shared = docs.sparkSession.sparkContext.broadcast(parts)
 
     def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: list[tuple[bytes, str]] = [(b"", "")]
         languages: dict[str, Words] = {}
-        parts: list[np.ndarray] = [np.zeros(1, np.int64)]
+        texts: list[np.ndarray] = [np.zeros(1, np.int64)]
         size = 0
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
                 numbers = languages.get(lang) or languages.setdefault(lang, Words(lang, seen))
                 split = (text.translate(PREPARED) + BREAK).replace(BREAK, b" " + BREAK + b" ").split()
-                parts.append(np.fromiter(map(numbers.__getitem__, split), np.int64, len(split)))
+                texts.append(np.fromiter(map(numbers.__getitem__, split), np.int64, len(split)))
                 size += len(split)
                 if size >= CHUNK_WORDS:
-                    yield merge_stripes(np.concatenate(parts), seen, length, shared.value)
-                    seen, languages, parts, size = [(b"", "")], {}, parts[:1], 0
-        yield merge_stripes(np.concatenate(parts), seen, length, shared.value)
+                    yield merge_stripes(np.concatenate(texts), seen, shared.value)
+                    seen, languages, texts, size = [(b"", "")], {}, texts[:1], 0
+        yield merge_stripes(np.concatenate(texts), seen, shared.value)
 
     lang, text = F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text")
     sent = docs.select(lang, text).mapInArrow(stripes, STRIPES).repartition("lang", "prefix", "segment")
-    merged = sent.select("lang", "prefix", "segment", F.inline("stripe")).groupBy("lang", "prefix", "segment", "next")
+    entries = F.inline(F.arrays_zip(F.split("next", " "), "counts")).alias("next", "n")
+    merged = sent.select("lang", "prefix", "segment", entries).groupBy("lang", "prefix", "segment", "next")
     return merged.agg(F.sum("n").alias("n")).drop("segment")
 
 
@@ -152,11 +177,12 @@ def find_collocations(docs: DataFrame, least: int = 100, max_words: int = 5, top
     language is ``und``; repeated rows count as often as they appear.
     """
     work = Workspace(docs.sparkSession, "collocations")
-    words = work.keep(count_phrases(docs, 1))
+    words = work.keep(count_phrases(docs))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
+    all_words = totals.agg(F.sum("n")).first()[0] or 0
     levels = [words.where(F.col("n") >= least).select("lang", "prefix", F.col("next").alias("phrase"), "n")]
     for length in range(2, max_words + 1):
-        counts = count_phrases(docs, length, phrase_filter(levels[-1], length - 1)).where(F.col("n") >= least)
+        counts = count_phrases(docs, Parts.of(levels[-1], length - 1, all_words)).where(F.col("n") >= least)
         levels.append(work.keep(counts.select("lang", "prefix", F.concat_ws(" ", "prefix", "next").alias("phrase"), "n")))
     return rank_phrases(levels, totals, top)
 

@@ -57,8 +57,9 @@ def test_phrases_equal_those_of_a_full_count(spark, rows, least, max_words, top)
 def test_stripes_count_next_words_within_pieces():
     seen = [(b"", ""), (b"a", "en"), (b"b", "en")]
     numbers = np.array([0, 1, 2, 1, 2, 0, 1, 2, 2, 0])
-    batch = collocations.merge_stripes(numbers, seen, 2, None).to_pylist()
-    stripes = {(row["prefix"], entry["next"]): entry["n"] for row in batch for entry in row["stripe"]}
+    every = collocations.Parts(1, np.full(1 << 21, 255, np.uint8), np.empty(0, np.int64))
+    batch = collocations.merge_stripes(numbers, seen, every).to_pylist()
+    stripes = {(row["prefix"], *x): n for row in batch for *x, n in zip(row["next"].split(), row["counts"])}
     assert stripes == {("a", "b"): 3, ("b", "a"): 1, ("b", "b"): 1}
 
 
