@@ -7,11 +7,12 @@ lines row by row with a reason instead of failing the whole file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeledger.functions.columns import strip_ws
 from storeledger.functions.params import as_of_col
+from storeledger.functions.workspace import Workspace
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_QUANTITY = "bad_quantity"
@@ -98,23 +99,50 @@ def latest_snapshot(feed: DataFrame) -> DataFrame:
     )
 
 
-def read_feed_files(spark, folder: str, glob: str = "*.csv") -> DataFrame:
-    """Raw on-hand CSV files in a folder as feed lines.
+def list_feed_files(spark: SparkSession, folder: str, glob: str = "*.csv", apart: int = 600) -> DataFrame:
+    """(path, location, file_time): the raw on-hand files in a folder, without reading them.
 
-    Each file is read whole and split into numbered lines (its own order);
-    ``file_time`` is the file's modification time.  A single feed file must
-    fit in one task; drops are split into several files upstream.
+    The parts of a split drop are written one after another.  A file modified at
+    most ``apart`` seconds after the one before it belongs to the same drop, and
+    all files of a drop get the modification time of its first one.  ``path`` is
+    written as in the files' metadata, ``location`` as readers take it.
     """
-    files = (
-        spark.read.option("pathGlobFilter", glob)
-        .text(folder, wholetext=True)
-        .select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("file_time"),
-            "value",
-        )
-    )
-    return numbered_lines(files)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+    files = files.select("_metadata.file_path", "path", "modificationTime").toDF("path", "location", "modified")
+    in_order = Window.orderBy("modified", "path")
+    seconds = F.unix_millis("modified") / 1000
+    new = F.coalesce(seconds - F.lag(seconds).over(in_order) > apart, F.lit(True))
+    files = files.withColumn("first", F.when(new, F.col("modified")))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    return files.select("path", "location", F.last("first", ignorenulls=True).over(so_far).alias("file_time"))
+
+
+def read_feed_files(spark: SparkSession, folder: str, glob: str = "*.csv", apart: int = 600) -> DataFrame:
+    """The lines of all raw on-hand files in a folder, with the drops of ``list_feed_files``."""
+    files = list_feed_files(spark, folder, glob, apart)
+    lines = number_lines(spark.read.option("pathGlobFilter", glob).option("lineSep", "\n").text(folder))
+    return lines.join(files, "path").select("file_name", "file_time", "line_no", "line")
+
+
+def number_lines(files: DataFrame) -> DataFrame:
+    """Lines of text files with their position: path, file_name, line_no and line, then the columns of their folders.
+
+    ``files`` is a text table that Spark may read in any number of splits.  A line
+    first gets its position in its split, and the lines of earlier splits of the
+    file are added.  The lines are written to the shared folder in between: a
+    second read of the files could be cut into other splits.
+    """
+    folders = [c for c in files.columns if c != "value"]
+    split = {"path": "_metadata.file_path", "file_name": "_metadata.file_name", "split": "_metadata.file_block_start"}
+    line = F.regexp_replace("value", "\r$", "").alias("line")
+    read = files.select(*[F.col(c).alias(n) for n, c in split.items()], F.monotonically_increasing_id().alias("row"), line, *folders)
+    lines = Workspace(files.sparkSession, "feed-lines").keep(read)
+    splits = lines.groupBy("path", "split").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("path", "split", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    numbered = lines.join(splits, ["path", "split"])
+    line_no = (F.col("before") + F.col("row") - F.col("first") + 1).cast("int").alias("line_no")
+    return numbered.select("path", "file_name", line_no, "line", *folders)
 
 
 def numbered_lines(files: DataFrame) -> DataFrame:
@@ -124,10 +152,14 @@ def numbered_lines(files: DataFrame) -> DataFrame:
     return lines.select("file_name", "file_time", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
-def latest_feed_files(spark, folder: str, glob: str = "*.csv") -> DataFrame:
-    """Lines of the newest archived feed file(s) by modification time.
+def latest_feed_files(spark: SparkSession, folder: str, glob: str = "*.csv", apart: int = 600) -> DataFrame:
+    """Lines of the newest drop in a folder of raw files; only its own files are read.
 
     Fails when the folder holds no feed file.
     """
-    lines = read_feed_files(spark, folder, glob)
-    return latest_snapshot(lines)
+    drops = list_feed_files(spark, folder, glob, apart).groupBy(F.unix_micros("file_time").alias("drop"))
+    newest = drops.agg(F.collect_list("location").alias("files")).orderBy(F.desc("drop")).first()
+    if newest is None:
+        raise ValueError("no stock feed file to read")
+    lines = number_lines(spark.read.option("lineSep", "\n").text(newest["files"]))
+    return lines.select("file_name", as_of_col(newest["drop"]).alias("file_time"), "line_no", "line")
