@@ -1,72 +1,35 @@
-"""Keyed tables kept as batch folders on top of a snapshot.
+"""Batch logs: each micro-batch of a stream has its own folder.
 
-Each batch writes its rows to ``<path>/batch_id=<n>``; writing the same
-batch again replaces that folder, so a replayed micro-batch (after a driver
-restart) is applied exactly once.  ``compact`` merges the newest snapshot with
-the batches after it into ``<path>/_snapshots/through=<n>``, one row per key.
-The current table is the latest row per key over the newest snapshot and the
-batches after it, so a read doesn't grow with the history.  Folders that begin
-with an underscore are not part of the log for Spark's readers.
+A batch writes to ``<path>/stream=<id>/batch_id=<n>``.  Writing it again replaces
+that folder, so a micro-batch replayed after a stop counts once.  The id is that of
+the stream's checkpoint: a stream that starts afresh over older output numbers its
+batches from 0 again, but never meets the folders of the one before.
 """
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeledger.operators.ordering import last_per_key
 
-#: Batches after which a stream renews the snapshot of its table.
-COMPACT_EVERY = 20
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a running stream keeps in its checkpoint."""
+    return json.loads(spark.read.text(os.path.join(checkpoint, "metadata")).first()["value"])["id"]
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+def batch_folder(path: str, stream: str, batch_id: int) -> str:
+    return os.path.join(path, f"stream={stream}", f"batch_id={batch_id}")
+
+
+def write_batch(df: DataFrame, path: str, stream: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(batch_folder(path, stream, batch_id))
 
 
 def read_log(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """All batches of all streams; adds stream and batch_id."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
-
-
-def newest_snapshot(spark: SparkSession, path: str) -> int | None:
-    """The last batch that a finished snapshot of the log covers."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_snapshots/through=*/_SUCCESS")
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found), default=None)
-
-
-def _latest(spark: SparkSession, path: str, key: str, version_cols: Sequence[str], schema=None) -> DataFrame:
-    log = read_log(spark, path, schema)
-    through = newest_snapshot(spark, path)
-    if through is not None:
-        snapshot = spark.read.schema(log.schema).parquet(f"{path}/_snapshots/through={through}")
-        log = snapshot.unionByName(log.where(log["batch_id"] > through))
-    return last_per_key(log, [key], [*version_cols, "batch_id"])
-
-
-def current_table(spark: SparkSession, path: str, key: str, version_cols: Sequence[str], schema=None) -> DataFrame:
-    """Latest row per key over every batch of the log."""
-    return _latest(spark, path, key, version_cols, schema).drop("batch_id")
-
-
-def compact(spark: SparkSession, path: str, key: str, version_cols: Sequence[str], through: int) -> None:
-    """Write the current table as the snapshot of all batches up to ``through``, the newest one.
-
-    A snapshot that is already there is left as it is.
-    """
-    newest = newest_snapshot(spark, path)
-    if newest is None or newest < through:
-        table = _latest(spark, path, key, version_cols)
-        table.write.mode("overwrite").parquet(f"{path}/_snapshots/through={through}")
-
-
-def upsert_batch(df: DataFrame, path: str, batch_id: int, key: str, version_cols: Sequence[str], compact_every: int) -> None:
-    """Merge a micro-batch into the keyed table; every so many batches, renew its snapshot."""
-    write_batch(last_per_key(df, [key], version_cols or [key]), path, batch_id)
-    if (batch_id + 1) % compact_every == 0:
-        compact(df.sparkSession, path, key, version_cols, batch_id)

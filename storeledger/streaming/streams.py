@@ -2,11 +2,11 @@
 
 Sources are landing folders: Parquet files of landed rows (orders, ledger
 rows, feed lines) or raw on-hand CSV drops.  Every stream runs micro-batches
-through ``foreachBatch`` and writes each batch's result into a change log
-folder keyed by batch id (see ``storeledger.sinks.changelog``).  A batch
-replayed after a restart overwrites its own folder, so results are applied
-exactly once; the current table is read back as the latest row per key,
-which makes the result independent of batch boundaries and arrival order.
+through ``foreachBatch``.  Batches are named by their stream and number, so one
+replayed after a restart counts once, and a stream with a fresh checkpoint can go
+on over older output.  State goes into keyed tables (``storeledger.sinks.keyed_table``),
+which keep the latest row per key whatever the batch boundaries and arrival order;
+everything else goes into batch logs (``storeledger.sinks.changelog``).
 
 Checkpoints live under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``); only a local-mode session may fall back to a
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from storeledger.functions.columns import instant
 from storeledger.operators.ordering import first_per_key, last_per_key
 from storeledger.plans import inventory, orders
-from storeledger.sinks.changelog import COMPACT_EVERY, current_table, read_log, upsert_batch, write_batch
+from storeledger.sinks.changelog import batch_folder, read_log, stream_id, write_batch
+from storeledger.sinks.keyed_table import KeyedTable
 from storeledger.sources.stock_feed import accepted_lines, numbered_lines, rejected_lines
 from storeledger.sources.tables import read_parquet_if_present
 
@@ -74,45 +75,49 @@ def run_available_now(query_builder, checkpoint: str, available_now: bool = True
     return q
 
 
-# --------------------------------------------------------------- order state
+def merge_stream(stream: DataFrame, table: KeyedTable, checkpoint: str) -> None:
+    """Merges every micro-batch of a stream into a keyed table; the stream itself keeps no state."""
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, f"{stream_id(batch.sparkSession, checkpoint)}-{batch_id}")
 
-ORDER_STATE_VERSION = ["landed_at"]
+    run_available_now(stream.writeStream.foreachBatch(merge), checkpoint)
 
 
-def run_order_state(stream: DataFrame, out_dir: str, checkpoint: str, compact_every: int = COMPACT_EVERY) -> None:
-    """Merge newer order versions from a landing stream into the keyed order table."""
+# --------------------------------------------------------------- order state
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, out_dir, batch_id, "id", ORDER_STATE_VERSION, compact_every)
 
-    run_available_now(stream.writeStream.foreachBatch(upsert), checkpoint)
+def order_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """Per order id, the greatest landing seen."""
+    return KeyedTable(spark, out_dir, "id", ["landed_at"])
+
+
+def run_order_state(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Merge newer order versions from a landing stream into the keyed order table."""
+    merge_stream(stream, order_table(stream.sparkSession, out_dir), checkpoint)
 
 
 def order_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current order table: one row per id, the greatest landing seen."""
-    return current_table(spark, out_dir, "id", ORDER_STATE_VERSION)
+    """The current order table: one row per id."""
+    return order_table(spark, out_dir).read()
 
 
 # -------------------------------------------------------------- ledger table
 
 
-def run_payout_ledger(stream: DataFrame, out_dir: str, checkpoint: str, compact_every: int = COMPACT_EVERY) -> None:
-    """Merge ledger transactions into a table keyed by ``id``.
+def ledger_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """Ledger transactions by id; rows sharing an id are identical."""
+    return KeyedTable(spark, out_dir, "id")
 
-    Rows sharing an id are identical, so it doesn't matter which one stays.
-    The stream itself keeps no state, however long it runs.
-    """
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, out_dir, batch_id, "id", [], compact_every)
 
-    run_available_now(stream.writeStream.foreachBatch(upsert), checkpoint)
+def run_payout_ledger(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Merge ledger transactions into the keyed ledger table."""
+    merge_stream(stream, ledger_table(stream.sparkSession, out_dir), checkpoint)
 
 
 def payout_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
     """The ledger: one row per transaction id."""
-    return current_table(spark, out_dir, "id", [])
+    return ledger_table(spark, out_dir).read()
 
 
 # ---------------------------------------------------------------- stock sync
@@ -121,6 +126,11 @@ def payout_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
 STOCK_ORDER = ["file_time", "file_name", "line_no"]
 
 
+def settings_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """Per inventory item, the setting of the last line that matched it."""
+    return KeyedTable(spark, os.path.join(out_dir, "settings"), "inventory_item_id", STOCK_ORDER)
+
+
 def run_stock_sync(
     stream: DataFrame,
     catalog: DataFrame,
@@ -131,26 +141,28 @@ def run_stock_sync(
     """Keep stock settings current from a stream of feed lines.
 
     Per batch: rejects and missing barcodes go to their own logs, and the
-    last accepted line per matched item goes to the settings log.
+    last accepted line per matched item is merged into the settings table.
     """
     items = catalog.filter(F.col("barcode").isNotNull()).select("barcode", "inventory_item_id")
     known = items.select("barcode").distinct()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(rejected_lines(batch), os.path.join(out_dir, "rejects"), batch_id)
+        name = stream_id(batch.sparkSession, checkpoint)
+        write_batch(rejected_lines(batch), os.path.join(out_dir, "rejects"), name, batch_id)
         accepted = accepted_lines(batch)
         missing = accepted.join(known, "barcode", "left_anti")
-        write_batch(missing, os.path.join(out_dir, "missing"), batch_id)
+        write_batch(missing, os.path.join(out_dir, "missing"), name, batch_id)
         matched = accepted.join(items, "barcode")
         latest = last_per_key(matched, ["inventory_item_id"], STOCK_ORDER)
         settings = inventory.with_location(latest, control_lists)
-        write_batch(settings, os.path.join(out_dir, "settings"), batch_id)
+        settings_table(batch.sparkSession, out_dir).merge(settings, f"{name}-{batch_id}")
 
     run_available_now(stream.writeStream.foreachBatch(apply), checkpoint)
 
 
 def stock_settings(spark: SparkSession, out_dir: str) -> DataFrame:
-    table = current_table(spark, os.path.join(out_dir, "settings"), "inventory_item_id", STOCK_ORDER)
+    """The current stock setting of every item that a fed barcode matched."""
+    table = settings_table(spark, out_dir).read()
     return table.select("inventory_item_id", "location_id", "barcode", "quantity", "file_name", "file_time")
 
 
@@ -180,6 +192,7 @@ def run_invoice_export(
     export_dir = os.path.join(out_dir, "export")
 
     def export(batch: DataFrame, batch_id: int) -> None:
+        name = stream_id(batch.sparkSession, checkpoint)
         fresh = batch.filter(
             instant("created_at") > F.col("landed_at") - F.make_dt_interval(F.lit(days))
         )
@@ -193,20 +206,18 @@ def run_invoice_export(
         picked = first_per_key(qualifying, ["id"], ["landed_at"]).withColumn(
             "created_day", F.substring("created_at", 1, 10)
         )
-        picked = picked.cache()
-        first_day = picked.agg(F.min("created_day").alias("d")).first()["d"]
+        first = picked = picked.cache()
+        first_day = first.agg(F.min("created_day").alias("d")).first()["d"]
         done = read_parquet_if_present(batch.sparkSession, tags_dir)
         if done is not None and first_day is not None:
             # Tags are partitioned by the order's creation day, and an order can
             # only qualify within the look-back, so older partitions are pruned.
             # This batch's own tags don't count: it may be replayed after a stop.
-            others = done.filter((F.col("created_day") >= F.lit(first_day)) & (F.col("batch_id") != batch_id))
-            earlier = others.select(
-                F.col("order_id").alias("id")
-            )
+            own = (F.col("stream") == name) & (F.col("batch_id") == batch_id)
+            earlier = done.filter((F.col("created_day") >= F.lit(first_day)) & ~own).select(F.col("order_id").alias("id"))
             picked = picked.join(earlier, "id", "left_anti")
         lines = orders.export_lines(picked, orders.INVOICE)
-        write_batch(lines, export_dir, batch_id)
+        write_batch(lines, export_dir, name, batch_id)
         tags = picked.select(
             F.col("id").alias("order_id"),
             "name",
@@ -214,10 +225,8 @@ def run_invoice_export(
             orders.tags_with(F.col("tags"), orders.INVOICE_TAG).alias("tags_after"),
             "created_day",
         )
-        tags.write.mode("overwrite").partitionBy("created_day").parquet(
-            os.path.join(tags_dir, f"batch_id={batch_id}")
-        )
-        picked.unpersist()
+        tags.write.mode("overwrite").partitionBy("created_day").parquet(batch_folder(tags_dir, name, batch_id))
+        first.unpersist()
 
     run_available_now(stream.writeStream.foreachBatch(export), checkpoint)
 
@@ -228,4 +237,4 @@ def invoice_tags(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def invoice_export_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_log(spark, os.path.join(out_dir, "export")).drop("batch_id")
+    return read_log(spark, os.path.join(out_dir, "export")).drop("stream", "batch_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from storeledger import jobs
 from storeledger.oracles import oracle_queries
 from storeledger.plans import catalog, orders
-from storeledger.sinks.changelog import newest_snapshot
+from storeledger.sinks.keyed_table import KeyedTable
 from storeledger.sources.control_lists import holiday_dates
 from storeledger.sources.tables import read_table
 from storeledger.streaming import streams
@@ -118,7 +118,7 @@ def test_raw_feed_files_keep_their_line_order(spark, scratch_dir):
     def keep(batch, batch_id):
         from storeledger.sinks.changelog import write_batch
 
-        write_batch(batch, out, batch_id)
+        write_batch(batch, out, "feed", batch_id)
 
     streams.run_available_now(lines.writeStream.foreachBatch(keep), os.path.join(scratch_dir, "ckpt"))
     got = spark.read.parquet(out).select("file_name", "line_no", "line").collect()
@@ -132,30 +132,53 @@ def test_raw_feed_files_keep_their_line_order(spark, scratch_dir):
     ]
 
 
-def test_state_read_from_snapshot_and_later_batches(spark, sf001, scratch_dir, capsys):
-    landing, table = os.path.join(scratch_dir, "landing"), f"{scratch_dir}/table"
-    first, second = read_table(spark, sf001, "store_orders").randomSplit([0.5, 0.5], seed=11)
-    _land(first, landing, 4, 11)
-    streams.run_order_state(streams.landed_stream(spark, landing, max_files=1), table, f"{scratch_dir}/ckpt", compact_every=2)
-    assert newest_snapshot(spark, table) == 3
-    _land(second, landing, 3, 16)
-    streams.run_order_state(streams.landed_stream(spark, landing, max_files=1), table, f"{scratch_dir}/ckpt", compact_every=4)
-    assert newest_snapshot(spark, table) == 3
-    got = streams.order_state(spark, table)
-    got.explain("formatted")
-    assert "(batch_id#" in (plan := capsys.readouterr().out) and "> 3)" in plan.split("PartitionFilters:")[1].split("\n")[0]
-    assert _rows(got.select(*orders.ORDER_HEADER_COLUMNS)) == _rows(jobs.current_orders(spark, sf001))
-
-
-def test_ledger_with_snapshots_holds_each_transaction_once(spark, sf001, scratch_dir):
-    landing, table = os.path.join(scratch_dir, "landing"), f"{scratch_dir}/table"
-    ledger = read_table(spark, sf001, "balance_txns")
-    _land(ledger, landing, 3, 17)
-    _land(ledger.sample(0.3, seed=18), landing, 2, 19)
-    streams.run_payout_ledger(streams.landed_stream(spark, landing, max_files=1), table, f"{scratch_dir}/ckpt", compact_every=2)
-    assert newest_snapshot(spark, table) == 3
-    got = streams.payout_ledger(spark, table)
-    assert got.count() == got.select("id").distinct().count() == ledger.select("id").distinct().count()
+def test_a_small_merge_rewrites_a_small_part(spark, scratch_dir):
+    table = KeyedTable(spark, f"{scratch_dir}/table", "id", ["version"], digits=2)
+    schema = "id string, version int, note string"
+    rows = {f"no/{i:06d}": 1 for i in range(2000)} | {None: 1, "x": 1, "7": 1}
+    table.merge(spark.createDataFrame([(i, v, "old") for i, v in rows.items()], schema), "a-0")
+    before = table.blocks()
+    changes = [("no/000150", 2, "new"), ("no/000150", 3, "newest"), ("no/000151", 0, "late"), ("no/009999", 1, "new")]
+    table.merge(spark.createDataFrame(changes, schema), "a-1")
+    after = table.blocks()
+    assert {block for block in after if after[block] != before.get(block)} == {"bno-0001", "bno-0099"}
+    found = {r.id: (r.version, r.note) for r in table.read().collect()}
+    expected = {i: (v, "old") for i, v in rows.items()} | {"no/000150": (3, "newest"), "no/009999": (1, "new")}
+    assert found == expected and table.read().count() == len(expected)
+    # A merge that is repeated under its name, and one that stopped before it was listed, change nothing.
+    table.merge(spark.createDataFrame([("x", 9, "again")], schema), "a-1")
+    spark.createDataFrame([("x", 9, "lost")], schema).write.parquet(f"{scratch_dir}/table/data-lost/block=b")
+    assert {r.id: (r.version, r.note) for r in table.read().collect()} == expected
+
+
+def test_streams_with_fresh_checkpoints_go_on_over_old_output(spark, sf001, scratch_dir):
+    """Each stream runs over half of its landing, then over the rest with a new checkpoint."""
+    variants = catalog.variant_dimension(read_table(spark, sf001, "variants"))
+    lists = read_table(spark, sf001, "control_lists")
+    holidays = holiday_dates(lists)
+    runs = {
+        "orders": ("store_orders", streams.run_order_state),
+        "ledger": ("balance_txns", streams.run_payout_ledger),
+        "stock": ("stock_feed", lambda s, out, ckpt: streams.run_stock_sync(s, variants, lists, out, ckpt)),
+        "export": ("store_orders", lambda s, out, ckpt: streams.run_invoice_export(s, holidays, out, ckpt)),
+    }
+    for name, (source, run) in runs.items():
+        for part, rows in enumerate(read_table(spark, sf001, source).randomSplit([0.5, 0.5], seed=21)):
+            _land(rows, f"{scratch_dir}/{name}/landing-{part}", 2, 22)
+            stream = streams.landed_stream(spark, f"{scratch_dir}/{name}/landing-{part}", max_files=1)
+            run(stream, f"{scratch_dir}/{name}/out", f"{scratch_dir}/{name}/checkpoint-{part}")
+    state = streams.order_state(spark, f"{scratch_dir}/orders/out").select(*orders.ORDER_HEADER_COLUMNS)
+    assert _rows(state) == _rows(jobs.current_orders(spark, sf001))
+    ledger = streams.payout_ledger(spark, f"{scratch_dir}/ledger/out")
+    assert_same_rows(ledger.select(*read_table(spark, sf001, "balance_txns").columns), sf001, oracle_queries()["stream_payout_ledger"])
+    assert_same_rows(streams.stock_settings(spark, f"{scratch_dir}/stock/out"), sf001, oracle_queries()["stream_stock_sync"])
+    rejects = spark.read.parquet(f"{scratch_dir}/stock/out/rejects")
+    assert rejects.count() == jobs.parse_stock_feed(spark, sf001).filter("not accepted").count()
+    tags = [r.order_id for r in streams.invoice_tags(spark, f"{scratch_dir}/export/out").collect()]
+    expected = [r.order_id for r in jobs.stream_invoice_export(spark, sf001).collect()]
+    assert sorted(tags) == sorted(expected)
+    batches = spark.read.parquet(f"{scratch_dir}/export/out/export").select("order_id", "stream", "batch_id").distinct()
+    assert batches.count() == batches.select("order_id").distinct().count() > 0
 
 
 def test_stock_sync_from_dropped_files(spark, sf001, scratch_dir):
