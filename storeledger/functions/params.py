@@ -38,14 +38,15 @@ def micros_to_utc(micros: int) -> dt.datetime:
 
 
 def newest_created_micros(orders: DataFrame) -> int:
-    """Epoch microseconds of the newest ``created_at`` among landed orders."""
+    """Epoch microseconds of the newest ``created_at`` among landed orders; 0 without orders."""
     row = orders.select(F.unix_micros(F.max(instant("created_at"))).alias("m")).first()
-    return int(row["m"])
+    return int(row["m"] or 0)
 
 
 def newest_landing_micros(orders: DataFrame) -> int:
+    """Epoch microseconds of the newest landing; 0 without orders."""
     row = orders.select(F.unix_micros(F.max("landed_at")).alias("m")).first()
-    return int(row["m"])
+    return int(row["m"] or 0)
 
 
 def utc_date_of(micros: int) -> str:

@@ -28,11 +28,11 @@ from storeledger.functions.params import (
     utc_date_of,
 )
 from storeledger.plans import catalog as cat
-from storeledger.plans import costing, inventory, migration, orders, payouts, refunds, rest_orders
+from storeledger.plans import cash_status, costing, inventory, migration, orders, payouts, refunds, rest_orders, stock_movements
 from storeledger.plans import requests as reqs
 from storeledger.sources import control_lists as ctl
 from storeledger.sources import stock_feed as feed
-from storeledger.sources.tables import LandedTables
+from storeledger.sources.tables import LandedTables, with_position
 
 
 def _t(spark: SparkSession, base_dir: str) -> LandedTables:
@@ -233,14 +233,14 @@ def paid_order_dump(spark, base_dir, as_of=None, days=7) -> DataFrame:
     return rest_orders.paid_order_dump(cur, _catalog(t), a, days)
 
 
-def accounting_export_rest(spark, base_dir, as_of=None, days=3) -> DataFrame:
+def accounting_export_rest(spark, base_dir, as_of=None, days=3, order_vat=False) -> DataFrame:
     """REST accounting export with VAT amount and rate."""
     t = _t(spark, base_dir)
     a = _rest_as_of(t, as_of)
     cur = rest_orders.current_rest_orders_where(
         t.rest_orders, a, lambda c: rest_orders.accounting_orders(c, a, days)
     )
-    return rest_orders.accounting_export_rest(cur, _catalog(t), a, days)
+    return rest_orders.accounting_export_rest(cur, _catalog(t), a, days, order_vat=order_vat)
 
 
 def order_export_run(
@@ -392,6 +392,12 @@ def approx_feed_barcode_count(spark, base_dir) -> DataFrame:
     return inventory.approx_feed_barcode_count(_t(spark, base_dir).stock_feed)
 
 
+def stock_movement_check(spark, base_dir) -> DataFrame:
+    """Stock changes between drops that sales and returns don't explain."""
+    t = _t(spark, base_dir)
+    return stock_movements.stock_movement_check(t.stock_feed, t.store_orders, t.refund_docs)
+
+
 def stock_demand_forecast(spark, base_dir, as_of=None) -> DataFrame:
     """The running month's units per barcode, from the complete months before, and the replenishment they imply."""
     t = _t(spark, base_dir)
@@ -528,19 +534,23 @@ def invoice_comparison(spark, base_dir, start=None, end=None) -> DataFrame:
     """What each charged order was finally paid against its ERP invoice."""
     t = _t(spark, base_dir)
     p = _payouts(t, start, end)
-    rows = refunds.refund_details(p, t.balance_txns, t.refund_docs, keep_order_keys=True)
+    rows = refunds.auth_release_rows(refunds.refund_candidates(p, t.balance_txns, t.refund_docs), refunds.ORDER_KEYS)
     return payouts.invoice_comparison(p, t.balance_txns, rows, t.erp_receivables)
 
 
+def order_cash_status(spark, base_dir) -> DataFrame:
+    """Follows every order from sale through charge and ERP invoice to payout."""
+    t = _t(spark, base_dir)
+    return cash_status.order_cash_status(t.store_orders, t.balance_txns, t.payouts, t.erp_receivables)
+
+
 # ------------------------------------------------------------ migration
 
 
-def migrate_orders(spark, base_dir, n=-1) -> DataFrame:
+def migrate_orders(spark, base_dir, n=-1, names=True) -> DataFrame:
     """Legacy shop orders joined to addresses, in the storefront import layout."""
     t = _t(spark, base_dir)
-    out = migration.migrate_orders(t.legacy_orders, t.legacy_addresses)
-    return migration.first_n(out, n, "entity_id")
-
+    return migration.migrate_first(with_position(t.legacy_orders), with_position(t.legacy_addresses), n, names)
 
 
 # ------------------------------------------------------------- streaming
@@ -625,5 +635,5 @@ def payout_reconciliation_report(spark, base_dir, start=None, end=None, out_path
         t.payouts, t.balance_txns, t.refund_docs, t.erp_receivables, start, end, stage_path=out_path
     )
     if out_path is not None:
-        report.write_payout_report(sheets, out_path)
+        sheets = report.write_payout_report(sheets, out_path)
     return report.report_summary(sheets)

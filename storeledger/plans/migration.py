@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.sources.tables import POSITION
+
 # Old export column -> import column.
 LEGACY_COLUMN_MAP = {
     "increment_id": "Name",
@@ -66,28 +68,40 @@ def iso_z(c: str):
     return F.when(valid, F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("Z")))
 
 
-def migrate_orders(legacy_orders: DataFrame, legacy_addresses: DataFrame) -> DataFrame:
+def migrate_orders(legacy_orders: DataFrame, legacy_addresses: DataFrame, names: bool = True) -> DataFrame:
     """The import table: one row per order and matching address.
 
     Repeated export rows of one order (equal ``entity_id``) are copies and
     are collapsed first so an order is never imported twice.  The order's own
-    ``created_at`` feeds ``Created at``.
+    ``created_at`` feeds ``Created at``.  ``names`` builds the billing and
+    shipping names from the address; without it the order's own names stay.
     """
-    orders = legacy_orders.distinct()
-    joined = join_addresses(orders, legacy_addresses)
+    return _import_rows(legacy_orders.distinct(), legacy_addresses, names)
+
+
+def _import_rows(orders: DataFrame, addresses: DataFrame, names: bool) -> DataFrame:
+    joined = join_addresses(orders, addresses)
     if "created_at_x" in joined.columns:
         joined = joined.withColumnRenamed("created_at_x", "created_at")
     renamed = map_legacy_columns(joined)
     out = renamed.withColumn("Created at", iso_z("Created at"))
-    if {"billing_firstname", "billing_lastname"} <= set(out.columns):
-        out = out.withColumn("Billing Name", full_name("billing_firstname", "billing_lastname"))
-    if {"shipping_firstname", "shipping_lastname"} <= set(out.columns):
-        out = out.withColumn("Shipping Name", full_name("shipping_firstname", "shipping_lastname"))
+    for kind in ("billing", "shipping") if names else ():
+        parts = f"{kind}_firstname", f"{kind}_lastname"
+        if set(parts) <= set(out.columns):
+            out = out.withColumn(f"{kind.capitalize()} Name", full_name(*parts))
     return out
 
 
-def first_n(df: DataFrame, n: int, order_col: str) -> DataFrame:
-    """The first ``n`` rows by ``order_col``; ``-1`` keeps all rows."""
+def migrate_first(legacy_orders: DataFrame, legacy_addresses: DataFrame, n: int, names: bool = True) -> DataFrame:
+    """The first ``n`` rows of the import table in the order of the input files; -1 gives all rows.
+
+    Both tables carry the position that ``with_position`` adds when they are read.
+    Every order has a row at least, so only the first ``n`` orders meet the addresses.
+    """
     if n == -1:
-        return df
-    return df.orderBy(order_col).limit(n)
+        return migrate_orders(legacy_orders.drop(POSITION), legacy_addresses.drop(POSITION), names)
+    columns = [c for c in legacy_orders.columns if c != POSITION]
+    orders = legacy_orders.groupBy(*columns).agg(F.min(POSITION).alias(POSITION))
+    rows = _import_rows(orders.orderBy(POSITION).limit(n), legacy_addresses, names)
+    own, address = f"{POSITION}_x", f"{POSITION}_y"
+    return rows.orderBy(own, address).limit(n).drop(own, address)

@@ -254,14 +254,14 @@ def last_charges(detail_with_order: DataFrame) -> DataFrame:
 
 
 def attach_invoice(charges: DataFrame, erp_receivables: DataFrame, customer: int = WEB_CUSTOMER) -> DataFrame:
-    """First ERP row per order (lowest trimmed invoice number); none gives 0 and null."""
+    """First ERP row per order (lowest trimmed invoice number, then amount); none gives 0 and null."""
     erp = (
         web_receivables(erp_receivables, customer)
         .groupBy("order_ref")
         .agg(
             F.min_by(
                 F.struct("invoice_no", "amount"),
-                F.struct(F.col("invoice_no").isNull(), F.col("invoice_no")),
+                F.struct(F.col("invoice_no").isNull(), F.col("invoice_no"), F.col("amount")),
             ).alias("inv")
         )
     )

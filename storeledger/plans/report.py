@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.functions.workspace import Workspace
 from storeledger.plans import payouts as pay
 from storeledger.plans import refunds
 from storeledger.sinks.files import write_sheet
@@ -31,13 +32,12 @@ def payout_reconciliation_report(
     """Every sheet of one run as a DataFrame.
 
     With ``stage_path`` the deduplicated ledger is written there once
-    (partitioned by payout) and all sheets read it, instead of each sheet
-    deduplicating the ledger again.
+    and all sheets read it, instead of each sheet deduplicating the ledger again.
     """
     chosen = pay.payouts_between(payouts, start, end)
     if stage_path is not None:
         staged = os.path.join(stage_path, "ledger")
-        pay.ledger(balance_txns).repartition("payout_id").write.mode("overwrite").parquet(staged)
+        pay.ledger(balance_txns).write.mode("overwrite").parquet(staged)
         balance_txns = balance_txns.sparkSession.read.parquet(staged)
     refund_rows = refunds.refund_details(chosen, balance_txns, refund_docs, keep_order_keys=True)
     return {
@@ -61,15 +61,19 @@ PER_PAYOUT = {"breakdown", "detail"}
 REPORT_DATE_FORMAT = "MM/dd/yyyy"
 
 
-def write_payout_report(sheets: dict[str, DataFrame], path: str) -> None:
+def write_payout_report(sheets: dict[str, DataFrame], path: str) -> dict[str, DataFrame]:
+    """Writes every sheet; returns them as tables that need no second look at the ledger."""
+    written = {}
     for name, df in sheets.items():
+        written[name] = Workspace(df.sparkSession, f"report-{name}").keep(df)
         write_sheet(
-            df,
+            written[name],
             SHEET_LABELS[name],
             os.path.join(path, name),
             per="payout_id" if name in PER_PAYOUT else None,
             date_format=REPORT_DATE_FORMAT,
         )
+    return written
 
 
 def report_summary(sheets: dict[str, DataFrame]) -> DataFrame:

@@ -240,20 +240,26 @@ def paid_order_dump(orders: DataFrame, catalog: DataFrame, as_of, days: int = 7)
 
 
 def accounting_export_rest(
-    orders: DataFrame, catalog: DataFrame, as_of, days: int = 3, totals_on_first_row: bool = True
+    orders: DataFrame, catalog: DataFrame, as_of, days: int = 3, totals_on_first_row: bool = True, order_vat: bool = False
 ) -> DataFrame:
     """REST accounting export with VAT; header amounts on the first line only.
 
     VAT sums a line's tax lines titled ``vat`` in any case and its rate is the
     last such line's; the header columns show the first line's VAT.  With
     ``totals_on_first_row`` off, every line repeats the header amounts (and
-    shows its own VAT).
+    shows its own VAT).  With ``order_vat``, the VAT amount is that of all the
+    order's lines.
     """
+
+    def is_vat(tax):
+        return F.lower(tax["title"]) == "vat"
+
     picked = accounting_orders(orders, as_of, days)
     ship_charged = sum_money_array(F.col("shipping_lines"), lambda s: s["price"])
     ship_tax = sum_money_array(
         F.flatten(F.transform(F.col("shipping_lines"), lambda s: F.coalesce(s["taxes"], F.array())))
     )
+    all_taxes = F.flatten(F.transform("line_items", lambda line: F.coalesce(line["tax_lines"], F.array())))
     lines = picked.select(
         F.col("id").alias("order_id"),
         "order_number",
@@ -266,11 +272,10 @@ def accounting_export_rest(
         "total_tax",
         ship_charged.alias("_ship"),
         ship_tax.alias("_ship_tax"),
+        sum_money_array(F.filter(all_taxes, is_vat), lambda t: t["price"]).alias("_order_vat"),
         F.posexplode("line_items").alias("line_pos", "li"),
     )
-    vat_lines = F.filter(
-        F.coalesce(F.col("li.tax_lines"), F.array()), lambda t: F.lower(t["title"]) == "vat"
-    )
+    vat_lines = F.filter(F.coalesce(F.col("li.tax_lines"), F.array()), is_vat)
     lines = lines.select(
         "*",
         F.col("li.variant_id").alias("variant_id"),
@@ -296,7 +301,7 @@ def accounting_export_rest(
         header("total_tax").alias("total_tax"),
         header("_ship").alias("total_shipping_charged"),
         header("_ship_tax").alias("total_shipping_tax"),
-        F.when(first, F.col("_vat")).alias("total_vat_amount"),
+        header("_order_vat" if order_vat else "_vat").alias("total_vat_amount"),
         F.when(first, F.coalesce(F.col("_vat_rate"), F.lit(0)).cast("decimal(9,6)")).alias("vat_rate"),
         "sku",
         F.col("li.quantity").alias("quantity"),

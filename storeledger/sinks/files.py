@@ -90,6 +90,8 @@ def write_sheet(
 ) -> None:
     """One report sheet as CSV with header labels; ``per`` splits it into folders.
 
+    Rows are balanced before they are written: a folder with few rows mostly gets
+    one file, and one with very many is shared out between several tasks.
     ``date_format`` renders date columns (for example ``MM/dd/yyyy``).
     """
     staged = df
@@ -102,6 +104,7 @@ def write_sheet(
         staged = staged.withColumn("_part", F.col(per))
         layout = list(labels) + [("_part", "_part")]
         text = as_text(staged, layout).withColumnRenamed("_part", per)
+        text = text.hint("rebalance", F.col(per))
         text.write.mode("overwrite").partitionBy(per).options(**writer_opts).csv(path)
     else:
         as_text(staged, labels).write.mode("overwrite").options(**writer_opts).csv(path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 STORE_ORDERS = "store_orders"
 REST_ORDERS = "rest_orders"
@@ -33,6 +34,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+POSITION = "_position"
+
+
+def with_position(df: DataFrame) -> DataFrame:
+    """Adds where each row stands in the files that ``df`` reads; sorting by it gives the input order back."""
+    file = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    return df.select("*", file.alias(POSITION))
+
+
 class LandedTables:
     """Named access to the tables of one folder."""
 

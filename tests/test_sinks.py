@@ -7,7 +7,7 @@ import os
 
 from storeledger import jobs
 from storeledger.plans import orders, report, rest_orders
-from storeledger.sinks.files import write_export_csv, write_keyed_table, write_raw_dump
+from storeledger.sinks.files import write_export_csv, write_keyed_table, write_raw_dump, write_sheet
 from storeledger.sources.tables import read_table
 
 
@@ -85,6 +85,21 @@ def test_payout_report_sheets(spark, sf001, scratch_dir):
     assert head.columns == [label for _, label in report.SHEET_LABELS["comparison"]]
 
 
+def test_files_of_a_sheet_depend_on_its_rows(spark, scratch_dir):
+    """A payout gets one file however many tasks hold its rows; a large one and those sent along with it get several."""
+    rows = spark.range(60_000).selectExpr("if(id < 59000, 'big', concat('p', id % 20)) as payout", "uuid() as note").repartition(40)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "500k")
+    try:
+        write_sheet(rows, [("note", "Note")], scratch_dir, per="payout")
+    finally:
+        spark.conf.set(size, before)
+    files = {d: len(glob.glob(os.path.join(scratch_dir, f"payout={d}", "part-*"))) for d in ("big", *(f"p{i}" for i in range(20)))}
+    assert 1 < files["big"] < 20 and sorted(files.values())[-5] == 1
+    assert spark.read.option("header", "true").csv(scratch_dir).count() == 60_000
+
+
 def test_report_dates_are_month_first(spark, sf001, scratch_dir):
     t = {n: read_table(spark, sf001, n) for n in ("payouts", "balance_txns", "refund_docs", "erp_receivables")}
     sheets = report.payout_reconciliation_report(t["payouts"], t["balance_txns"], t["refund_docs"], t["erp_receivables"])
