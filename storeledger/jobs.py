@@ -28,7 +28,8 @@ from storeledger.functions.params import (
     utc_date_of,
 )
 from storeledger.plans import catalog as cat
-from storeledger.plans import cash_status, costing, inventory, migration, orders, payouts, refunds, rest_orders, stock_movements
+from storeledger.plans import cash_status, costing, inventory, migration, orders, payouts, refunds, rest_orders
+from storeledger.plans import sales_tax, stock_movements, valuation
 from storeledger.plans import requests as reqs
 from storeledger.sources import control_lists as ctl
 from storeledger.sources import stock_feed as feed
@@ -398,6 +399,12 @@ def stock_movement_check(spark, base_dir) -> DataFrame:
     return stock_movements.stock_movement_check(t.stock_feed, t.store_orders, t.refund_docs)
 
 
+def stock_valuation(spark, base_dir) -> DataFrame:
+    """Stock of the newest drop at the cost sheets' unit costs, with what has no cost."""
+    t = _t(spark, base_dir)
+    return valuation.stock_valuation(t.stock_feed, _catalog(t), t.cost_sheet)
+
+
 def stock_demand_forecast(spark, base_dir, as_of=None) -> DataFrame:
     """The running month's units per barcode, from the complete months before, and the replenishment they imply."""
     t = _t(spark, base_dir)
@@ -538,6 +545,12 @@ def invoice_comparison(spark, base_dir, start=None, end=None) -> DataFrame:
     return payouts.invoice_comparison(p, t.balance_txns, rows, t.erp_receivables)
 
 
+def sales_tax_return(spark, base_dir) -> DataFrame:
+    """Monthly sales tax by title and rate, with shipping tax, less refunds."""
+    t = _t(spark, base_dir)
+    return sales_tax.sales_tax_return(t.store_orders, t.refund_docs)
+
+
 def order_cash_status(spark, base_dir) -> DataFrame:
     """Follows every order from sale through charge and ERP invoice to payout."""
     t = _t(spark, base_dir)

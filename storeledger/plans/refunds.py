@@ -280,6 +280,13 @@ def refund_candidates(
     return explain_refunds(txns, refund_docs)
 
 
+def listed_refunds(refund_docs: DataFrame) -> DataFrame:
+    """(order_id, refund): the refunds under returns and the direct ones; a refund listed twice has two rows."""
+    under_returns = F.flatten(F.transform(F.coalesce("returns", F.array()), lambda r: F.coalesce(r["refunds"], F.array())))
+    direct = F.coalesce("refunds", F.array())
+    return refund_docs.select("order_id", F.explode(F.concat(under_returns, direct)).alias("refund"))
+
+
 ORDER_KEYS = ["_issued_at", "_instant"]
 
 

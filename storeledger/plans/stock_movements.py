@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from storeledger.functions.columns import instant, strip_ws
 from storeledger.plans.orders import current_orders_full
+from storeledger.plans.refunds import listed_refunds
 from storeledger.plans.stock_archive import drop_quantities
 
 
@@ -23,9 +24,7 @@ def units_sold(store_orders: DataFrame) -> DataFrame:
 
 def units_returned(refund_docs: DataFrame) -> DataFrame:
     """(barcode, time, returned) of the lines of all dated refunds; each refund counts once, wherever it is listed."""
-    under_returns = F.flatten(F.transform(F.coalesce("returns", F.array()), lambda r: F.coalesce(r.refunds, F.array())))
-    refunds = refund_docs.select(F.explode(F.concat(under_returns, F.coalesce("refunds", F.array()))).alias("refund"))
-    refunds = refunds.select("refund.id", instant("refund.created_at").alias("time"), "refund.lines").where("time is not null")
+    refunds = listed_refunds(refund_docs).select("refund.id", instant("refund.created_at").alias("time"), "refund.lines").where("time is not null")
     lines = refunds.select("id", "time", F.posexplode("lines").alias("pos", "line"))
     lines = lines.select("id", "time", "pos", strip_ws("line.variant.barcode").alias("barcode"), F.col("line.quantity").alias("returned"))
     return lines.dropDuplicates(["id", "pos"]).select("barcode", "time", "returned")
