@@ -4,9 +4,9 @@ The pages of a host are merged into one tree: elements with the same path of
 tags, classes and ids are one node.  A node matters if its pages differ: in the
 sequence of its children (presentation) and in the texts below it (content),
 both measured as entropy.  Branches that say the same on most pages of a host
-are removed; in an article only those that say the same on every page that has
-them.  What tags and class names tell plainly (menus, forms, comments,
-an article element) needs no statistics and holds for hosts with few pages too.
+are removed, but never text of an article.  What tags and class names tell plainly
+(menus, forms, comments, an article element) needs no statistics and holds for hosts
+with few pages too; they tell nothing about an element that holds the article itself.
 """
 
 from __future__ import annotations
@@ -38,22 +38,30 @@ INLINE = frozenset(
 VOID = frozenset("base col embed hr link meta param".split())
 #: What a new element ends if it is still open.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-NOISE_TAGS = frozenset("head nav footer aside form menu dialog".split())
+NOISE_TAGS = frozenset("head nav footer aside menu dialog".split())
 NOISE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies"
     " disqus footer login menu modal nav navbar navigation newsletter notice notices pagination popup promo related reply"
     " respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 MAIN_TAGS = frozenset(("article", "main"))
+#: What authors call the element round an article, where they don't use its tag.
+ARTICLE_NAMES = frozenset("article entry post story".split())
+#: Tables of low branches are dealt out with the pages of their host, which may hold most of all pages.
+SPLITS = 32
 #: Different pages from which on the shapes of a branch are taken to be all known.
 SHAPE_PAGES = 500
 
 
 class Element(NamedTuple):
+    """``noise`` is certain; each of ``doubts`` may be an element that only looks like noise."""
+
     tag: str
     path: str
     noise: bool
+    doubts: frozenset[int]
     main: bool
+    article: bool
 
 
 class Block(NamedTuple):
@@ -64,26 +72,38 @@ class Block(NamedTuple):
     main: bool
 
 
-def _open(parent: Element, tag: str, attributes: str) -> Element:
-    named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)} if attributes else {}
-    names = {w.lower() for value in named.values() for w in WORDS.findall(value)}
-    main = tag in MAIN_TAGS or named.get("role") == "main"
+ROOT = Element("", "", False, frozenset(), False, False)
+
+
+def _open(parent: Element, tag: str, attributes: str, number: int) -> Element:
+    given = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)} if attributes else {}
+    names = {w.lower() for value in given.values() for w in WORDS.findall(value)}
+    main = tag in MAIN_TAGS or given.get("role") == "main"
     # The head of a page is noise, the head of an article holds its title.
-    head = not parent.main and (tag == "header" or "header" in names)
-    noise = parent.noise or tag in NOISE_TAGS or (not main and (head or not names.isdisjoint(NOISE_NAMES)))
-    label = ".".join([tag, *sorted(named.get("class", "").split()), *([f"#{named['id']}"] if named.get("id") else [])])
-    return Element(tag, f"{parent.path}/{label}", noise, parent.main or main)
+    head = not (parent.article or parent.main) and (tag == "header" or "header" in names)
+    named_noise = tag == "form" or not names.isdisjoint(NOISE_NAMES)
+    doubtful = not main and tag not in ("html", "body") and (head or named_noise)
+    doubts = parent.doubts | {number} if doubtful else parent.doubts
+    named = main or tag not in ("html", "body") and not names.isdisjoint(ARTICLE_NAMES)
+    article = parent.article or named and not (head or named_noise)
+    label = ".".join([tag, *sorted(given.get("class", "").split()), *([f"#{given['id']}"] if given.get("id") else [])])
+    return Element(tag, f"{parent.path}/{label}", parent.noise or tag in NOISE_TAGS, doubts, parent.main or main, article)
 
 
 def blocks(page: str | None) -> list[Block]:
-    """The page's blocks of text in order, without those in plain noise."""
-    found: list[Block] = []
-    stack = [Element("", "", False, False)]
+    """The page's blocks of text in order, without those in plain noise.
+
+    If the article, or else the first headline, lies only in elements that look like
+    noise, the page is inside them, and they are none.
+    """
+    found: list[tuple[Block, frozenset[int]]] = []
+    holders: dict[bool, list[frozenset[int]]] = {True: [], False: []}
+    stack, count = [ROOT], 0
     pieces: list[str] = []
 
     def end_block() -> None:
         if pieces and not stack[-1].noise and (text := " ".join("".join(pieces).split())):
-            found.append(Block(text, stack[-1].path, stack[-1].main))
+            found.append((Block(text, stack[-1].path, stack[-1].main), stack[-1].doubts))
         pieces.clear()
 
     page, at = page or "", 0
@@ -106,10 +126,15 @@ def blocks(page: str | None) -> list[Block]:
         elif tag not in VOID:
             while stack[-1].tag == "p" or stack[-1].tag in ENDS.get(tag, ()):
                 stack.pop()
-            stack.append(_open(stack[-1], tag, token[4]))
+            count += 1
+            stack.append(_open(stack[-1], tag, token[4], count))
+            if not stack[-1].noise and (tag == "h1" or stack[-1].article and not stack[-2].article):
+                holders[stack[-1].article].append(stack[-1].doubts)
     pieces.append(html.unescape(page[at:]))
     end_block()
-    return found
+    around = holders[True] or holders[False]
+    cleared = around[0] if around and all(around) else frozenset()
+    return [block for block, doubts in found if doubts <= cleared]
 
 
 def main_text(page: str | None, low: frozenset[str] | set[str] = frozenset()) -> str:
@@ -137,7 +162,7 @@ def tree_rows(host: str, page: str | None) -> Iterator[tuple]:
         for depth in range(1, len(labels)):
             path = "/".join(labels[: depth + 1])
             below.setdefault(path, []).append(labels[depth + 1] if depth + 1 < len(labels) else "")
-            yield host, path, "main" if block.main else "text", value, own
+            yield (host, path, "main", 0, 0) if block.main else (host, path, "text", value, own)
     for path, children in below.items():
         yield host, path, "children", _hash("/".join(children)), own
 
@@ -147,8 +172,7 @@ def low_branches(pages: DataFrame, min_pages: int = 5, threshold: float = 0.3, d
 
     Pages with equal texts count once, so copies don't make an article look like
     a template.  Nodes on fewer than ``min_pages`` different pages are not judged,
-    and article elements never are.  A branch with text of an article is low only
-    if all of that text is on every page that has the branch.
+    and those with text of an article never are.
     """
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -167,29 +191,28 @@ def low_branches(pages: DataFrame, min_pages: int = 5, threshold: float = 0.3, d
         .distinct()
     )
     values = each.groupBy(*node, "kind", "value").agg(F.count("*").alias("n"))
-    total = each.where("kind = 'children'").groupBy(*node).agg(F.count("*").alias("pages"))
-    is_text, log_pages = F.col("kind") != "children", F.log("pages")
-    share = F.col("n") / F.col("pages")
+    children, text = F.col("kind") == "children", F.col("kind") == "text"
+    # Both entropies come from sums, so a node on very many pages is summed up by many tasks.
+    sums = values.groupBy(*node).agg(
+        F.sum(F.when(children, F.col("n"))).alias("pages"),
+        F.count_if(children).alias("shapes"),
+        F.sum(F.when(children, F.col("n") * F.log("n"))).alias("shape_logs"),
+        F.avg(F.when(text, F.log("n"))).alias("text_log"),
+        F.bool_or(F.col("kind") == "main").alias("main"),
+    )
+    judged = sums.where((F.col("pages") >= min_pages) & ~F.col("main"))
+    log_pages = F.log("pages")
+    # A text on every page tells nothing.
+    content = 1 - F.least(F.col("text_log") / log_pages, F.lit(1.0))
     # The entropy of shapes stops growing with the host, so its measure must stop too.
     log_shapes = F.log(F.least("pages", F.lit(SHAPE_PAGES)))
-    judged = (
-        values.join(total.where(F.col("pages") >= min_pages), node)
-        .groupBy(*node)
-        .agg(
-            # A text on every page has entropy 1 and tells nothing.
-            (1 - F.avg(F.when(is_text, F.least(F.log("n") / log_pages, F.lit(1.0))))).alias("content"),
-            F.least(F.sum(F.when(~is_text, -share * F.log(share) / log_shapes)), F.lit(1.0)).alias("presentation"),
-            F.sum(F.when(~is_text, 1)).alias("shapes"),
-            F.min(F.when(F.col("kind") == "main", share)).alias("main_share"),
-        )
-    )
+    presentation = F.least((log_pages - F.col("shape_logs") / F.col("pages")) / log_shapes, F.lit(1.0))
     inner = 1 - F.pow(F.lit(decay), F.col("shapes") - 1)
     # Regular shapes don't make texts that differ less important.
-    importance = F.greatest("content", inner * F.col("presentation") + (1 - inner) * F.col("content"))
-    low = F.when(F.col("main_share").isNull(), importance < threshold).otherwise(F.col("main_share") == 1)
+    importance = F.greatest(content, inner * presentation + (1 - inner) * content)
     last = F.substring_index("path", "/", -1)
     return (
-        judged.where(low & ~F.split(last, r"\.")[0].isin("html", "body", *MAIN_TAGS))
+        judged.where((importance < threshold) & ~F.split(last, r"\.")[0].isin("html", "body", *MAIN_TAGS))
         .groupBy("host")
         .agg(F.collect_set("path").alias("low"))
     )
@@ -209,4 +232,6 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def text(page: pd.Series, low: pd.Series) -> pd.Series:
         return pd.Series([main_text(p, set(x) if x is not None else set()) for p, x in zip(page, low, strict=True)], dtype=object)
 
-    return pages.join(low_branches(pages), "host", "left").select("page_id", "url", text("html", "low").alias("text"))
+    low = low_branches(pages).withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))))
+    pages = pages.withColumn("split", F.pmod(F.xxhash64("page_id", "url"), F.lit(SPLITS)).cast("int"))
+    return pages.join(low, ["host", "split"], "left").select("page_id", "url", text("html", "low").alias("text"))

@@ -194,6 +194,35 @@ def test_page_text():
     assert html_text.main_text(None) == "" and html_text.main_text("plain < text") == "plain < text"
 
 
+TITLED = "<h1>Title</h1><p>Body</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<body class='right-sidebar'><article>{TITLED}</article><div class=sidebar>Side</div></body>",
+        f"<html class=search><body id=comments>{TITLED}<div class=comments>Me too</div></body></html>",
+        f"<div class='with-sidebar'><div class=sidebar>Side</div><article>{TITLED}</article></div>",
+        f"<form><header>Site</header><div><article>{TITLED}</article><form class=search>Find</form></div></form>",
+        f"<form><nav>Menu</nav>{TITLED}</form>",
+        "<header><h1>Site</h1></header><div class=post><header><h1>Title</h1></header><p>Body</p></div>"
+        "<ol class=comments><article class=comment>Me too</article></ol>",
+        f"<div class=entry>{TITLED}</div>",
+        "<article class='post has-sidebar'><header><h1>Title</h1></header><p>Body</p></article>",
+    ],
+)
+def test_elements_that_hold_the_article_are_no_noise(page):
+    assert html_text.main_text(page) == "Title\nBody"
+
+
+def test_a_single_author_stays_on_each_page(spark):
+    rows = [(i, f"http://h.example/{i}", f"<article><h1>Title {i}</h1><p class=by>By A</p></article>") for i in range(9)]
+    pages = spark.createDataFrame([*rows, rows[0]], "page_id long, url string, html string")
+    found = sorted((r.page_id, r.text) for r in html_text.extract_text(pages).collect())
+    assert found == sorted((r[0], f"Title {r[0]}\nBy A") for r in [*rows, rows[0]])
+    assert html_text.extract_text(pages.limit(0)).collect() == []
+
+
 def test_style_tree_removes_what_every_page_says(spark):
     rows = [(i, f"http://h.example/{i}", f"<div class=x>Own text {i}</div><div class=y>Follow us</div>") for i in range(8)]
     pages = spark.createDataFrame([*rows, (8, None, None)], "page_id long, url string, html string")
@@ -201,13 +230,14 @@ def test_style_tree_removes_what_every_page_says(spark):
     assert found == {i: f"Own text {i}" for i in range(8)} | {8: ""}
 
 
-@pytest.mark.parametrize("around", ["<article>{}</article>", "<div class=post>{}</div>"])
-def test_own_paragraphs_stay_on_hosts_with_few_shapes_of_page(spark, around):
+@pytest.mark.parametrize("around, kept", [("<article>{}</article>", ["Thanks for reading"]), ("<div class=post>{}</div>", [])])
+def test_own_paragraphs_stay_on_hosts_with_few_shapes_of_page(spark, around, kept):
+    """What every page says is removed too, unless it is marked as part of the article."""
     rows = []
     for i in range(1500):
         own = [f"Paragraph {j} of {i}" for j in range(1 if i % 20 else 2 + i // 20 % 40)]
         body = "".join(f"<p>{t}</p>" for t in own) + "<div class=end>Thanks for reading</div>"
-        rows.append((i, f"http://h.example/{i}", around.format(body), "\n".join(own)))
+        rows.append((i, f"http://h.example/{i}", around.format(body), "\n".join(own + kept)))
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, own string")
     found = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
     assert found == {r[0]: r[3] for r in rows}
