@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -32,16 +33,40 @@ def read_ids(data: bytes) -> np.ndarray:
     return np.frombuffer(data, "<u2").astype(np.uint32)
 
 
+class TokenCounter:
+    """Counts the tokens of one document after another without sorting them."""
+
+    def __init__(self, vocabulary: int):
+        self.last = np.zeros(vocabulary, np.int32)
+
+    def count(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The different tokens of a document and how often each occurs."""
+        at = np.arange(len(ids), dtype=np.int32)
+        self.last[ids] = at
+        last = self.last[ids]
+        return ids[last == at], np.bincount(last, minlength=len(ids))[last == at]
+
+
 def tokenize(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
-    """(doc_id, ids): each document's tokens and a closing 0 in two bytes each, which the vocabulary fits."""
+    """(doc_id, ids, counts): each document's tokens and a closing 0 in two bytes each, which the vocabulary fits.
+
+    Each task adds a row with ``counts`` alone: by token, how many of its documents
+    hold it, then the number of documents and that of all their tokens.
+    """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = TextEncoder(tokenizer_dir)
+        counter, counts = TokenCounter(encoder.vocabulary), np.zeros(encoder.vocabulary + 2, np.int64)
         for batch in batches:
-            ids = [np.append(encoder.encode(t), 0) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": [i.astype("<u2").tobytes() for i in ids]})
+            encoded = [encoder.encode(text).astype("<u2").tobytes() + bytes(2) for text in batch["text"]]
+            # Counted after the batch: both steps fill the processor's cache.
+            for ids in encoded:
+                counts[counter.count(read_ids(ids))[0]] += 1
+            counts[-2:] += len(encoded), sum(map(len, encoded)) // 2
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": encoded, "counts": None})
+        yield pd.DataFrame({"doc_id": pd.array([None], "Int64"), "ids": None, "counts": [counts.tobytes()]})
 
-    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary")
+    return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary, counts binary")
 
 
 @dataclass
@@ -52,32 +77,34 @@ class CorpusStatistics:
     rarity: np.ndarray  # by token; not positive if half of the documents or more hold it
     mean_tokens: float
 
+    @cached_property
+    def shared_rarity(self) -> np.ndarray:
+        """The rarity of tokens that more than one document holds."""
+        return np.where(self.holders > 1, self.rarity, 0)
+
     @staticmethod
     def of(tokens: DataFrame, vocabulary: int) -> CorpusStatistics:
-        """Statistics of a table with ``ids``; only one number for each token leaves the executors."""
+        """Sums the counts of ``tokenize``; only one number for each token leaves the executors."""
 
-        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            # After the tokens: the number of documents and that of all their tokens.
-            counts = np.zeros(vocabulary + 2, np.int64)
+        def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                for ids in map(read_ids, batch["ids"]):
-                    counts[np.unique(ids)] += 1
-                    counts[-2:] += 1, len(ids)
-            found = np.flatnonzero(counts)
-            yield pd.DataFrame({"token": found, "n": counts[found]})
+                for counts in batch["counts"]:
+                    counts = np.frombuffer(counts, np.int64)
+                    yield pd.DataFrame({"token": np.flatnonzero(counts), "n": counts[counts > 0]})
 
         counts = np.zeros(vocabulary + 2, np.int64)
-        for row in tokens.select("ids").mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect():
+        found = tokens.where("counts is not null").select("counts").mapInPandas(listed, "token long, n long")
+        for row in found.groupBy("token").agg(F.sum("n").alias("n")).collect():
             counts[row.token] = row.n
         holders, docs = counts[:-2], counts[-2]
         return CorpusStatistics(holders, np.log((docs - holders + 0.5) / (holders + 0.5)), counts[-1] / max(docs, 1))
 
-    def topic(self, ids: np.ndarray, terms: int = 3, k1: float = 1.2) -> list[int]:
+    def topic(self, own: np.ndarray, counts: np.ndarray, terms: int = 3, k1: float = 1.2) -> list[int]:
         """The shared tokens with most weight in a document, heaviest first; -1 where there are too few."""
-        own, counts = np.unique(ids, return_counts=True)
-        weights = np.where(self.holders[own] > 1, self.rarity[own], 0) * counts / (counts + k1)
-        best = np.argsort(-weights, kind="stable")[:terms]
-        best = own[best[weights[best] > 0]].tolist()
+        weights = self.shared_rarity[own] * (counts / (counts + k1))
+        least = np.partition(weights, -terms)[-terms] if len(own) > terms else 0
+        heavy = np.flatnonzero((weights >= least) & (weights > 0))
+        best = [token for _, token in sorted(zip((-weights[heavy]).tolist(), own[heavy].tolist()))[:terms]]
         return best + [-1] * (terms - len(best))
 
 
@@ -96,8 +123,7 @@ class NeighbourIndex:
         self.owners = owners
         self.weights = np.maximum(rarity, 0)[inverse] * counts * (k1 + 1) / (counts + length)
         self.first, self.df = first, df
-        useful = np.flatnonzero((df > 1) & (rarity > 0))
-        by_doc = np.isin(inverse, useful).nonzero()[0]
+        by_doc = np.flatnonzero(((df > 1) & (rarity > 0))[inverse])
         by_doc = by_doc[np.argsort(owners[by_doc], kind="stable")]
         self.terms = inverse[by_doc]
         self.bounds = np.searchsorted(owners[by_doc], np.arange(len(docs) + 1))
@@ -191,7 +217,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, window: int = 1024, shar
 
     @F.pandas_udf("array<int>")
     def topic(ids: pd.Series) -> pd.Series:
-        return pd.Series([corpus.topic(read_ids(i)) for i in ids], dtype=object)
+        counter = TokenCounter(len(corpus.holders))
+        return pd.Series([corpus.topic(*counter.count(read_ids(i))) for i in ids], dtype=object)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         packer = Packer(window, TaskContext.get().partitionId() << 33)
@@ -206,7 +233,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, window: int = 1024, shar
 
     # Topics are written, since the ranges are sampled before rows are sent.  The id splits topics with very many documents.
     order = ["topic", "doc_id"]
-    topics = work.keep(tokens.withColumn("topic", topic("ids")))
+    topics = work.keep(tokens.where("ids is not null").select("doc_id", "ids", topic("ids").alias("topic")))
     work.discard(tokens)
     related = topics.repartitionByRange(*order).sortWithinPartitions(*order)
     return related.select("doc_id", "ids").mapInPandas(pack, PIECES)
