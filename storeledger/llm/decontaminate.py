@@ -1,54 +1,119 @@
 """Benchmark passages in documents, found despite edits.
 
-Edits leave stretches of a passage intact.  Every run of a few characters of an
-item is indexed, over its whole length, and looked up at every place of the
-documents.  Runs that a document shares with an item in about the same order lie
-near one diagonal; where enough of them meet, the exact edit distance between
-item and document decides.
-
-Runs are so short for items under ``SURE_CHARS`` characters that no passage
-within a fifth of edits can be missed.  Longer items have longer, rarer runs; of
-those, passages can be missed whose edits are spread so evenly that hardly a run
-stays intact.
+A random walk turns a text into a row of characters: each step writes down the
+character it stands on, and a coin that depends on the step and on the character
+decides whether to move on.  Two walks over texts that differ by an edit soon fall
+into step again, so edited texts give rows that differ in few places (the embedding
+of Chakraborty, Goldenberg and Koucky).  Keys are characters sampled from such rows.
+
+Items and documents are walked from the start of every word, and where a document
+shares keys with an item, the exact edit distance decides.  Long items have long
+walks; those under ``SPARSE_CHARS`` characters have short ones, from every character.
+
+Keys of items are a table that is joined with those of the documents.  A bitmap of
+fixed size keeps most document keys without a partner out of that join.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-WORD = re.compile(r"\w+")
-#: Characters of text searched at a time; bounds the memory for shared runs.
-CHUNK_CHARS = 200_000
-SURE_CHARS = 64
-#: (item length from which it holds, characters of a run)
-RUNS = [(128, 8), (SURE_CHARS, 6), (20, 4), (10, 3), (5, 2)]
-#: Longer items need one shared run for so many characters, by length of a run; random edits of a fifth leave over twice that.
-CHARS_A_RUN = {8: 15, 6: 10}
-
-
-def plain(text: str | None) -> str:
+from pyspark.sql.types import IntegerType
+
+from storeledger.functions.workspace import Workspace
+from storeledger.llm.substrings import BASE, MIX
+
+#: Starts walked at a time, few enough for the processor's cache.
+BLOCK = 1 << 15
+#: Characters of text put in one array, unless a single text is longer.
+CHUNK_CHARS = 500_000
+#: The bitmap has 2 to this power bits (8 MiB), whatever the benchmark's size.
+BITMAP_BITS = 26
+SPARSE_CHARS = 20
+#: From this code on, scripts may be written without spaces.
+UNSPACED = 0x2E80
+HIT = "digest long, at long, key long"
+
+
+@dataclass(frozen=True)
+class WalkPlan:
+    """How items from ``least`` characters on are walked, up to the next plan's."""
+
+    least: int
+    steps: int
+    advance: float  # the chance that a step moves on
+    sampled: int
+    walks: int
+    keys_a_walk: int
+
+
+PLANS = [
+    WalkPlan(128, steps=28, advance=0.6, sampled=12, walks=8, keys_a_walk=2),
+    WalkPlan(48, steps=16, advance=0.7, sampled=10, walks=8, keys_a_walk=2),
+    WalkPlan(SPARSE_CHARS, steps=12, advance=0.7, sampled=8, walks=8, keys_a_walk=2),
+    WalkPlan(10, steps=4, advance=0.7, sampled=3, walks=4, keys_a_walk=1),
+    WalkPlan(2, steps=2, advance=0.7, sampled=2, walks=2, keys_a_walk=1),
+    WalkPlan(1, steps=1, advance=0.7, sampled=1, walks=1, keys_a_walk=1),
+]
+#: Keys must be shared from one start, or from one for so many characters of a longer item.
+CHARS_A_START = 128
+
+
+def plain(text: Column) -> Column:
     """The lower-case words of a text with single spaces between them."""
-    return " ".join(WORD.findall((text or "").lower()))
-
-
-def run_hashes(text: str, length: int) -> np.ndarray:
-    """A 64-bit hash of the run of ``length`` characters from each place of the text."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
-    count = max(0, len(codes) - length + 1)
-    value = np.zeros(count, np.uint64)
-    for i in range(length):
-        value += codes[i : i + count]
-        value *= np.uint64(0x9E3779B97F4A7C15)
-    value ^= value >> np.uint64(32)
-    value *= np.uint64(0xD6E8FEB86659FD93)
-    return value
+    return F.btrim(F.regexp_replace(F.lower(text), r"(?U)\W+", " "))
+
+
+class Walks:
+    """The coins and samples of one plan, and the keys they give."""
+
+    def __init__(self, plan: WalkPlan):
+        self.plan = plan
+        chance = np.random.default_rng(plan.least)
+        self.moves = (chance.random((plan.walks, plan.steps, 256)) < plan.advance).astype(np.int32)
+        self.samples = [
+            [set(chance.choice(plan.steps, plan.sampled, replace=False).tolist()) for _ in range(plan.keys_a_walk)]
+            for _ in range(plan.walks)
+        ]
+
+    def starts(self, codes: np.ndarray) -> np.ndarray:
+        """Where walks begin in a text given as code points."""
+        if self.plan.least < SPARSE_CHARS:
+            return np.arange(len(codes), dtype=np.int32)
+        begins = codes >= UNSPACED
+        begins[:1] = True
+        begins[1:] |= codes[:-1] <= 32
+        return np.flatnonzero(begins).astype(np.int32)
+
+    def keys(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(starts, their keys), for each sample and block of starts."""
+        letters = np.append(codes, np.zeros(self.plan.steps, codes.dtype)).astype(np.uint8)
+        every = self.starts(codes)
+        for begin in range(0, len(every), BLOCK):
+            starts = every[begin : begin + BLOCK]
+            for walk, samples in enumerate(self.samples):
+                at = starts.copy()
+                keys = [np.full(len(at), 1 + self.plan.least * 100 + walk * 10 + n, np.uint64) for n in range(len(samples))]
+                for step, moves in enumerate(self.moves[walk]):
+                    letter = letters[at]
+                    for key, sample in zip(keys, samples, strict=True):
+                        if step in sample:
+                            key *= BASE
+                            key += letter
+                    at += moves[letter]
+                for key in keys:
+                    key ^= key >> np.uint64(32)
+                    key *= MIX
+                    yield starts, key
+
+
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
 
 
 def edit_distance_within(item: str, text: str) -> int:
@@ -72,135 +137,104 @@ def edit_distance_within(item: str, text: str) -> int:
     return best
 
 
-@dataclass
-class RunIndex:
-    """Where the runs of items that share a run length occur."""
-
-    length: int
-    shift: np.uint64
-    present: np.ndarray  # by slot, a hash's leading bits
-    first: np.ndarray  # by slot, its first row in owners and offsets
-    owners: np.ndarray
-    offsets: np.ndarray
-
-    @staticmethod
-    def build(length: int, items: list[tuple[int, str]]) -> RunIndex:
-        hashes = [run_hashes(text, length) for _, text in items]
-        sizes = [len(h) for h in hashes]
-        bits = max(16, sum(sizes).bit_length() + 5)
-        shift = np.uint64(64 - bits)
-        slots = (np.concatenate(hashes) >> shift).astype(np.int64)
-        order = np.argsort(slots, kind="stable")
-        counts = np.bincount(slots, minlength=1 << bits)
-        owners = np.repeat([number for number, _ in items], sizes)[order]
-        offsets = np.concatenate([np.arange(n) for n in sizes])[order]
-        return RunIndex(length, shift, counts > 0, np.append(0, np.cumsum(counts)), owners, offsets)
-
-    def shared(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(place in the text, item, place in the item) of every shared run."""
-        slots = (run_hashes(text, self.length) >> self.shift).astype(np.int64)
-        at = np.flatnonzero(self.present[slots])
-        first = self.first[slots[at]]
-        counts = self.first[slots[at] + 1] - first
-        rows = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        return np.repeat(at, counts), self.owners[rows], self.offsets[rows]
-
-
-class ItemSearch:
-    """Finds items in texts; both as ``plain`` returns them."""
-
-    def __init__(self, items: list[str], max_share: float):
-        self.items, self.max_share = items, max_share
-        self.sizes = np.array([len(i) for i in items], np.int64)
-        self.edits = (self.sizes * max_share).astype(np.int64)
-        groups: dict[int, list[tuple[int, str]]] = {}
-        for number, item in enumerate(items):
-            length = next((run for least, run in RUNS if len(item) >= least), len(item))
-            groups.setdefault(length, []).append((number, item))
-        self.indexes = [RunIndex.build(length, own) for length, own in sorted(groups.items())]
-
-    def places(self, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
-        """(text, item, start, end) of the parts of texts that share enough runs with an item."""
-        starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
-        joined = "\n".join(texts)
-        for index in self.indexes:
-            at, item, offset = index.shared(joined)
-            text = np.searchsorted(starts, at, "right") - 1
-            # Edits move a passage by one diagonal each, so it lies in two neighbouring bands.
-            width = self.edits + 1
-            band = (at - starts[text] - offset + self.sizes[item]) // width[item]
-            keys, counts = np.unique((text * len(self.items) + item) << 32 | band, return_counts=True)
-            both = counts.copy()
-            both[:-1] += np.where(keys[1:] == keys[:-1] + 1, counts[1:], 0)
-            text, item = np.divmod(keys >> 32, len(self.items))
-            # An edit breaks as many runs as a run has characters.
-            kept = self.sizes[item] - index.length + 1 - self.edits[item] * index.length
-            enough = both >= np.maximum(kept, np.where(self.sizes[item] < SURE_CHARS, 1, self.sizes[item] // CHARS_A_RUN.get(index.length, 1)))
-            keys, text, item = keys[enough], text[enough], item[enough]
-            if not len(keys):
-                continue
-            fresh = np.flatnonzero(np.append(True, np.diff(keys) > 2))
-            last = np.append(fresh[1:], len(keys)) - 1
-            text, item = text[fresh], item[fresh]
-            low = (keys[fresh] & 0xFFFFFFFF) * width[item] - self.sizes[item]
-            high = ((keys[last] & 0xFFFFFFFF) + 2) * width[item] + self.edits[item]
-            yield from zip(*(x.tolist() for x in (text, item, np.maximum(low - self.edits[item], 0), high)), strict=True)
-
-    def find(self, texts: list[str]) -> list[tuple[int, int, int]]:
-        """(text, item, edits) for every item within ``max_share`` of its length in edits."""
-        found: dict[tuple[int, int], int] = {}
-        for text, item, start, end in self.places(texts):
-            if found.get((text, item)) != 0:
-                edits = edit_distance_within(self.items[item], texts[text][start:end])
-                if edits <= self.max_share * len(self.items[item]):
-                    found[text, item] = min(edits, found.get((text, item), edits))
-        return [(text, item, edits) for (text, item), edits in sorted(found.items())]
-
-
-def find_benchmark_items(
-    docs: DataFrame, benchmark: DataFrame, max_share: float = 0.2, block_items: int = 20_000
-) -> DataFrame:
+def plan_of(size: Column) -> Column:
+    """The ``least`` of the plan for items of a size."""
+    return F.coalesce(*[F.when(size >= plan.least, plan.least) for plan in PLANS])
+
+
+def item_keys(items: DataFrame, plans: list[Walks]) -> DataFrame:
+    """(item, size, offset, key) for every key of every item."""
+
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        by_least = {walks.plan.least: walks for walks in plans}
+        for batch in batches:
+            for item, least, text in zip(batch["item"], batch["least"], batch["plain"], strict=True):
+                for starts, keys in by_least[least].keys(code_points(text)):
+                    yield pd.DataFrame({"item": item, "size": len(text), "offset": starts, "key": keys.view(np.int64)})
+
+    rows = items.select("item", plan_of(F.length("plain")).alias("least"), "plain").distinct()
+    return rows.mapInPandas(walk, "item long, size long, offset long, key long").distinct()
+
+
+def key_bitmap(keys: DataFrame) -> np.ndarray:
+    """A bit for the leading bits of every key; its size doesn't depend on the number of keys."""
+    slot = F.shiftrightunsigned("key", 64 - BITMAP_BITS)
+    parts = keys.groupBy(F.shiftright(slot, 15).alias("part")).agg(
+        F.bitmap_construct_agg(slot.bitwiseAND(F.lit(32767))).alias("bits")
+    )
+    bitmap = np.zeros((1 << BITMAP_BITS - 15, 4096), np.uint8)
+    for row in parts.toLocalIterator():
+        bitmap[row.part] = np.frombuffer(row.bits, np.uint8)
+    return bitmap.reshape(-1)
+
+
+def document_keys(texts: DataFrame, plans: list[Walks], bitmap: np.ndarray) -> DataFrame:
+    """(digest, at, key) for the keys of documents that items may have."""
+
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sizes = batch["plain"].str.len()
+            for _, part in batch.groupby(sizes.cumsum() // CHUNK_CHARS):
+                begins = np.cumsum([0, *(sizes[part.index] + 1)])
+                codes, digests = code_points("\n".join(part["plain"])), part["digest"].to_numpy()
+                for walks in plans:
+                    for starts, keys in walks.keys(codes):
+                        slots = (keys >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+                        known = np.flatnonzero(bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1)
+                        if len(known):
+                            text = np.searchsorted(begins, starts[known], "right") - 1
+                            at = starts[known] - begins[text]
+                            yield pd.DataFrame({"digest": digests[text], "at": at, "key": keys[known].view(np.int64)})
+
+    return texts.select("digest", "plain").mapInPandas(walk, HIT)
+
+
+@F.pandas_udf(IntegerType())
+def edits_between(items: pd.Series, parts: pd.Series) -> pd.Series:
+    return pd.Series([edit_distance_within(i, p) for i, p in zip(items, parts, strict=True)], dtype="int32")
+
+
+def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_share: float = 0.2) -> DataFrame:
     """(doc_id, item_id, edits) for every benchmark item that a document holds.
 
     Both tables have a text; case and punctuation don't count.  An item is held
     if at most ``max_share`` of its characters must be edited to find it in the
     document.  Items without words match nothing, and neither do null texts.
-    Items are searched in blocks of ``block_items``, each with one pass over the
-    documents, so a task's memory doesn't grow with the benchmark.  Repeated rows
-    give repeated results.
+    Rows with the same doc_id count as one document, and so do those without one;
+    the fewest edits are given.  Other columns don't matter.
     """
-    found = None
-    rows = benchmark.select("item_id", "text").where("text is not null").orderBy("item_id", "text").toLocalIterator()
-    block: list[tuple] = []
-    for row in rows:
-        block.append((row.item_id, plain(row.text)))
-        if len(block) == block_items:
-            part = _search(docs, block, max_share)
-            found, block = part if found is None else found.union(part), []
-    if block or found is None:
-        part = _search(docs, block, max_share)
-        found = part if found is None else found.union(part)
-    return found
-
-
-def _search(docs: DataFrame, block: list[tuple], max_share: float) -> DataFrame:
-    names, items = [n for n, t in block if t], [t for _, t in block if t]
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = ItemSearch(items, max_share)
-        for batch in batches:
-            ends = batch["text"].str.len().fillna(0).cumsum() // CHUNK_CHARS
-            for _, part in batch.groupby(ends):
-                hits = known.find([plain(t) for t in part["text"]])
-                yield pd.DataFrame(
-                    {
-                        "doc_id": part["doc_id"].astype("Int64").iloc[[d for d, _, _ in hits]].array,
-                        "item_id": pd.array([names[i] for _, i, _ in hits], "Int64"),
-                        "edits": [e for _, _, e in hits],
-                    }
-                )
-
-    return docs.select("doc_id", "text").mapInPandas(search, "doc_id long, item_id long, edits int")
+    work = Workspace(docs.sparkSession, "benchmark-items")
+    items = benchmark.select("item_id", plain(F.col("text")).alias("plain")).where("plain != ''")
+    items = work.keep(items.withColumn("item", F.xxhash64("plain")))
+    used = {row.least for row in items.select(plan_of(F.length("plain")).alias("least")).distinct().collect()}
+    plans = [Walks(plan) for plan in PLANS if plan.least in used]
+    keys = work.keep(item_keys(items, plans))
+
+    texts = docs.where("text != ''").select("doc_id", "text", F.xxhash64("text").alias("digest"))
+    hits = document_keys(texts.select("digest", plain(F.col("text")).alias("plain")), plans, key_bitmap(keys))
+    begin = F.col("at") - F.col("offset")
+    places = (
+        hits.join(keys, "key")
+        .groupBy("digest", "item", "size", F.floor(begin / F.col("size")).alias("place"))
+        .agg(F.min(begin).alias("low"), F.max(begin).alias("high"), F.collect_set("at").alias("starts"))
+        .where(F.size("starts") >= F.floor(F.col("size") / CHARS_A_START))
+    )
+    places = work.keep(places.drop("place", "starts"))
+
+    held = texts.join(places.select("digest").distinct(), "digest", "left_semi")
+    edits = F.floor(F.col("size") * max_share)
+    first = F.greatest(F.col("low") - edits, F.lit(0))
+    part = F.substring("text", (first + 1).cast("int"), (F.col("high") + F.col("size") + edits - first).cast("int"))
+    return (
+        held.select("doc_id", "digest", plain(F.col("text")).alias("text"))
+        .join(places, "digest")
+        .select("doc_id", "item", "size", part.alias("part"))
+        .join(items, "item")
+        .groupBy("doc_id", "item_id", "size")
+        .agg(F.min(edits_between("plain", "part")).alias("edits"))
+        .where(F.col("edits") <= F.col("size") * max_share)
+        .select("doc_id", "item_id", "edits")
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
