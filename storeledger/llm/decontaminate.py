@@ -53,15 +53,14 @@ class WalkPlan:
 
 
 PLANS = [
-    WalkPlan(128, steps=28, advance=0.6, sampled=12, walks=8, keys_a_walk=2),
-    WalkPlan(48, steps=16, advance=0.7, sampled=10, walks=8, keys_a_walk=2),
+    WalkPlan(64, steps=28, advance=0.5, sampled=12, walks=4, keys_a_walk=4),
     WalkPlan(SPARSE_CHARS, steps=12, advance=0.7, sampled=8, walks=8, keys_a_walk=2),
     WalkPlan(10, steps=4, advance=0.7, sampled=3, walks=4, keys_a_walk=1),
     WalkPlan(2, steps=2, advance=0.7, sampled=2, walks=2, keys_a_walk=1),
     WalkPlan(1, steps=1, advance=0.7, sampled=1, walks=1, keys_a_walk=1),
 ]
 #: Keys must be shared from one start, or from one for so many characters of a longer item.
-CHARS_A_START = 128
+CHARS_A_START = 100
 
 
 def plain(text: Column) -> Column:
@@ -189,9 +188,73 @@ def document_keys(texts: DataFrame, plans: list[Walks], bitmap: np.ndarray) -> D
     return texts.select("digest", "plain").mapInPandas(walk, HIT)
 
 
-@F.pandas_udf(IntegerType())
-def edits_between(items: pd.Series, parts: pd.Series) -> pd.Series:
-    return pd.Series([edit_distance_within(i, p) for i, p in zip(items, parts, strict=True)], dtype="int32")
+def least_edits(items: list[str], parts: list[str]) -> np.ndarray:
+    """A lower bound of ``edit_distance_within`` for each pair, found for all pairs at once.
+
+    Letters are folded to 64 classes, which can only bring texts nearer.  Columns
+    of the distance table are kept as differences in 64-bit words, a row of words a pair.
+    """
+    one, high = np.uint64(1), np.uint64(63)
+    sizes = np.array([len(i) for i in items])
+    words = -(-int(sizes.max()) // 64)
+    known = {item: n for n, item in enumerate(dict.fromkeys(items))}
+    # The last letter matches nothing and fills up shorter parts.
+    masks = np.zeros((words, len(known) * 65), np.uint64)
+    for item, n in known.items():
+        at = np.arange(len(item))
+        np.bitwise_or.at(masks, (at >> 6, n * 65 + (code_points(item) & 63)), one << (at & 63).astype(np.uint64))
+    letters = np.full((max(map(len, parts)), len(parts)), 64, np.int64)
+    for n, part in enumerate(parts):
+        letters[: len(part), n] = code_points(part) & 63
+    letters += np.array([known[i] for i in items]) * 65
+
+    up = np.full((words, len(items)), ~np.uint64(0))
+    down = np.zeros_like(up)
+    last, bit = (sizes - 1) >> 6, ((sizes - 1) & 63).astype(np.uint64)
+    ends = [np.flatnonzero(last == word) for word in range(words)]
+    score = sizes.copy()
+    best = score.copy()
+    for column in letters:
+        more = less = np.zeros(len(items), np.uint64)
+        for word in range(words):
+            rise, fall = up[word], down[word]
+            match = masks[word][column]
+            steady = match | fall
+            match |= less
+            across = (((match & rise) + rise) ^ rise) | match
+            gain, loss = fall | ~(across | rise), rise & across
+            own = ends[word]
+            if len(own):
+                score[own] += (gain[own] >> bit[own] & one).astype(np.int64) - (loss[own] >> bit[own] & one).astype(np.int64)
+            gain, more = gain << one | more, gain >> high
+            loss, less = loss << one | less, loss >> high
+            up[word], down[word] = loss | ~(steady | gain), gain & steady
+        np.minimum(best, score, out=best)
+    return best
+
+
+def edits_between(max_share: float):
+    """A function of columns: the edits between an item and part of a text, null if more than ``max_share``."""
+
+    @F.pandas_udf(IntegerType())
+    def edits(items: pd.Series, parts: pd.Series) -> pd.Series:
+        found = np.full(len(items), None, object)
+        sizes = items.str.len().to_numpy()
+        order = np.argsort(-sizes, kind="stable")
+        begin = 0
+        while begin < len(order):
+            # From the longest items down; fewer pairs at a time if they are long.
+            rows = order[begin : begin + max(1, min(2048, 400_000 // int(sizes[order[begin]])))]
+            begin += len(rows)
+            own, text = items.iloc[rows].tolist(), parts.iloc[rows].tolist()
+            near = least_edits(own, text) <= max_share * sizes[rows] if len(rows) > 100 else np.ones(len(rows), bool)
+            for n in np.flatnonzero(near):
+                exact = edit_distance_within(own[n], text[n])
+                if exact <= max_share * len(own[n]):
+                    found[rows[n]] = exact
+        return pd.Series(found, dtype="Int32")
+
+    return edits
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_share: float = 0.2) -> DataFrame:
@@ -228,12 +291,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_share: float
     return (
         held.select("doc_id", "digest", plain(F.col("text")).alias("text"))
         .join(places, "digest")
-        .select("doc_id", "item", "size", part.alias("part"))
+        .select("doc_id", "item", part.alias("part"))
         .join(items, "item")
-        .groupBy("doc_id", "item_id", "size")
-        .agg(F.min(edits_between("plain", "part")).alias("edits"))
-        .where(F.col("edits") <= F.col("size") * max_share)
-        .select("doc_id", "item_id", "edits")
+        .groupBy("doc_id", "item_id")
+        .agg(F.min(edits_between(max_share)("plain", "part")).alias("edits"))
+        .where("edits is not null")
     )
 
 

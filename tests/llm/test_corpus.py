@@ -160,6 +160,32 @@ def test_benchmark_items_are_found_up_to_the_allowed_share_of_edits(spark):
     assert len(held) > 450 and len(held - found) <= len(held) // 100
 
 
+@pytest.mark.parametrize("every", [20, 10, 8, 7, 6, 5])
+def test_benchmark_items_are_found_despite_evenly_spread_edits(spark, every):
+    pick = random.Random(every)
+    words = ["".join(pick.choices("abcdefghijklmnop", k=pick.randint(2, 9))) for _ in range(3000)]
+    items = [" ".join(pick.choices(words, k=pick.randint(15, 60))) for _ in range(60)]
+    # Deliberately corrupted copies of made-up items: a letter lost, added or changed in each stretch.
+    edited = [
+        "".join(pick.choice(["", "z", c + "z"]) if n % every == every - 1 else c for n, c in enumerate(item)) for item in items
+    ]
+    rows = [(n, " ".join([*pick.choices(words, k=40), text, *pick.choices(words, k=40)])) for n, text in enumerate(edited)]
+    docs = spark.createDataFrame([*rows, *rows[:2], (None, rows[0][1])], "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = [tuple(r) for r in decontaminate.find_benchmark_items(docs, benchmark).collect()]
+    expected = {(doc, doc): decontaminate.edit_distance_within(items[doc], text) for doc, text in rows} | {(None, 0): None}
+    assert all(edits == expected[doc, item] for doc, item, edits in found if doc is not None)
+    assert len(found) == len({f[:2] for f in found}) >= 0.9 * len(expected)
+
+
+def test_lower_bounds_of_edits_equal_the_edits_of_plain_letters():
+    pick = random.Random(3)
+    items = ["".join(pick.choices("abc ", k=pick.choice([1, 5, 63, 64, 65, 128, 200]))) for _ in range(300)]
+    parts = ["".join(pick.choices("abc ", k=pick.randint(0, 300))) for _ in items]
+    expected = [decontaminate.edit_distance_within(i, p) for i, p in zip(items, parts, strict=True)]
+    assert decontaminate.least_edits(items, parts).tolist() == expected
+
+
 def test_a_long_benchmark_item_is_found_without_its_beginning(spark):
     pick = random.Random(12)
     items = [" ".join("".join(pick.choices("abcdefghij", k=6)) for _ in range(60)) for _ in range(40)]
