@@ -53,14 +53,14 @@ class WalkPlan:
 
 
 PLANS = [
-    WalkPlan(64, steps=28, advance=0.5, sampled=12, walks=4, keys_a_walk=4),
+    WalkPlan(64, steps=40, advance=0.5, sampled=14, walks=4, keys_a_walk=4),
     WalkPlan(SPARSE_CHARS, steps=12, advance=0.7, sampled=8, walks=8, keys_a_walk=2),
     WalkPlan(10, steps=4, advance=0.7, sampled=3, walks=4, keys_a_walk=1),
     WalkPlan(2, steps=2, advance=0.7, sampled=2, walks=2, keys_a_walk=1),
     WalkPlan(1, steps=1, advance=0.7, sampled=1, walks=1, keys_a_walk=1),
 ]
 #: Keys must be shared from one start, or from one for so many characters of a longer item.
-CHARS_A_START = 100
+CHARS_A_START = 200
 
 
 def plain(text: Column) -> Column:
