@@ -8,5 +8,5 @@ SELECT o.entity_id, o.increment_id AS "Name",
        a.shipping_firstname || ' ' || a.shipping_lastname AS "Shipping Name",
        o.base_total_tax AS "Taxes", o.base_shipping_amount AS "Shipping", o.store_id,
        a.parent_id, a.address_type, a.billing_firstname, a.billing_lastname, a.shipping_firstname,
-       a.shipping_lastname, a.created_at AS created_at_y, a.email, a.city
+       a.shipping_lastname, a.created_at AS created_at_y, a.email AS email_y, a.city
 FROM o LEFT JOIN legacy_addresses a ON o.entity_id IS NOT DISTINCT FROM a.entity_id

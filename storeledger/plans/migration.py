@@ -29,8 +29,15 @@ LEGACY_COLUMN_MAP = {
 
 
 def join_addresses(orders: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Left join on entity_id; clashing columns get ``_x`` (order) and ``_y`` (address)."""
-    clash = (set(orders.columns) & set(addresses.columns)) - {"entity_id"}
+    """Left join on entity_id; clashing columns get ``_x`` (order) and ``_y`` (address).
+
+    A column clashes with one of the other table and with the import columns that the
+    mapped ones become.  Case doesn't count, as tables can't hold both ``Email`` and ``email``.
+    """
+    present = {*orders.columns, *addresses.columns}
+    imported = {new.lower() for old, new in LEGACY_COLUMN_MAP.items() if old in present}
+    own, other = ({c.lower() for c in df.columns} for df in (orders, addresses))
+    clash = {c for c in present if c.lower() in (own & other | imported)} - {"entity_id"}
     o = orders.select(
         *[F.col(c).alias(f"{c}_x" if c in clash else c) for c in orders.columns]
     )

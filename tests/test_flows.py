@@ -98,6 +98,16 @@ def test_names_of_legacy_orders_are_optional(spark, sf0001):
     assert with_names.count() == without.count() and with_names.columns == without.columns
 
 
+def test_migrated_orders_can_be_saved(spark, sf0001, scratch_dir):
+    """The order's ``Email`` and the address's own email are two columns of the saved table."""
+    migrated = jobs.migrate_orders(spark, sf0001)
+    path = os.path.join(scratch_dir, "migrated")
+    migrated.write.parquet(path)
+    saved = spark.read.parquet(path)
+    assert {"Email", "email_y"} <= set(saved.columns)
+    assert sorted(map(str, saved.collect())) == sorted(map(str, migrated.collect()))
+
+
 def test_vat_of_the_whole_order(spark, sf0001):
     def total(order_vat):
         rows = jobs.accounting_export_rest(spark, sf0001, days=None, order_vat=order_vat).where("line_pos = 0").collect()
