@@ -8,7 +8,8 @@ orders.  Every line is scored; one without a barcode has the overall rate.
 Features are the barcode's smoothed refund rate learned on the training months
 (a training line's own outcome is left out of its rate), the price, quantity, a discount flag and the currency; a
 logistic regression from Spark MLlib is fitted on the training lines, all
-of it distributed.
+of it distributed.  The lines and their outcomes are written once, and all later
+steps read them.
 """
 
 from __future__ import annotations
@@ -21,12 +22,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.functions.columns import strip_ws, sum_money_array
+from storeledger.functions.workspace import Workspace
 from storeledger.operators.ordering import attach_single_row
+from storeledger.plans.orders import line_fields
 
 # Weight of the overall rate when smoothing a barcode's own refund rate.
 PRIOR_LINES = 20.0
 
 
+def needed_columns(store_orders: DataFrame) -> DataFrame:
+    """Landed orders with only what the scores depend on, so that little is moved to find current ones."""
+    items = line_fields(variant="variant", quantity="quantity", unit_price="unit_price", discounts="discounts")
+    return store_orders.select("id", "landed_at", "name", "currency", "created_at", items.alias("line_items"))
+
+
 def sold_lines(orders: DataFrame) -> DataFrame:
     lines = orders.select(
         F.col("id").alias("order_id"),
@@ -106,13 +115,13 @@ def refund_propensity(orders: DataFrame, refund_docs: DataFrame, holdout_months:
     Columns: order_id, line_pos, barcode, refund_probability, refunded (the
     observed outcome, for evaluation).
     """
-    lines = labelled_lines(orders, refund_docs)
+    lines = Workspace(orders.sparkSession, "refund-propensity").keep(labelled_lines(orders, refund_docs))
     train, test = split_by_month(lines, holdout_months)
     counts, overall = barcode_counts(train), train.agg(F.avg("refunded").alias("p0"))
     train_f = _features(train, counts, overall, counted=True)
     test_f = _features(test, counts, overall, counted=False)
     stages = [
-        StringIndexer(inputCol="currency", outputCol="currency_ix", handleInvalid="keep"),
+        StringIndexer(inputCol="currency", outputCol="currency_ix", handleInvalid="keep").fit(train),
         OneHotEncoder(inputCols=["currency_ix"], outputCols=["currency_vec"], handleInvalid="keep"),
         VectorAssembler(
             inputCols=["barcode_rate", "log_price", "quantity", "discounted", "currency_vec"],
