@@ -29,7 +29,7 @@ WITH accepted AS (
   SELECT s.*, coalesce(sum(e.sold), 0) AS units_sold, coalesce(sum(e.back), 0) AS units_returned
   FROM spans s
   LEFT JOIN events e ON e.barcode = s.barcode
-    AND e.t > CAST(s.earlier AS TIMESTAMP) AND e.t <= CAST(s.file_time AS TIMESTAMP)
+    AND e.t > s.earlier AT TIME ZONE 'UTC' AND e.t <= s.file_time AT TIME ZONE 'UTC'
   GROUP BY s.file_time, s.earlier, s.barcode, s.opening_quantity, s.closing_quantity
 )
 SELECT file_time, barcode, opening_quantity, closing_quantity, units_sold, units_returned,
