@@ -7,11 +7,13 @@ into step again, so edited texts give rows that differ in few places (the embedd
 of Chakraborty, Goldenberg and Koucky).  Keys are characters sampled from such rows.
 
 Items and documents are walked from the start of every word, and where a document
-shares keys with an item, the exact edit distance decides.  Long items have long
+shares a key with an item, the exact edit distance decides.  Long items have long
 walks; those under ``SPARSE_CHARS`` characters have short ones, from every character.
 
 Keys of items are a table that is joined with those of the documents.  A bitmap of
-fixed size keeps most document keys without a partner out of that join.
+fixed size keeps most document keys without a partner out of that join.  Texts also
+share keys by chance, far more often than they share passages, so each key carries
+the letters around it: only where these are alike is the whole passage compared.
 """
 
 from __future__ import annotations
@@ -21,23 +23,36 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from storeledger.functions.workspace import Workspace
-from storeledger.llm.substrings import BASE, MIX
+from storeledger.llm.substrings import MIX
 
 #: Starts walked at a time, few enough for the processor's cache.
-BLOCK = 1 << 15
+BLOCK = 1 << 13
 #: Characters of text put in one array, unless a single text is longer.
 CHUNK_CHARS = 500_000
 #: The bitmap has 2 to this power bits (8 MiB), whatever the benchmark's size.
 BITMAP_BITS = 26
+SMALL_BITS = 23
 SPARSE_CHARS = 20
 #: From this code on, scripts may be written without spaces.
 UNSPACED = 0x2E80
-HIT = "digest long, at long, key long"
+#: Letters are told apart by their last five bits: all of a-z and the space differ.
+CLASSES = 32
+#: Stands for no letter and matches none.
+FILLER = CLASSES
+#: Steps looked up at once; their letters make up 15 bits.
+STRIDE = 3
+#: Steps whose letters fit into one number.
+PART = 4 * STRIDE
+#: Letters of an item compared around a shared key, and how far those of a document may be shifted.
+BEFORE, AFTER, SHIFT = 20, 44, 12
+#: Around a shared key the share of edits may be so many times that of the whole item.
+UNEVEN = 1.75
 
 
 @dataclass(frozen=True)
@@ -53,7 +68,7 @@ class WalkPlan:
 
 
 PLANS = [
-    WalkPlan(64, steps=40, advance=0.5, sampled=14, walks=4, keys_a_walk=4),
+    WalkPlan(64, steps=24, advance=0.7, sampled=10, walks=2, keys_a_walk=8),
     WalkPlan(SPARSE_CHARS, steps=12, advance=0.7, sampled=8, walks=8, keys_a_walk=2),
     WalkPlan(10, steps=4, advance=0.7, sampled=3, walks=4, keys_a_walk=1),
     WalkPlan(2, steps=2, advance=0.7, sampled=2, walks=2, keys_a_walk=1),
@@ -69,45 +84,71 @@ def plain(text: Column) -> Column:
 
 
 class Walks:
-    """The coins and samples of one plan, and the keys they give."""
+    """The coins and samples of one plan, and the keys they give.
+
+    A table for each few steps says, for all letters that may follow, which ones
+    the walk writes down and how far it gets.
+    """
 
     def __init__(self, plan: WalkPlan):
         self.plan = plan
         chance = np.random.default_rng(plan.least)
-        self.moves = (chance.random((plan.walks, plan.steps, 256)) < plan.advance).astype(np.int32)
-        self.samples = [
-            [set(chance.choice(plan.steps, plan.sampled, replace=False).tolist()) for _ in range(plan.keys_a_walk)]
-            for _ in range(plan.walks)
-        ]
+        ahead = np.arange(CLASSES**STRIDE)
+        letters = np.stack([ahead >> 5 * n & 31 for n in range(STRIDE)])
+        self.tables, self.samples = [], []
+        for _ in range(plan.walks):
+            tables = []
+            for _ in range(0, plan.steps, STRIDE):
+                at, written = np.zeros_like(ahead), np.zeros_like(ahead)
+                for n in range(STRIDE):
+                    letter = letters[np.minimum(at, STRIDE - 1), ahead]
+                    written |= letter << 5 * n
+                    at += (chance.random(CLASSES) < plan.advance)[letter]
+                tables.append(written << 2 | at)
+            self.tables.append(tables)
+            self.samples.append([self.sample(chance) for _ in range(plan.keys_a_walk)])
+
+    def sample(self, chance: np.random.Generator) -> tuple[np.int64, list[tuple[np.int64, np.int64]]]:
+        """A number that tells keys apart, and for each part of the steps a mask of the sampled ones and an odd factor."""
+        masks = [0] * -(-self.plan.steps // PART)
+        for step in chance.choice(self.plan.steps, self.plan.sampled, replace=False).tolist():
+            masks[step // PART] |= 31 << 5 * (step % PART)
+        first, *factors = chance.integers(-(2**63), 2**63 - 1, len(masks) + 1) | 1
+        return first, [(np.int64(mask), factor) for mask, factor in zip(masks, factors, strict=True)]
 
     def starts(self, codes: np.ndarray) -> np.ndarray:
         """Where walks begin in a text given as code points."""
         if self.plan.least < SPARSE_CHARS:
-            return np.arange(len(codes), dtype=np.int32)
+            return np.arange(len(codes))
         begins = codes >= UNSPACED
         begins[:1] = True
         begins[1:] |= codes[:-1] <= 32
-        return np.flatnonzero(begins).astype(np.int32)
+        return np.flatnonzero(begins)
 
     def keys(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(starts, their keys), for each sample and block of starts."""
-        letters = np.append(codes, np.zeros(self.plan.steps, codes.dtype)).astype(np.uint8)
+        letters = np.zeros(len(codes) + self.plan.steps + STRIDE, np.uint16)
+        letters[: len(codes)] = codes
+        letters &= 31
+        ahead = (letters[:-2] | letters[1:-1] << 5 | letters[2:] << 10).astype(np.int64)
         every = self.starts(codes)
         for begin in range(0, len(every), BLOCK):
             starts = every[begin : begin + BLOCK]
-            for walk, samples in enumerate(self.samples):
-                at = starts.copy()
-                keys = [np.full(len(at), 1 + self.plan.least * 100 + walk * 10 + n, np.uint64) for n in range(len(samples))]
-                for step, moves in enumerate(self.moves[walk]):
-                    letter = letters[at]
-                    for key, sample in zip(keys, samples, strict=True):
-                        if step in sample:
-                            key *= BASE
-                            key += letter
-                    at += moves[letter]
-                for key in keys:
-                    key ^= key >> np.uint64(32)
-                    key *= MIX
+            for tables, samples in zip(self.tables, self.samples, strict=True):
+                at, written = starts.copy(), []
+                for n, table in enumerate(tables):
+                    # Nothing is out of range; "clip" only saves a slow check.
+                    found = table.take(ahead.take(at, mode="clip"), mode="clip")
+                    at += found & 3
+                    found >>= 2
+                    if n % 4:
+                        found <<= 15 * (n % 4)
+                        written[-1] |= found
+                    else:
+                        written.append(found)
+                for key, parts in samples:
+                    for row, (mask, factor) in zip(written, parts, strict=True):
+                        key = key + (row & mask) * factor
                     yield starts, key
 
 
@@ -141,18 +182,44 @@ def plan_of(size: Column) -> Column:
     return F.coalesce(*[F.when(size >= plan.least, plan.least) for plan in PLANS])
 
 
+def binary(rows: np.ndarray) -> pa.Array:
+    """Rows of bytes as binary values."""
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(rows))])
+
+
+def byte_rows(values: pa.Array, width: int) -> np.ndarray:
+    """The reverse of ``binary`` for values of one width."""
+    values = values.cast(pa.binary())
+    ends = np.frombuffer(values.buffers()[1], np.int32)[values.offset :]
+    return np.frombuffer(values.buffers()[2], np.uint8, len(values) * width, int(ends[0])).reshape(-1, width)
+
+
+def letters_around(codes: np.ndarray, at: np.ndarray, before: int, after: int) -> np.ndarray:
+    """A row of letters from ``before`` to ``after`` each place; fillers where the text has ended."""
+    letters = np.full(len(codes) + before + after, FILLER, np.uint8)
+    letters[before : before + len(codes)] = codes & 31
+    return np.lib.stride_tricks.sliding_window_view(letters, before + after)[at]
+
+
 def item_keys(items: DataFrame, plans: list[Walks]) -> DataFrame:
-    """(item, size, offset, key) for every key of every item."""
+    """(item, size, offset, key, own) for every key of every item; ``own`` are the letters around it."""
 
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_least = {walks.plan.least: walks for walks in plans}
         for batch in batches:
-            for item, least, text in zip(batch["item"], batch["least"], batch["plain"], strict=True):
-                for starts, keys in by_least[least].keys(code_points(text)):
-                    yield pd.DataFrame({"item": item, "size": len(text), "offset": starts, "key": keys.view(np.int64)})
+            for row in batch.to_pylist():
+                codes = code_points(row["plain"])
+                for starts, keys in by_least[row["least"]].keys(codes):
+                    item, size = np.full(len(keys), row["item"]), np.full(len(keys), len(codes))
+                    own = binary(letters_around(codes, starts, BEFORE, AFTER))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(item), pa.array(size), pa.array(starts), pa.array(keys), own],
+                        ["item", "size", "offset", "key", "own"],
+                    )
 
     rows = items.select("item", plan_of(F.length("plain")).alias("least"), "plain").distinct()
-    return rows.mapInPandas(walk, "item long, size long, offset long, key long").distinct()
+    return rows.mapInArrow(walk, "item long, size long, offset long, key long, own binary")
 
 
 def key_bitmap(keys: DataFrame) -> np.ndarray:
@@ -167,72 +234,125 @@ def key_bitmap(keys: DataFrame) -> np.ndarray:
     return bitmap.reshape(-1)
 
 
+def in_bitmap(bitmap: np.ndarray, bits: int, keys: np.ndarray) -> np.ndarray:
+    """Whether the leading ``bits`` of each key are set."""
+    slots = (keys.view(np.uint64) >> np.uint64(64 - bits)).view(np.int64)
+    found = bitmap.take(slots >> 3, mode="clip")
+    found >>= slots.astype(np.uint8) & 7
+    return (found & 1).view(bool)
+
+
 def document_keys(texts: DataFrame, plans: list[Walks], bitmap: np.ndarray) -> DataFrame:
-    """(digest, at, key) for the keys of documents that items may have."""
+    """(digest, at, key, around) for the keys of documents that items may have."""
 
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A smaller bitmap, which fits into the processor's cache, leaves few keys for the other.
+        small = np.packbits(bitmap.reshape(-1, 1 << BITMAP_BITS - SMALL_BITS >> 3).any(axis=1), bitorder="little")
         for batch in batches:
-            sizes = batch["plain"].str.len()
-            for _, part in batch.groupby(sizes.cumsum() // CHUNK_CHARS):
+            every, digests = pd.Series(batch.column("plain").to_pylist(), dtype=object), batch.column("digest").to_numpy()
+            sizes = every.map(len).astype("int64")
+            for _, part in every.groupby(sizes.cumsum() // CHUNK_CHARS):
                 begins = np.cumsum([0, *(sizes[part.index] + 1)])
-                codes, digests = code_points("\n".join(part["plain"])), part["digest"].to_numpy()
+                codes, found = code_points(" ".join(part)), []
                 for walks in plans:
                     for starts, keys in walks.keys(codes):
-                        slots = (keys >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
-                        known = np.flatnonzero(bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1)
-                        if len(known):
-                            text = np.searchsorted(begins, starts[known], "right") - 1
-                            at = starts[known] - begins[text]
-                            yield pd.DataFrame({"digest": digests[text], "at": at, "key": keys[known].view(np.int64)})
-
-    return texts.select("digest", "plain").mapInPandas(walk, HIT)
-
-
-def least_edits(items: list[str], parts: list[str]) -> np.ndarray:
-    """A lower bound of ``edit_distance_within`` for each pair, found for all pairs at once.
-
-    Letters are folded to 64 classes, which can only bring texts nearer.  Columns
-    of the distance table are kept as differences in 64-bit words, a row of words a pair.
+                        likely = np.flatnonzero(in_bitmap(small, SMALL_BITS, keys))
+                        known = likely[in_bitmap(bitmap, BITMAP_BITS, keys[likely])]
+                        found.append((starts[known], keys[known]))
+                if found:
+                    starts, keys = map(np.concatenate, zip(*found, strict=True))
+                    text = np.searchsorted(begins, starts, "right") - 1
+                    around = binary(letters_around(codes, starts, BEFORE + SHIFT, AFTER + SHIFT))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(digests[part.index[text]]), pa.array(starts - begins[text]), pa.array(keys), around],
+                        ["digest", "at", "key", "around"],
+                    )
+
+    return texts.select("digest", "plain").mapInArrow(walk, "digest long, at long, key long, around binary")
+
+
+def fewest_edits(items: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Fewest edits that turn an item into some part of a text, for many pairs at once.
+
+    ``items`` has a row of letters for each item, ``rows`` says which item each pair
+    has, and ``columns`` holds the first letters of all texts, the second ones, and so
+    on.  Fillers in an item are left out.  Columns of the distance table are kept as
+    differences in 64-bit words.
     """
     one, high = np.uint64(1), np.uint64(63)
-    sizes = np.array([len(i) for i in items])
-    words = -(-int(sizes.max()) // 64)
-    known = {item: n for n, item in enumerate(dict.fromkeys(items))}
-    # The last letter matches nothing and fills up shorter parts.
-    masks = np.zeros((words, len(known) * 65), np.uint64)
-    for item, n in known.items():
-        at = np.arange(len(item))
-        np.bitwise_or.at(masks, (at >> 6, n * 65 + (code_points(item) & 63)), one << (at & 63).astype(np.uint64))
-    letters = np.full((max(map(len, parts)), len(parts)), 64, np.int64)
-    for n, part in enumerate(parts):
-        letters[: len(part), n] = code_points(part) & 63
-    letters += np.array([known[i] for i in items]) * 65
-
-    up = np.full((words, len(items)), ~np.uint64(0))
+    words = -(-items.shape[1] // 64)
+    # Fillers match everything, at no cost, once they stand before the letters.
+    items = np.take_along_axis(items, np.argsort(items != FILLER, axis=1, kind="stable"), axis=1)
+    spare = words * 64 - items.shape[1]
+    masks = np.zeros((words, len(items), CLASSES + 1), np.uint64)
+    free = np.zeros((words, len(items)), np.uint64)
+    free[0] = (1 << spare) - 1
+    every = np.arange(len(items))
+    for at, letters in enumerate(items.T, spare):
+        bit = one << np.uint64(at & 63)
+        masks[at >> 6, every, letters] |= bit
+        free[at >> 6] |= np.where(letters == FILLER, bit, np.uint64(0))
+    masks[:, :, FILLER] = 0
+    masks |= free[:, :, None]
+    masks = masks.reshape(words, -1)
+
+    up = ~free[:, rows]
     down = np.zeros_like(up)
-    last, bit = (sizes - 1) >> 6, ((sizes - 1) & 63).astype(np.uint64)
-    ends = [np.flatnonzero(last == word) for word in range(words)]
-    score = sizes.copy()
+    score = (items != FILLER).sum(axis=1)[rows]
     best = score.copy()
-    for column in letters:
-        more = less = np.zeros(len(items), np.uint64)
+    first = rows * (CLASSES + 1)
+    for column in columns:
+        at = first + column
+        more = less = np.uint64(0)
         for word in range(words):
             rise, fall = up[word], down[word]
-            match = masks[word][column]
+            match = masks[word].take(at, mode="clip")
             steady = match | fall
             match |= less
             across = (((match & rise) + rise) ^ rise) | match
             gain, loss = fall | ~(across | rise), rise & across
-            own = ends[word]
-            if len(own):
-                score[own] += (gain[own] >> bit[own] & one).astype(np.int64) - (loss[own] >> bit[own] & one).astype(np.int64)
             gain, more = gain << one | more, gain >> high
             loss, less = loss << one | less, loss >> high
             up[word], down[word] = loss | ~(steady | gain), gain & steady
+        score += more.view(np.int64)
+        score -= less.view(np.int64)
         np.minimum(best, score, out=best)
     return best
 
 
+def least_edits(items: list[str], parts: list[str]) -> np.ndarray:
+    """A lower bound of ``edit_distance_within`` for each pair: letters of one class count as equal."""
+
+    def letters(texts: list[str]) -> np.ndarray:
+        rows = np.full((len(texts), max(map(len, texts))), FILLER, np.uint8)
+        for row, text in zip(rows, texts, strict=True):
+            row[: len(text)] = code_points(text) & 31
+        return rows
+
+    known = {item: n for n, item in enumerate(dict.fromkeys(items))}
+    return fewest_edits(letters(list(known)), np.array([known[i] for i in items]), letters(parts).T)
+
+
+def alike_around_keys(shared: DataFrame, max_share: float) -> DataFrame:
+    """Rows of ``shared`` whose letters around the key are alike, without these letters."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            own = byte_rows(batch.column("own"), BEFORE + AFTER)
+            around = byte_rows(batch.column("around"), BEFORE + AFTER + 2 * SHIFT)
+            # One number for each place of an item; the factor keeps those of different items apart.
+            places = batch.column("item").to_numpy() * MIX.view(np.int64) + batch.column("offset").to_numpy()
+            _, firsts, rows = np.unique(places, return_index=True, return_inverse=True)
+            edits = fewest_edits(own[firsts], rows, np.ascontiguousarray(around.T))
+            alike = edits <= UNEVEN * max_share * (own != FILLER).sum(axis=1)
+            yield batch.select(kept).filter(pa.array(alike))
+
+    kept = ["digest", "at", "item", "size", "offset"]
+    return shared.select(*kept, "own", "around").mapInArrow(compare, "digest long, at long, item long, size long, offset long")
+
+
 def edits_between(max_share: float):
     """A function of columns: the edits between an item and part of a text, null if more than ``max_share``."""
 
@@ -277,7 +397,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_share: float
     hits = document_keys(texts.select("digest", plain(F.col("text")).alias("plain")), plans, key_bitmap(keys))
     begin = F.col("at") - F.col("offset")
     places = (
-        hits.join(keys, "key")
+        alike_around_keys(hits.join(keys, "key"), max_share)
         .groupBy("digest", "item", "size", F.floor(begin / F.col("size")).alias("place"))
         .agg(F.min(begin).alias("low"), F.max(begin).alias("high"), F.collect_set("at").alias("starts"))
         .where(F.size("starts") >= F.floor(F.col("size") / CHARS_A_START))

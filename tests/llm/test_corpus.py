@@ -186,6 +186,25 @@ def test_lower_bounds_of_edits_equal_the_edits_of_plain_letters():
     assert decontaminate.least_edits(items, parts).tolist() == expected
 
 
+def test_benchmark_items_are_compared_only_with_places_that_are_alike(spark):
+    pick = random.Random(21)
+
+    # Made-up prose of so few syllables that walks over unrelated texts often give the same keys.
+    def prose() -> str:
+        return " ".join("".join(pick.choices(["an", "th", "er", "ou", "is"], k=pick.randint(1, 3))) for _ in range(40))
+
+    items = [prose() for _ in range(40)]
+    rows = [(n, n, f"{prose()} {item[:60]}x{item[61:]} {prose()}") for n, item in enumerate(items)]
+    plans = [decontaminate.Walks(decontaminate.PLANS[0])]
+    keys = decontaminate.item_keys(spark.createDataFrame([*enumerate(items)], "item long, plain string"), plans)
+    texts = spark.createDataFrame(rows, "doc_id long, digest long, plain string")
+    shared = decontaminate.document_keys(texts, plans, decontaminate.key_bitmap(keys)).join(keys, "key")
+    before = {(r.digest, r.item) for r in shared.select("digest", "item").distinct().collect()}
+    after = {(r.digest, r.item) for r in decontaminate.alike_around_keys(shared, 0.2).select("digest", "item").distinct().collect()}
+    assert {(n, n) for n in range(40)} <= after
+    assert len(after) < len(before) / 4
+
+
 def test_a_long_benchmark_item_is_found_without_its_beginning(spark):
     pick = random.Random(12)
     items = [" ".join("".join(pick.choices("abcdefghij", k=6)) for _ in range(60)) for _ in range(40)]
